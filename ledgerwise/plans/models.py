@@ -71,7 +71,7 @@ def spend_model(rate: float = 0.1, settings: TreeSettings = TreeSettings()) -> P
         maxBins=settings.bins,
         stepSize=rate,
         seed=settings.seed,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
     )
     return Pipeline(stages=[_assembler("_x_spend"), gbt])
 
@@ -88,7 +88,7 @@ def purchase_model(rate: float = 0.1, settings: TreeSettings = TreeSettings()) -
         maxBins=settings.bins,
         stepSize=rate,
         seed=settings.seed,
-        cacheNodeIds=True,
+        cacheNodeIds=False,
     )
     gbt.setProbabilityCol("_purchase_probability").setRawPredictionCol("_purchase_raw")
     return Pipeline(stages=[_assembler("_x_purchase"), gbt])
@@ -133,16 +133,15 @@ def _mae(scored: DataFrame) -> float:
     return float(row[0])
 
 
-_AUC = BinaryClassificationEvaluator(
-    rawPredictionCol="_purchase_probability",
-    labelCol="spend_90_flag",
-    metricName="areaUnderROC",
-    numBins=0,
-)
-
-
 def _auc(scored: DataFrame) -> float:
-    return float(_AUC.evaluate(scored))
+    """Exact ROC AUC of the class-1 probability: ``numBins=0`` turns off binning."""
+    evaluator = BinaryClassificationEvaluator(
+        rawPredictionCol="_purchase_probability",
+        labelCol="spend_90_flag",
+        metricName="areaUnderROC",
+        numBins=0,
+    )
+    return float(evaluator.evaluate(scored))
 
 
 FOLD_SCORES = StructType(
