@@ -125,8 +125,14 @@ def _split_features(
         F.sum(F.when(~in_history, F.col("price"))).alias("_hold_sum"),
         F.count_if(~in_history).alias("_hold_rows"),
     ).where(F.col("frequency") > 0)
-    # One anchor per split: a table with one row per split, broadcast by size.
-    anchors = grouped.groupBy(key_name).agg(F.max("_last").alias("_anchor"))
+    # One anchor per split, the latest history date of anyone, taken from the rows
+    # directly (one partial row per split and task reaches the shuffle). The result
+    # has one row per split, so broadcasting it is bounded by the number of splits.
+    anchors = (
+        rows.where(in_history)
+        .groupBy(F.col("w.key").alias(key_name))
+        .agg(F.max("purchase_date").alias("_anchor"))
+    )
     price_sum = F.col("_hist_sum").cast("double")
     return grouped.join(F.broadcast(anchors), key_name).select(
         F.col(key_name),

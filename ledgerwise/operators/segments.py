@@ -142,21 +142,27 @@ def residual_breakpoints(residuals: DataFrame, n: int = 10) -> DataFrame:
     """n evenly spaced whole-number thresholds from the smallest to the largest residual.
 
     threshold_i = floor(lo + i * (hi - lo) / (n - 1)), the last one floor(hi), each with
-    the number of predictions the segment keeps at it. All counts come from one pass.
+    the number of predictions the segment keeps at it. One pass finds the bounds and
+    builds all thresholds as one array; a second pass counts at every threshold.
     """
-    lo = residuals.agg(F.min(RESIDUAL)).scalar()
-    hi = residuals.agg(F.max(RESIDUAL)).scalar()
+    lo, hi = F.col("lo"), F.col("hi")
     step = (hi - lo) / F.lit(max(n - 1, 1))
-    thresholds = [
-        F.floor(hi if i == n - 1 else lo + F.lit(i) * step).cast("bigint") for i in range(n)
-    ]
+    points = residuals.agg(F.min(RESIDUAL).alias("lo"), F.max(RESIDUAL).alias("hi")).select(
+        F.array(
+            *[F.floor(hi if i == n - 1 else lo + F.lit(i) * step).cast("bigint") for i in range(n)]
+        ).alias("t")
+    )
+    thresholds = points.scalar()
     counts = residuals.agg(
-        *[F.count_if(F.col(RESIDUAL) <= t).alias(f"c{i}") for i, t in enumerate(thresholds)]
+        *[F.count_if(F.col(RESIDUAL) <= thresholds[i]).alias(f"c{i}") for i in range(n)],
+        thresholds.alias("t"),
     )
     rows = F.array(
         *[
-            F.struct(F.lit(i).alias("point"), t.alias("threshold"), F.col(f"c{i}").alias("customers"))
-            for i, t in enumerate(thresholds)
+            F.struct(
+                F.lit(i).alias("point"), F.col("t")[i].alias("threshold"), F.col(f"c{i}").alias("customers")
+            )
+            for i in range(n)
         ]
     )
     return counts.select(F.explode(rows).alias("r")).select(

@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+WORK_DIR_KEY = "spark.ledgerwise.work_dir"
+
+
 def work_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder (``spark.checkpoint.dir``).
+    """The shared folder jobs write their tables and models below.
 
-    Jobs write their tables and models below it, so executors on every machine see
-    them. The library never invents a local folder; the session must name one.
+    ``spark.ledgerwise.work_dir`` when the session sets it, otherwise the session's
+    checkpoint folder (``spark.checkpoint.dir``, or the one set on the context), so
+    executors on every machine see the tables. The library never invents a local
+    folder; the session must name one.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = (
+        spark.conf.get(WORK_DIR_KEY, None)
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+    )
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")

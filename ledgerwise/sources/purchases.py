@@ -62,14 +62,13 @@ def drop_incomplete_purchases(purchases: DataFrame) -> DataFrame:
 def first_deliveries(purchases: DataFrame) -> DataFrame:
     """One row per txn_id: the delivery with the earliest ``loaded_at``.
 
-    A single aggregation keyed by txn_id. The minimum of a struct led by
-    ``loaded_at`` picks the earliest copy; the other fields only break exact ties,
-    so the choice is deterministic.
+    ``(txn_id, loaded_at)`` identifies a delivery, so taking each field from the row
+    with the smallest ``loaded_at`` picks one whole delivery. Every aggregation
+    buffer is fixed-width, which lets Spark use a hash aggregate (and skip the
+    map-side pass when keys barely repeat) instead of sorting the feed.
     """
-    first = F.min(F.struct("loaded_at", *CONTENT)).alias("first")
-    return purchases.groupBy("txn_id").agg(first).select(
-        "txn_id", *[F.col(f"first.{c}").alias(c) for c in CONTENT], F.col("first.loaded_at").alias("loaded_at")
-    )
+    first = [F.min_by(c, "loaded_at").alias(c) for c in CONTENT]
+    return purchases.groupBy("txn_id").agg(*first, F.min("loaded_at").alias("loaded_at"))
 
 
 def clean_ledger(purchases: DataFrame) -> DataFrame:
@@ -86,18 +85,23 @@ def write_clean_ledger(purchases: DataFrame, path: str) -> DataFrame:
 def redelivery_report(purchases: DataFrame) -> DataFrame:
     """One row per txn_id delivered more than once, and whether its copies disagree.
 
-    Copies disagree when they hold more than one distinct content tuple; building the
-    tuple as a struct makes two nulls compare equal.
+    A field disagrees when its smallest and largest value differ, or when some
+    copies hold it and others do not; two nulls count as equal. All buffers are
+    fixed-width, so this runs as a hash aggregate.
     """
-    content = F.struct(*CONTENT)
+    aggs = []
+    differs = F.lit(False)
+    for c in CONTENT:
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
+        some_null = (F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("deliveries"))
+        differs = differs | (F.col(f"_lo_{c}") != F.col(f"_hi_{c}")) | some_null
     return (
         purchases.groupBy("txn_id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
             F.min("loaded_at").alias("first_loaded_at"),
             F.max("loaded_at").alias("last_loaded_at"),
-            F.min(content).alias("_lo"),
-            F.max(content).alias("_hi"),
+            *aggs,
         )
         .where(F.col("deliveries") >= 2)
         .select(
@@ -105,7 +109,7 @@ def redelivery_report(purchases: DataFrame) -> DataFrame:
             "deliveries",
             "first_loaded_at",
             "last_loaded_at",
-            (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("content_differs"),
+            F.coalesce(differs, F.lit(False)).alias("content_differs"),
         )
     )
 
