@@ -95,6 +95,11 @@ def customer_daily_totals(ledger: DataFrame) -> DataFrame:
     )
 
 
+def filter_customers(ledger: DataFrame, customers: DataFrame) -> DataFrame:
+    """All purchases of the customers listed in ``customers`` (a semi join on customer_id)."""
+    return ledger.join(customers.select("customer_id"), "customer_id", "left_semi")
+
+
 def customer_timelines(ledger: DataFrame, n: int = 10) -> DataFrame:
     """Daily totals of the first ``n`` customers to appear, over the whole date range.
 

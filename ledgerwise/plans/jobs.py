@@ -17,7 +17,7 @@ from ledgerwise.operators import explore, features, folds, segments
 from ledgerwise.plans import models as M
 from ledgerwise.plans.ltv_run import LtvArtifacts, open_or_run_ltv
 from ledgerwise.plans.storage import TableStore, export_segment_csv
-from ledgerwise.plans.workspace import content_fingerprint, table_exists, work_root
+from ledgerwise.plans.workspace import files_fingerprint, table_exists, work_root
 from ledgerwise.schemas import FEATURE_TABLE_COLUMNS, FEATURES, LEDGER
 from ledgerwise.sources import ledger_text, purchases
 from ledgerwise.sources.scores import read_customer_scores
@@ -35,14 +35,14 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_customer_scores(spark, f"{data_dir}/customer_scores.parquet")
 
 
-def _run_dir(spark: SparkSession, kind: str, source: DataFrame) -> str:
-    return f"{work_root(spark)}/ledgerwise/{kind}-{content_fingerprint(source)}"
+def _run_dir(spark: SparkSession, kind: str, source_path: str) -> str:
+    return f"{work_root(spark)}/ledgerwise/{kind}-{files_fingerprint(spark, source_path)}"
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ledger table, written once per distinct feed content."""
     feed = _feed(spark, data_dir)
-    path = f"{_run_dir(spark, 'ledger', feed)}/clean_ledger"
+    path = f"{_run_dir(spark, 'ledger', f'{data_dir}/purchases.parquet')}/clean_ledger"
     if table_exists(spark, path):
         return spark.read.schema(LEDGER).parquet(path)
     return purchases.write_clean_ledger(feed, path)
@@ -50,7 +50,7 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _text_ingest(spark: SparkSession, data_dir: str) -> ledger_text.IngestResult:
     lines = _lines(spark, data_dir)
-    root = _run_dir(spark, "text", lines)
+    root = _run_dir(spark, "text", f"{data_dir}/ledger_lines.parquet")
     if table_exists(spark, f"{root}/quarantine") and table_exists(spark, f"{root}/ledger"):
         accepted = spark.read.parquet(f"{root}/ledger")
         rejected = spark.read.parquet(f"{root}/quarantine")
@@ -70,7 +70,7 @@ def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def ltv_artifacts(spark: SparkSession, data_dir: str, parallelism: int = 8) -> LtvArtifacts:
     """The finished training run over the folder's feed, run first if needed."""
     ledger = _ledger(spark, data_dir)
-    out = f"{_run_dir(spark, 'ltv', ledger)}/run"
+    out = f"{_run_dir(spark, 'ltv', f'{data_dir}/purchases.parquet')}/run"
     return open_or_run_ltv(ledger, out, parallelism=parallelism)
 
 
@@ -363,7 +363,7 @@ def segment_csv_export(spark: SparkSession, data_dir: str, max_delta: float | No
     """Load saved predictions, keep residual <= max_delta and export them as CSV."""
     saved = predictions_save_reload(spark, data_dir)
     segment = segments.residual_segment(segments.spend_residual(saved), max_delta)
-    root = f"{work_root(spark)}/ledgerwise/exports-{content_fingerprint(saved)}"
+    root = f"{_run_dir(spark, 'exports', f'{data_dir}/purchases.parquet')}"
     return export_segment_csv(segment, f"{root}/customer_segmentation")
 
 

@@ -28,6 +28,25 @@ def work_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def files_fingerprint(spark: SparkSession, path: str) -> str:
+    """Fingerprint of the files below ``path``: their paths, sizes and change times.
+
+    Lists the files through the ``binaryFile`` source without reading their
+    content, so the cost is a file listing, not a scan of the data.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path", "modificationTime", "length")
+    )
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")).alias("h"),
+    ).first()
+    return f"{row['n']:x}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 def content_fingerprint(df: DataFrame) -> str:
     """Order-independent fingerprint of a table's rows, from one distributed pass."""
     row = df.agg(
