@@ -218,6 +218,11 @@ def ledger_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _text_ingest(spark, data_dir).rejected
 
 
+def ledger_text_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined export lines counted by the reason they were refused."""
+    return ledger_text.reject_reasons(_lines(spark, data_dir))
+
+
 def text_ledger_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table built from the accepted lines of the text export."""
     ledger = ledger_text.text_ledger(_text_ingest(spark, data_dir).accepted)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise import schemas
@@ -95,6 +95,36 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return parse_ledger_lines(lines).where(~F.col("accepted")).select(*REJECTED_COLUMNS)
 
 
+def reject_reason(line: Column) -> Column:
+    """Why a rejected line was refused, the first rule that applies.
+
+    ``blank``, ``header``, ``field_count`` (not four fields), ``non_ascii_digit``,
+    ``currency_sign``, ``bad_date`` (date field not a real yyyymmdd day) or
+    ``bad_number`` (an id, quantity or price that is not a plain ASCII number that
+    fits).
+    """
+    trimmed = F.regexp_replace(line, "\\A[ \\t\\r\\n]+|[ \\t\\r\\n]+\\z", "")
+    fields = F.split(trimmed, "[ \\t\\r\\n]+")
+    date_field = F.element_at(fields, 2)
+    return (
+        F.when(F.coalesce(trimmed, F.lit("")) == "", "blank")
+        .when(F.lower(trimmed).rlike("\\Acustomer_id[ \\t]+date[ \\t]+quantity[ \\t]+price\\z"), "header")
+        .when(F.size(fields) != 4, "field_count")
+        .when(trimmed.rlike("[\\p{Nd}&&[^0-9]]"), "non_ascii_digit")
+        .when(trimmed.contains("$"), "currency_sign")
+        .when(parse_yyyymmdd(date_field).isNull(), "bad_date")
+        .otherwise("bad_number")
+    )
+
+
+def reject_reasons(lines: DataFrame) -> DataFrame:
+    """Rejected lines counted by reason, with the first line id of each reason."""
+    rejected = rejected_lines(lines)
+    return rejected.groupBy(reject_reason(F.col("line")).alias("reason")).agg(
+        F.count(F.lit(1)).alias("lines"), F.min("line_id").alias("first_line_id")
+    )
+
+
 def text_ledger(accepted: DataFrame) -> DataFrame:
     """Accepted text rows in clean-ledger shape, ``line_id`` standing for ``txn_id``."""
     return accepted.select(

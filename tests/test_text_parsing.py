@@ -73,3 +73,18 @@ def test_read_raw_text_files_in_line_order(spark, scratch):
         ("b.txt", 1, "00002 19970310 5 50.00"),
     ]
     assert [r.line_id for r in lines] == [1, 2, 3, 4]
+
+
+def test_reject_reasons(spark):
+    lines = lines_df(spark, ACCEPT + REJECT)
+    got = {r.reason: r.lines for r in ledger_text.reject_reasons(lines).collect()}
+    assert got == {
+        "blank": 2,
+        "header": 1,
+        "field_count": 3,
+        "bad_date": 2,
+        "non_ascii_digit": 1,
+        "currency_sign": 1,
+        "bad_number": 4,
+    }
+    assert sum(got.values()) == len(REJECT)
