@@ -124,8 +124,8 @@ def purchase_auc(
     )
     pairs = F.col("_pos") * (F.col("_cum_neg") - F.col("_neg") + F.col("_neg") / 2.0)
     totals = scanned.agg(
-        F.sum("_pos").cast("bigint").alias("n_pos"),
-        F.sum("_neg").cast("bigint").alias("n_neg"),
+        F.coalesce(F.sum("_pos"), F.lit(0)).cast("bigint").alias("n_pos"),
+        F.coalesce(F.sum("_neg"), F.lit(0)).cast("bigint").alias("n_neg"),
         F.sum(pairs.cast("double")).alias("_pairs"),
     )
     return totals.select(
