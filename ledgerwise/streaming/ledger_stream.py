@@ -1,7 +1,10 @@
 """Maintain the clean ledger and running totals from the purchase feed as it arrives.
 
-The feed is a folder that receives Parquet files in load order. One streaming query
-reads it and, for every micro-batch, in ``foreachBatch``:
+The feed is a folder that receives Parquet files in load order: every record of a
+file is loaded no earlier than every record of the files that arrived before it
+(each delivery is one file, or several files that arrive together and that
+``files_per_batch`` does not split). Spark's file source takes files oldest first. One streaming query reads the folder and, for
+every micro-batch, in ``foreachBatch``:
 
 1. keeps the earliest delivery of each txn_id within the batch;
 2. drops txn_ids already written by an earlier batch. Re-deliveries arrive at most
@@ -11,7 +14,9 @@ reads it and, for every micro-batch, in ``foreachBatch``:
    deliveries to a quarantine (so a late, complete copy of a dropped txn_id is
    still recognised as a re-delivery);
 4. appends the batch's partial totals per purchase month and per customer. Late
-   purchases land in their own month whenever they arrive.
+   purchases land in their own month whenever they arrive. Every ``compact_every``
+   batches the partials since the last snapshot are folded into a new snapshot, so
+   readers merge one snapshot with the few partials written after it.
 
 Every output of batch N goes to a ``batch_id=N`` folder written in overwrite mode.
 If a batch reruns after a failure, Spark replays the same files under the same
@@ -62,11 +67,70 @@ class LedgerStreamPaths:
     def customers(self) -> str:
         return f"{self.root}/customer_partials"
 
+    @property
+    def monthly_snapshots(self) -> str:
+        return f"{self.root}/monthly_snapshots"
+
+    @property
+    def customer_snapshots(self) -> str:
+        return f"{self.root}/customer_snapshots"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
 
 
+def _merge_months(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("month_start").agg(
+        F.sum("revenue").alias("revenue"), F.sum("records").alias("records")
+    )
+
+
+def _merge_customers(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("customer_id").agg(
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("purchases").alias("purchases"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("spend").alias("spend"),
+    )
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Batch ids present below ``path``, from its file listing (no data is read)."""
+    if not table_exists(spark, path):
+        return []
+    ids = set()
+    for name in spark.read.parquet(path).inputFiles():
+        marker = name.split("batch_id=")
+        if len(marker) > 1:
+            ids.add(int(marker[1].split("/")[0]))
+    return sorted(ids)
+
+
+def _current_totals(
+    spark: SparkSession, snapshots: str, partials: str, merge, upto: int | None = None
+) -> DataFrame | None:
+    """Latest snapshot (at or before ``upto``) merged with the partials written after it."""
+    snap_ids = [i for i in _batch_ids(spark, snapshots) if upto is None or i <= upto]
+    parts = []
+    since = -1
+    if snap_ids:
+        since = snap_ids[-1]
+        parts.append(spark.read.parquet(f"{snapshots}/batch_id={since}"))
+    if table_exists(spark, partials):
+        newer = spark.read.parquet(partials).where(F.col("batch_id") > since)
+        if upto is not None:
+            newer = newer.where(F.col("batch_id") <= upto)
+        parts.append(newer.drop("batch_id"))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return merge(out)
+
+
 def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The purchase feed as a stream of Parquet files, oldest files first."""
     reader = spark.readStream.schema(schemas.PURCHASES)
@@ -78,9 +142,19 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
 class _LedgerBatchWriter:
     """The per-batch step of the ledger stream (see the module docstring)."""
 
-    def __init__(self, paths: LedgerStreamPaths, redelivery_days: int):
+    def __init__(self, paths: LedgerStreamPaths, redelivery_days: int, compact_every: int = 20):
         self.paths = paths
         self.redelivery_days = redelivery_days
+        self.compact_every = max(1, compact_every)
+
+    def _compact(self, spark: SparkSession, batch_id: int) -> None:
+        for snapshots, partials, merge in (
+            (self.paths.monthly_snapshots, self.paths.monthly, _merge_months),
+            (self.paths.customer_snapshots, self.paths.customers, _merge_customers),
+        ):
+            merged = _current_totals(spark, snapshots, partials, merge, upto=batch_id)
+            if merged is not None:
+                merged.write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
 
     def _written_ids(self, spark: SparkSession, batch_id: int, since) -> DataFrame | None:
         parts = []
@@ -128,6 +202,8 @@ class _LedgerBatchWriter:
             ).write.mode("overwrite").parquet(f"{self.paths.customers}/batch_id={batch_id}")
         finally:
             rows.unpersist()
+        if (batch_id + 1) % self.compact_every == 0:
+            self._compact(spark, batch_id)
 
 
 def start_ledger_stream(
@@ -136,9 +212,11 @@ def start_ledger_stream(
     redelivery_days: int = 45,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Start the ledger stream; resumes from ``paths.checkpoint`` if it holds progress."""
-    writer = feed.writeStream.foreachBatch(_LedgerBatchWriter(paths, redelivery_days)).option(
+    step = _LedgerBatchWriter(paths, redelivery_days, compact_every)
+    writer = feed.writeStream.foreachBatch(step).option(
         "checkpointLocation", paths.checkpoint
     )
     if processing_time:
@@ -154,22 +232,20 @@ def read_clean_ledger(spark: SparkSession, paths: LedgerStreamPaths) -> DataFram
 
 
 def read_monthly_revenue(spark: SparkSession, paths: LedgerStreamPaths) -> DataFrame:
-    """Monthly revenue merged from the per-batch partials, every month of the span."""
-    partials = spark.read.parquet(paths.monthly)
-    sums = partials.groupBy("month_start").agg(F.sum("revenue").alias("_rev"))
-    return fill_months(month_calendar(partials, "month_start"), sums)
+    """Monthly revenue from the latest snapshot and newer partials, every month of the span."""
+    totals = _current_totals(spark, paths.monthly_snapshots, paths.monthly, _merge_months)
+    sums = totals.select("month_start", F.col("revenue").alias("_rev"))
+    return fill_months(month_calendar(totals, "month_start"), sums)
 
 
 def read_customer_totals(spark: SparkSession, paths: LedgerStreamPaths) -> DataFrame:
-    """Per-customer running totals merged from the per-batch partials."""
-    return (
-        spark.read.parquet(paths.customers)
-        .groupBy("customer_id")
-        .agg(
-            F.min("first_date").alias("first_date"),
-            F.max("last_date").alias("last_date"),
-            F.sum("purchases").cast("bigint").alias("purchases"),
-            F.sum("quantity").cast("bigint").alias("quantity"),
-            F.sum("spend").cast("double").alias("spend"),
-        )
+    """Per-customer running totals from the latest snapshot and newer partials."""
+    totals = _current_totals(spark, paths.customer_snapshots, paths.customers, _merge_customers)
+    return totals.select(
+        "customer_id",
+        "first_date",
+        "last_date",
+        F.col("purchases").cast("bigint").alias("purchases"),
+        F.col("quantity").cast("bigint").alias("quantity"),
+        F.col("spend").cast("double").alias("spend"),
     )

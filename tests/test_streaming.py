@@ -39,8 +39,11 @@ def test_stream_restart_equals_batch(spark, scratch):
     landing = f"{scratch}/landing"
     paths = S.LedgerStreamPaths(f"{scratch}/out")
     for i, rows in enumerate(DROPS):
-        spark.createDataFrame(rows, schemas.PURCHASES).write.parquet(f"{landing}/drop={i}")
-        query = S.start_ledger_stream(S.read_feed_stream(spark, landing, files_per_batch=1), paths)
+        # One file per drop: the feed delivers files in load order.
+        spark.createDataFrame(rows, schemas.PURCHASES).coalesce(1).write.parquet(f"{landing}/drop={i}")
+        query = S.start_ledger_stream(
+            S.read_feed_stream(spark, landing, files_per_batch=1), paths, compact_every=2
+        )
         query.awaitTermination()
     everything = spark.createDataFrame([r for d in DROPS for r in d], schemas.PURCHASES)
     want = sorted(map(tuple, clean_ledger(everything).collect()))
@@ -66,3 +69,13 @@ def test_replayed_batch_is_idempotent(spark, scratch):
     step(batch, 0)
     assert S.read_clean_ledger(spark, paths).count() == 2
     assert spark.read.parquet(paths.customers).agg(F.sum("purchases")).first()[0] == 2
+
+
+def test_snapshots_fold_in_every_partial(spark, scratch):
+    paths = S.LedgerStreamPaths(f"{scratch}/out")
+    step = S._LedgerBatchWriter(paths, 45, compact_every=2)
+    for i, rows in enumerate(DROPS):
+        step(spark.createDataFrame(rows, schemas.PURCHASES), i)
+    assert S._batch_ids(spark, paths.customer_snapshots) == [1]
+    totals = {r.customer_id: (r.purchases, r.spend) for r in S.read_customer_totals(spark, paths).collect()}
+    assert totals == {10: (3, 11.0), 12: (1, 7.5), 13: (1, 0.0)}
