@@ -1,8 +1,8 @@
 """Cross-validation folds and category ordering.
 
-Folds are contiguous and unshuffled in customer_id order, as an integer ``cv``
-gives in the original analysis: plain k-fold for the spend regressor and
-stratified k-fold for the purchase classifier. Positions come from the
+Folds are contiguous and unshuffled in customer_id order, so a rerun on the same
+table gives the same folds: plain k-fold for the spend regressor and stratified
+k-fold for the purchase classifier. Positions come from the
 distributed ranker, so no single task sees all customers.
 """
 
