@@ -268,3 +268,44 @@ def approx_feature_quantiles(
         "feature",
         F.explode(F.arrays_zip(p_array.alias("p"), F.col("values").alias("value"))).alias("z"),
     ).select("feature", F.col("z.p").alias("p"), F.col("z.value").alias("value"))
+
+
+def rfm_scores(
+    rfm: DataFrame, levels: int = 5, accuracy: int = 10000
+) -> DataFrame:
+    """Recency, frequency and monetary scores from 1 to ``levels`` (higher is better).
+
+    Cut points are approximate quantiles of each measure, found by one sketch
+    aggregation and used as a scalar. A score is 1 plus the number of cut points
+    strictly below the value, so equal values always share a score; the three
+    scores are joined into a cell label such as ``"545"``.
+    """
+    probs = [i / levels for i in range(1, levels)]
+    measures = {"recency": "r_score", "frequency": "f_score", "price_sum": "m_score"}
+    cuts = rfm.agg(
+        F.struct(
+            *[
+                F.percentile_approx(F.col(m).cast("double"), probs, accuracy).alias(m)
+                for m in measures
+            ]
+        )
+    ).scalar()
+
+    def score_of(measure: str):
+        value = F.col(measure).cast("double")
+        above = [F.when(cuts[measure][i] < value, 1).otherwise(0) for i in range(levels - 1)]
+        total = F.lit(1)
+        for flag in above:
+            total = total + flag
+        return total.cast("int")
+
+    scored = rfm.select(
+        "customer_id",
+        "recency",
+        "frequency",
+        "price_sum",
+        *[score_of(m).alias(score) for m, score in measures.items()],
+    )
+    return scored.withColumn(
+        "rfm_cell", F.concat(*[F.col(s).cast("string") for s in measures.values()])
+    )

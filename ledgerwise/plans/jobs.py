@@ -201,6 +201,11 @@ def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.forecast_features(_ledger(spark, data_dir))
 
 
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quintile recency, frequency and monetary scores of every customer, over the whole ledger."""
+    return features.rfm_scores(features.forecast_features(_ledger(spark, data_dir)))
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.approx_feature_quantiles(features.feature_table(_ledger(spark, data_dir)))
 

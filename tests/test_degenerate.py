@@ -46,3 +46,11 @@ def test_tuning_needs_rows_in_every_fold(spark):
     )
     with pytest.raises(ValueError, match="folds"):
         M.tune_spend_model(rows, rates=(0.1,), k=5, settings=M.TreeSettings(trees=2))
+
+
+def test_folds_with_fewer_rows_than_folds(spark):
+    from ledgerwise.operators import folds
+
+    df = spark.createDataFrame([(i, i % 2) for i in range(1, 4)], "customer_id long, spend_90_flag int")
+    assert sorted(r.fold for r in folds.kfold_assign(df, 5).collect()) == [0, 1, 2]
+    assert sorted(r.fold for r in folds.stratified_kfold_assign(df, k=5).collect()) == [0, 0, 1]

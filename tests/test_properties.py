@@ -58,3 +58,18 @@ def test_repartitioning_changes_no_result(spark, feed, parts, seed):
     b = clean_ledger(shuffled)
     for op in (features.feature_table, explore.first_purchase, explore.distinct_customers):
         assert sorted(map(tuple, op(a).collect())) == sorted(map(tuple, op(b).collect()))
+
+
+def test_rfm_scores_follow_cut_points(ledger):
+    rfm = features.forecast_features(ledger)
+    scored = features.rfm_scores(rfm).collect()
+    assert len(scored) == rfm.count()
+    probs = [0.2, 0.4, 0.6, 0.8]
+    cuts = {
+        m: rfm.agg(F.percentile_approx(F.col(m).cast("double"), probs, 10000)).first()[0]
+        for m in ("recency", "frequency", "price_sum")
+    }
+    for r in scored:
+        for m, score in (("recency", r.r_score), ("frequency", r.f_score), ("price_sum", r.m_score)):
+            assert score == 1 + sum(1 for c in cuts[m] if c < getattr(r, m))
+        assert r.rfm_cell == f"{r.r_score}{r.f_score}{r.m_score}"
