@@ -47,15 +47,6 @@ def files_fingerprint(spark: SparkSession, path: str) -> str:
     return f"{row['n']:x}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
 
 
-def content_fingerprint(df: DataFrame) -> str:
-    """Order-independent fingerprint of a table's rows, from one distributed pass."""
-    row = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h"),
-    ).first()
-    return f"{row['n']:x}-{int(row['h'] or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a readable Parquet table is stored at ``path``."""
     try:

@@ -174,6 +174,15 @@ class _LedgerBatchWriter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._write(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
+        if (batch_id + 1) % self.compact_every == 0:
+            self._compact(spark, batch_id)
+
+    def _write(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         earliest = batch.agg(F.min("loaded_at")).first()[0]
         if earliest is None:
             return
@@ -202,8 +211,6 @@ class _LedgerBatchWriter:
             ).write.mode("overwrite").parquet(f"{self.paths.customers}/batch_id={batch_id}")
         finally:
             rows.unpersist()
-        if (batch_id + 1) % self.compact_every == 0:
-            self._compact(spark, batch_id)
 
 
 def start_ledger_stream(
