@@ -7,6 +7,8 @@ from the first to the last purchase month, empty months shown as zero.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +16,31 @@ from ledgerwise.functions.dates import month_start
 from ledgerwise.functions.ranking import global_rank
 
 
+def ledger_order_key(date_col: str = "purchase_date", txn_col: str = "txn_id") -> F.Column:
+    """One exact number ordering purchases by day, then txn_id: DECIMAL(38,0).
+
+    The day number (shifted to be non-negative) fills the digits above 10^20 and the
+    txn_id (shifted by 2^63) the 20 digits below, so no two purchases share a key and
+    the key sorts as the pair does. A fixed-width key keeps the aggregates that pick
+    "first" rows hash-based with a map-side combine, where a struct minimum would
+    make Spark sort every row of the ledger.
+    """
+    wide = "decimal(38,0)"
+    day = F.unix_date(F.col(date_col)).cast(wide) + F.lit(Decimal(719_163)).cast(wide)
+    txn = F.col(txn_col).cast(wide) + F.lit(Decimal(2**63)).cast(wide)
+    return day * F.lit(Decimal(10**20)).cast(wide) + txn
+
+
 def first_purchase(ledger: DataFrame) -> DataFrame:
     """Each customer's earliest purchase, same-day ties going to the smaller txn_id."""
-    first = F.min(F.struct("purchase_date", "txn_id", "quantity", "price")).alias("f")
-    return ledger.groupBy("customer_id").agg(first).select(
-        "customer_id",
-        F.col("f.txn_id").alias("first_txn_id"),
-        F.col("f.purchase_date").alias("first_date"),
-        F.col("f.quantity").alias("quantity"),
-        F.col("f.price").alias("price"),
+    keyed = ledger.select(
+        "customer_id", "txn_id", "purchase_date", "quantity", "price", ledger_order_key().alias("_key")
+    )
+    return keyed.groupBy("customer_id").agg(
+        F.min_by("txn_id", "_key").alias("first_txn_id"),
+        F.min("purchase_date").alias("first_date"),
+        F.min_by("quantity", "_key").alias("quantity"),
+        F.min_by("price", "_key").alias("price"),
     )
 
 
