@@ -284,3 +284,43 @@ def segment_overview(
         ]
     )
     return totals.select(F.explode(rows).alias("r")).select("r.*")
+
+
+def forecast_segments(
+    scored: DataFrame, likely_min_prob: float = 0.5, days: int = 90, max_prob: float = 0.2
+) -> DataFrame:
+    """Likely-buyer and at-risk segments over forward scores of whole-history features.
+
+    ``scored`` holds one row per customer with ``recency``, ``pred_spend`` and
+    ``pred_prob`` (the models applied to features anchored at the latest date), so the
+    segments name who to target next rather than how well the holdout was fitted. No
+    actual spend exists yet, so there is no missed-opportunity segment. One aggregation
+    pass; always two rows, plus one for all scored customers as the base.
+    """
+    segments = {
+        "likely_buyers": F.col("pred_prob") >= likely_min_prob,
+        "at_risk": (F.col("recency") > -days) & (F.col("pred_prob") < max_prob),
+        "all": F.lit(True),
+    }
+    aggs = []
+    for i, cond in enumerate(segments.values()):
+        aggs += [
+            F.count_if(cond).alias(f"n{i}"),
+            F.sum(F.when(cond, F.col("pred_spend"))).alias(f"ps{i}"),
+            F.avg(F.when(cond, F.col("pred_prob"))).alias(f"mp{i}"),
+            F.sum(F.when(cond, F.col("price_sum"))).alias(f"hs{i}"),
+        ]
+    totals = scored.agg(*aggs)
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("segment"),
+                F.col(f"n{i}").cast("bigint").alias("customers"),
+                F.coalesce(F.col(f"ps{i}"), F.lit(0.0)).cast("double").alias("pred_spend_sum"),
+                F.col(f"mp{i}").cast("double").alias("mean_prob"),
+                F.coalesce(F.col(f"hs{i}"), F.lit(0.0)).cast("double").alias("history_spend_sum"),
+            )
+            for i, name in enumerate(segments)
+        ]
+    )
+    return totals.select(F.explode(rows).alias("r")).select("r.*")

@@ -335,6 +335,14 @@ def forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.load("forecast")
 
 
+def forecast_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who to target next: likely buyers and at-risk customers by their forward scores."""
+    run = ltv_artifacts(spark, data_dir)
+    rows = features.forecast_features(_ledger(spark, data_dir))
+    scored = M.score_purchase(run.model("purchase"), M.score_spend(run.model("spend"), rows))
+    return segments.forecast_segments(scored)
+
+
 # Segments over stored scores -----------------------------------------------------
 
 
