@@ -2,9 +2,9 @@
 
 A predictions table is the feature table with ``pred_spend`` and ``pred_prob``
 attached. The residual ``spend_actual_vs_pred`` is actual minus predicted spend, so
-negative means the customer spent less than predicted. Rankings have no limit and
-break ties by customer id; they use the distributed ranker, never a single-task
-window.
+negative means the customer spent less than predicted. Rankings break ties by
+customer id and keep every row unless a ``limit`` asks for the top n; they use the
+distributed ranker or a bounded top-k sort, never a single-task window over all rows.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.ranking import global_rank, ordered_scan
+from ledgerwise.functions.ranking import global_rank, ordered_scan, top_rows
 from ledgerwise.schemas import FEATURE_TABLE_COLUMNS
 
 RESIDUAL = "spend_actual_vs_pred"
@@ -59,10 +59,18 @@ def residual_bounds(residuals: DataFrame) -> DataFrame:
     )
 
 
-def likely_buyers(predictions: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Every prediction ranked by purchase probability, highest first."""
-    ranked = global_rank(
-        predictions, [F.col("pred_prob").desc(), F.col("customer_id")], buckets=buckets
+def _ranked(df: DataFrame, order: Sequence[Column], limit: int | None, buckets: int | None) -> DataFrame:
+    if limit is None:
+        return global_rank(df, order, buckets=buckets)
+    return top_rows(df, order, limit, buckets=buckets)
+
+
+def likely_buyers(
+    predictions: DataFrame, limit: int | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Predictions ranked by purchase probability, highest first; all, or the top ``limit``."""
+    ranked = _ranked(
+        predictions, [F.col("pred_prob").desc(), F.col("customer_id")], limit, buckets
     )
     return ranked.select(
         "rank", "customer_id", "pred_prob", "pred_spend", "recency", "frequency", "spend_90_total"
@@ -73,22 +81,28 @@ def at_risk_customers(
     predictions: DataFrame,
     days: int = 90,
     max_prob: float = 0.2,
+    limit: int | None = None,
     buckets: int | None = None,
 ) -> DataFrame:
-    """Recent buyers unlikely to buy: recency > -days and pred_prob < max_prob, both strict."""
+    """Recent buyers unlikely to buy: recency > -days and pred_prob < max_prob, both strict.
+
+    Ranked by pred_prob, highest first; all of them, or the top ``limit``.
+    """
     kept = predictions.where(
         (F.col("recency") > -days) & (F.col("pred_prob") < F.lit(max_prob))
     )
-    ranked = global_rank(kept, [F.col("pred_prob").desc(), F.col("customer_id")], buckets=buckets)
+    ranked = _ranked(kept, [F.col("pred_prob").desc(), F.col("customer_id")], limit, buckets)
     return ranked.select(
         "rank", "customer_id", "recency", "pred_prob", "pred_spend", "frequency", "spend_90_total"
     )
 
 
-def missed_opportunities(predictions: DataFrame, buckets: int | None = None) -> DataFrame:
-    """Customers with zero holdout spend, ranked by predicted spend, highest first."""
+def missed_opportunities(
+    predictions: DataFrame, limit: int | None = None, buckets: int | None = None
+) -> DataFrame:
+    """Customers with zero holdout spend by predicted spend, highest first; all, or the top ``limit``."""
     kept = predictions.where(F.col("spend_90_total") == 0.0)
-    ranked = global_rank(kept, [F.col("pred_spend").desc(), F.col("customer_id")], buckets=buckets)
+    ranked = _ranked(kept, [F.col("pred_spend").desc(), F.col("customer_id")], limit, buckets)
     return ranked.select(
         "rank", "customer_id", "pred_spend", "pred_prob", "spend_90_flag", "frequency", "price_sum"
     )

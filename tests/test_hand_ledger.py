@@ -116,6 +116,10 @@ def test_rankings(predictions):
     missed = segments.missed_opportunities(predictions, buckets=3).orderBy("rank").collect()
     assert [r.customer_id for r in missed] == [1, 3, 6, 4]
     assert [r.rank for r in missed] == [1, 2, 3, 4]
+    top = segments.likely_buyers(predictions, limit=3).orderBy("rank").collect()
+    assert [(r.rank, r.customer_id) for r in top] == [(1, 2), (2, 6), (3, 3)]
+    assert segments.missed_opportunities(predictions, limit=10).count() == 4
+    assert segments.at_risk_customers(predictions, limit=0).count() == 0
 
 
 def test_metrics(predictions):

@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.ranking import global_rank, ordered_scan
+from ledgerwise.functions import ranking
+from ledgerwise.functions.ranking import global_rank, ordered_scan, top_rows
 from ledgerwise.operators import folds
 
 
@@ -113,3 +114,14 @@ def test_order_categories(spark):
     )
     got = {(r.model, r.feature): r.position for r in folds.order_categories(df, "feature", "value", "model").collect()}
     assert got == {("m", "c"): 1, ("m", "a"): 2, ("m", "b"): 3, ("n", "a"): 1}
+
+
+@pytest.mark.parametrize("n", [0, 1, 7, 300, 450])
+@pytest.mark.parametrize("bounded", [True, False])
+def test_top_rows_equal_sorted_prefix(spark, monkeypatch, n, bounded):
+    if not bounded:
+        monkeypatch.setattr(ranking, "TOP_K_ROWS", -1)
+    rows, df = _scores(spark, 300)
+    got = sorted((r.rank, r.customer_id) for r in top_rows(df, [F.col("p").desc(), F.col("customer_id")], n, buckets=4).collect())
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))[:n]
+    assert got == [(i + 1, cid) for i, (cid, _, _) in enumerate(ordered)]
