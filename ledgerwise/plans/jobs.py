@@ -385,16 +385,16 @@ def segment_csv_export(spark: SparkSession, data_dir: str, max_delta: float | No
     return export_segment_csv(segment, f"{root}/customer_segmentation")
 
 
-def likely_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.likely_buyers(_predictions(spark, data_dir))
+def likely_buyers(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    return segments.likely_buyers(_predictions(spark, data_dir), limit=limit)
 
 
-def at_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.at_risk_customers(_predictions(spark, data_dir))
+def at_risk_customers(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    return segments.at_risk_customers(_predictions(spark, data_dir), limit=limit)
 
 
-def missed_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.missed_opportunities(_predictions(spark, data_dir))
+def missed_opportunities(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
+    return segments.missed_opportunities(_predictions(spark, data_dir), limit=limit)
 
 
 def spend_mae(spark: SparkSession, data_dir: str) -> DataFrame:
