@@ -257,7 +257,7 @@ def stratified_kfold_assign(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return folds.stratified_kfold_assign(features.feature_table(_ledger(spark, data_dir)), "spend_90_flag", k)
 
 
-def reference_fold_replica(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def unshuffled_stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Folds as an unshuffled stratified k-fold splitter deals them, edge rows included."""
     return folds.unshuffled_stratified_folds(features.feature_table(_ledger(spark, data_dir)), "spend_90_flag", k)
 
