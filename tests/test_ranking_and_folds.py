@@ -77,7 +77,7 @@ def test_stratified_folds_per_class(spark):
     assert got == want
 
 
-def _splitter_replica(labels, k):
+def _brute_force_stratified_folds(labels, k):
     """Brute force of an unshuffled stratified splitter over rows in order."""
     order = []
     for y in labels:
@@ -103,7 +103,7 @@ def test_unshuffled_stratified_folds_match_brute_force(spark, n, seed):
     if min(sum(r[2] for r in rows), n - sum(r[2] for r in rows)) == 0:
         return
     ordered = sorted(rows)
-    want = dict(zip([r[0] for r in ordered], _splitter_replica([r[2] for r in ordered], 5)))
+    want = dict(zip([r[0] for r in ordered], _brute_force_stratified_folds([r[2] for r in ordered], 5)))
     got = {r.customer_id: r.fold for r in folds.unshuffled_stratified_folds(df, k=5, buckets=2).collect()}
     assert got == want
 
