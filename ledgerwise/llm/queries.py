@@ -12,11 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwise.llm.chat import format_chats
+from ledgerwise.llm.decontamination import contamination
 from ledgerwise.llm.exact_duplicates import DigestIndex
 from ledgerwise.llm.near_duplicates import near_duplicate_groups
 from ledgerwise.llm.tables import new_folder
 from ledgerwise.llm.token_counts import count_tokens, read_vocabulary
 from ledgerwise.llm.toxicity import fit_toxicity
+from ledgerwise.llm.warc import read_archive, write_archive
 
 TOXIC_FROM = 0.7
 """Score from which a text counts as toxic."""
@@ -58,3 +61,30 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page as WARC records, read the archives back and describe each payload."""
+    folder = new_folder(spark, "archive")
+    write_archive(_table(spark, data_dir, "pages"), folder)
+    page = r"<urn:page:(-?\d+)>"
+    is_revisit = F.col("record_type") == "revisit"
+    return read_archive(spark, folder).select(
+        F.regexp_extract("record_id", page, 1).cast("bigint").alias("page_id"),
+        "payload_bytes",
+        F.when(is_revisit, F.substring_index("payload_digest", ":", -1))
+        .otherwise(F.sha2("payload", 256))
+        .alias("payload_digest"),
+        "record_type",
+        F.when(is_revisit, F.regexp_extract("refers_to", page, 1).cast("bigint")).alias("refers_to"),
+    )
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark."""
+    return contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every maximal conversation rendered as training text."""
+    return format_chats(_table(spark, data_dir, "conversations"))
