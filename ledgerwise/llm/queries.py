@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.chat import format_chats
 from ledgerwise.llm.decontamination import contamination
 from ledgerwise.llm.exact_duplicates import DigestIndex
+from ledgerwise.llm.languages import fit_text_model, identify_languages
+from ledgerwise.llm.mixing import balanced_weights, mix_sources
 from ledgerwise.llm.near_duplicates import near_duplicate_groups
 from ledgerwise.llm.tables import new_folder
 from ledgerwise.llm.token_counts import count_tokens, read_vocabulary
@@ -24,6 +26,8 @@ from ledgerwise.llm.warc import read_archive, write_archive
 TOXIC_FROM = 0.7
 """Score from which a text counts as toxic."""
 
+LANGUAGES = ("de", "en", "es", "fr")
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -88,3 +92,29 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every maximal conversation rendered as training text."""
     return format_chats(_table(spark, data_dir, "conversations"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document; its source stands for the address it came from."""
+    documents = _table(spark, data_dir, "documents")
+    rows = documents.withColumns({"declared": F.col("lang"), "address": F.col("source")})
+    return identify_languages(rows, fit_text_model(documents, LANGUAGES))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every web page, from its visible text, its lang attribute and its URL."""
+    unseen = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>"
+    pages = _table(spark, data_dir, "pages").select(
+        F.col("page_id").alias("doc_id"),
+        F.regexp_replace("html", unseen, " ").alias("text"),
+        F.regexp_extract("html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([A-Za-z-]+)", 1).alias("declared"),
+        F.col("url").alias("address"),
+    )
+    found = identify_languages(pages, fit_text_model(_table(spark, data_dir, "documents"), LANGUAGES))
+    return found.withColumnRenamed("doc_id", "page_id")
+
+
+def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A training order of all documents in which large sources are damped."""
+    documents = _table(spark, data_dir, "documents")
+    return mix_sources(documents, balanced_weights(documents))

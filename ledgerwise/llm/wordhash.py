@@ -97,6 +97,11 @@ def hash_words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> tuple[np.nda
     A-Z count as a-z; every other character stays as it is. ``is_word`` marks the bytes
     that words are made of.
     """
+    return locate_words(texts, is_word)[:2]
+
+
+def locate_words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``hash_words`` gives, and where each word starts in the bytes of ``string_buffers``."""
     raw, starts = string_buffers(texts)
     hashes, places = [], []
     for at, end in _pieces(raw, starts, is_word):
@@ -120,8 +125,9 @@ def hash_words(texts: pa.Array, is_word: np.ndarray = NOT_SPACE) -> tuple[np.nda
         hashes.append(mix64((total[stop] - total[first]) * _inverse_powers[first]))
         places.append(first + at)
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(places), starts)
+        return np.zeros(0, np.uint64), np.zeros(len(starts), np.int64), np.zeros(0, np.int64)
+    at = np.concatenate(places)
+    return np.concatenate(hashes), np.searchsorted(at, starts), at
 
 
 def shingles(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
