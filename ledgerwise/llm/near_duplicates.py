@@ -7,11 +7,13 @@ similarity of at least 0.75; a group is whatever links connect.
 2. Circulant MinHash: one permutation scrambles the shingles, a second one, shifted
    circularly by k, gives signature coordinate k. Two permutations thus make the whole
    signature. Bands of ``BAND_ROWS`` coordinates put similar classes into common buckets.
-3. Buckets are compared in blocks of bounded size that hold the full shingle sets. A
-   block reports only confirmed links, and only as many as connect its classes, so
-   neither pairs nor candidates are ever listed. Each pair is compared in the first
-   band its classes share.
-4. Links connect classes; every document takes its class's component.
+3. Every class is first compared, on full shingle sets, with one leader: the smallest
+   class it shares a bucket with. That is one comparison per class, however large a
+   group is, and joins up most of each group.
+4. Buckets whose members are not all joined by then are compared in blocks of bounded
+   size. Members already in the group of the bucket's leader are not compared with each
+   other again, and a block reports only links that join something new.
+5. Links connect classes; every document takes its class's component.
 
 With 4 rows and 32 bands a pair at the threshold shares no bucket with probability
 (1 - 0.75^4)^32, about 5 in a million; closer pairs are missed far less often.
@@ -36,6 +38,8 @@ BANDS = 32
 BLOCK = 1000
 """Classes of one bucket compared at a time: bounds a task's memory to two blocks of sets."""
 
+ID_BITS = 25
+
 SLACK = 0.17
 """Sets are compared in full unless the signatures' estimate is this far below the threshold."""
 
@@ -99,12 +103,34 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        own = [x.tobytes() for x in _sets(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("class_id"), pa.array(own, pa.binary())], ["class_id", "shingles"]
-        )
+def _shingle_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """class_id and shingles of the wanted documents, and of few others.
+
+    A bitmap of fixed size tells which ids are wanted, so that no text is shuffled.
+    """
+    place = F.shiftrightunsigned(F.xxhash64("class_id"), 64 - ID_BITS)
+    words = (
+        wanted.select(place.alias("place"))
+        .selectExpr("place div 32 as word", "shiftleft(1L, int(place % 32)) as bit")
+        .groupBy("word")
+        .agg(F.bit_or("bit").alias("bits"))
+        .toPandas()
+    )
+    bitmap = np.zeros(1 << (ID_BITS - 5), dtype=np.uint32)
+    bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).astype(np.uint32)
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("place").to_numpy()
+            chosen = batch.filter(pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1))
+            own = [x.tobytes() for x in _sets(chosen.column("text"))]
+            yield pa.RecordBatch.from_arrays(
+                [chosen.column("class_id"), pa.array(own, pa.binary())], ["class_id", "shingles"]
+            )
+
+    ids = rows.select(F.col("doc_id").alias("class_id"), "text")
+    return ids.select("class_id", place.alias("place"), "text").mapInArrow(build, "class_id bigint, shingles binary")
 
 
 def jaccard_at_least(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -118,37 +144,119 @@ def jaccard_at_least(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
+def _as_sets(table: pa.Table) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles").combine_chunks()]
+
+
+def _link_table(found: list[tuple[int, int]]) -> pa.Table:
+    a, b = zip(*found, strict=True) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+
+def _leader_links(percent: int):
+    def compare(key, table):
+        """Links of a leader to those of its followers that are similar enough."""
+        leader = key[0].as_py()
+        ids, sets = table.column("class_id").to_pylist(), _as_sets(table)
+        own = sets[ids.index(leader)]
+        return _link_table(
+            [(leader, x) for x, other in zip(ids, sets, strict=True) if x != leader and jaccard_at_least(own, other, percent)]
+        )
+
+    return compare
+
+
 def _block_links(percent: int):
     def compare(key, table):
-        """Links of one block that join classes not yet joined within the block."""
+        """Links between components that this block is the first to join."""
         band, left, right = key[0].as_py(), key[2].as_py(), key[3].as_py()
-        ids = table.column("class_id").to_numpy()
         part = table.column("part").to_numpy()
-        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles").combine_chunks()]
+        component = table.column("component").to_numpy()
+        sets = _as_sets(table)
         found: list[tuple[int, int]] = []
-        root = np.arange(len(ids))
+        root = component.copy()
         marks = np.stack([signature(x) for x in sets])
         keys = np.stack([band_keys(x) for x in marks])
         wanted = percent / 100 - SLACK
-        for i in range(len(ids)):
+        for i in np.flatnonzero(part == left):
             open_ = root != root[i]
-            open_[: i + 1] = False
-            if left != right:
-                open_ &= part != part[i]
+            if left == right:
+                open_[: i + 1] = False
+            else:
+                open_ &= part != left
             others = np.flatnonzero(open_)
             if band:
                 others = others[~(keys[others, :band] == keys[i, :band]).any(axis=1)]
             likely = others[(marks[others] == marks[i]).mean(axis=1) >= wanted]
             for j in likely:
                 if root[i] != root[j] and jaccard_at_least(sets[i], sets[j], percent):
-                    found.append((ids[i], ids[j]))
+                    found.append((component[i], component[j]))
                     root[root == root[j]] = root[i]
-        a, b = zip(*found, strict=True) if found else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        return _link_table(found)
 
     return compare
 
 
+def _first_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of every class to the smallest class it shares a bucket with, where they hold."""
+    followers = stored(placed.where("class_id <> leader").groupBy("class_id").agg(F.min("leader").alias("leader")), "followers")
+    leaders = followers.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    number = F.xxhash64("class_id")
+    # A leader with many followers is sent to several tasks; its followers go to one each.
+    rows = (
+        followers.withColumn("salt", F.pmod(number, F.lit(1 << 20)))
+        .select("leader", "class_id", "salt")
+        .join(leaders, "leader")
+        .select("leader", F.pmod("salt", "parts").cast("int").alias("part"), "class_id")
+        .union(
+            leaders.select("leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("leader").alias("class_id"))
+        )
+    )
+    return rows.join(sets, "class_id").groupBy("leader", "part").applyInArrow(_leader_links(percent), "a bigint, b bigint")
+
+
+def _further_links(placed: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Links between components of ``joined`` (node, component) that share a bucket."""
+    members = placed.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left").select(
+        "band", "bucket", "class_id", "leader", F.coalesce("component", "class_id").alias("component")
+    )
+    members = stored(members, "bucket-components")
+    of_leader = F.min(F.when(F.col("class_id") == F.col("leader"), F.col("component")))
+    buckets = (
+        members.groupBy("band", "bucket")
+        .agg(of_leader.alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("band", "bucket", "main")
+    )
+    open_ = members.join(buckets, ["band", "bucket"]).withColumn("rest", F.col("component") != F.col("main"))
+    open_ = stored(open_, "open-buckets")
+    parts = open_.groupBy("band", "bucket").agg(
+        F.ceil(F.count_if("rest") / BLOCK).cast("int").alias("rest_parts"),
+        F.ceil(F.count_if(~F.col("rest")) / BLOCK).cast("int").alias("main_parts"),
+    )
+    # Parts 0 to r - 1 hold the rest, the following ones the leader's group. The rest meets
+    # every part, the leader's group only the rest.
+    number = F.xxhash64("class_id")
+    own = F.when(F.col("rest"), F.pmod(number, F.col("rest_parts"))).otherwise(
+        F.col("rest_parts") + F.pmod(number, F.col("main_parts"))
+    )
+    met = F.when(F.col("rest"), F.col("rest_parts") + F.col("main_parts")).otherwise(F.col("rest_parts"))
+    blocks = (
+        open_.join(parts, ["band", "bucket"])
+        .withColumn("part", own.cast("int"))
+        .select("*", F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+        .select(
+            "class_id", "component", "band", "bucket", "part",
+            F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
+        )
+    )
+    return (
+        blocks.join(sets, "class_id")
+        .groupBy("band", "bucket", "left", "right")
+        .applyInArrow(_block_links(percent), "a bigint, b bigint")
+    )
+
+
 def near_duplicate_groups(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75
 ) -> DataFrame:
@@ -182,43 +290,21 @@ def near_duplicate_groups(
     members = stored(members, "band-members")
     buckets = (
         members.groupBy("band", "bucket")
-        .agg(
-            F.count(F.lit(1)).alias("size"),
-            F.min("class_id").alias("first"),
-            F.bit_xor(F.xxhash64("class_id")).alias("who"),
-        )
+        .agg(F.count(F.lit(1)).alias("size"), F.min("class_id").alias("leader"), F.bit_xor(F.xxhash64("class_id")).alias("who"))
         .where("size > 1")
     )
     # Buckets of equal membership need one comparison: the lowest band's.
-    once = stored(
-        buckets.groupBy("who", "size", "first")
-        .agg(F.min_by(F.struct("band", "bucket"), "band").alias("at"))
-        .select("at.band", "at.bucket", F.ceil(F.col("size") / BLOCK).cast("int").alias("parts")),
-        "buckets",
-    )
-    # A bucket of p parts is compared as p * (p + 1) / 2 blocks, each of one or two parts.
-    part = F.pmod(F.xxhash64("class_id"), F.col("parts")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    placed = (
-        members.join(once, ["band", "bucket"])
-        .withColumn("part", part)
-        .select("*", other.alias("other"))
-        .select(
-            "class_id", "band", "bucket", "part",
-            F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
-        )
-    )
-    placed = stored(placed, "placements")
-    wanted = placed.select(F.col("class_id").alias("doc_id")).distinct()
-    sets = rows.join(wanted, "doc_id", "left_semi").select(F.col("doc_id").alias("class_id"), "text")
-    sets = sets.mapInArrow(_with_sets, "class_id bigint, shingles binary")
-    links = stored(
-        placed.join(sets, "class_id")
-        .groupBy("band", "bucket", "left", "right")
-        .applyInArrow(_block_links(percent), "a bigint, b bigint"),
-        "near-links",
+    once = buckets.groupBy("who", "size", "leader").agg(F.min(F.struct("band", "bucket")).alias("at"))
+    placed = stored(members.join(once.select("at.*", "leader"), ["band", "bucket"]), "placements")
+    sets = stored(_shingle_sets(rows, placed.select("class_id").distinct()), "shingle-sets")
+    near = connected_components(stored(_first_links(placed, sets, percent), "leader-links"))
+    far = connected_components(stored(_further_links(placed, sets, near, percent), "further-links"))
+    merged = far.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    alone = merged.select(F.col("component").alias("node"), "merged")
+    found = (
+        near.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+        .unionByName(alone.join(near, "node", "left_anti").select("node", F.col("merged").alias("component")))
     )
-    found = connected_components(links)
     groups = classes.join(found, F.col("class_id") == F.col("node"), "left").select(
         "name", "copies", F.coalesce("component", "class_id").alias("component_id")
     )
