@@ -21,7 +21,7 @@ def _job_names() -> list[str]:
     return sorted(
         name
         for name, fn in inspect.getmembers(jobs, inspect.isfunction)
-        if not name.startswith("_") and fn.__module__ == jobs.__name__ and name != "ltv_artifacts"
+        if not name.startswith("_") and fn.__module__ == jobs.__name__ and name != "ltv_run"
     )
 
 

@@ -107,11 +107,6 @@ def global_rank(
     )
 
 
-# Largest top-n taken with Spark's bounded top-k sort (each task keeps n rows and one
-# task merges them); larger n goes through the distributed ranker instead.
-TOP_K_ROWS = 10_000
-
-
 def top_rows(
     df: DataFrame,
     order: Sequence[Column],
@@ -121,18 +116,11 @@ def top_rows(
 ) -> DataFrame:
     """The first ``n`` rows in ``order`` with their 1-based rank; exact for any ``n``.
 
-    ``order`` must be a total order. Up to ``TOP_K_ROWS`` rows, ``orderBy().limit()``
-    plans a top-k sort, so only n rows per task reach the final merge and the window
-    that numbers them sees at most n rows. Beyond that, every row is ranked by
-    :func:`global_rank` and the first n are kept.
+    ``order`` must be a total order.
     """
     if n < 0:
         raise ValueError("n must not be negative")
-    if n <= TOP_K_ROWS:
-        top = df.orderBy(*order).limit(n)
-        return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
-    ranked = global_rank(df, order, rank_col=rank_col, buckets=buckets)
-    return ranked.where(F.col(rank_col) <= n)
+    return global_rank(df, order, rank_col=rank_col, buckets=buckets).where(F.col(rank_col) <= n)
 
 
 def contiguous_fold(rank0: Column, n: Column, k: int) -> Column:

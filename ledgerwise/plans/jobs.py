@@ -3,21 +3,23 @@
 The folder holds ``purchases.parquet`` (the typed feed), ``ledger_lines.parquet``
 (the text export) and ``customer_scores.parquet`` (stored scores). Jobs that many
 others build on, the clean ledger, the text ingest and the training run, write
-their output once below the session's checkpoint folder, keyed by a fingerprint
-of the input rows, and later jobs read those tables. That cuts lineage and lets a
-restarted job pick up finished work.
+their output once below the session's checkpoint folder, keyed by the paths, sizes
+and change times of the input files, and later jobs read those tables. That cuts
+lineage and lets a restarted job pick up finished work.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import explore, features, folds, segments
 from ledgerwise.plans import models as M
-from ledgerwise.plans.ltv_run import LtvArtifacts, open_or_run_ltv
+from ledgerwise.plans.ltv_run import LtvRun
 from ledgerwise.plans.storage import TableStore, export_segment_csv
-from ledgerwise.plans.workspace import files_fingerprint, table_exists, work_root
+from ledgerwise.plans.workspace import files_fingerprint, published, settings_key, work_root
 from ledgerwise.schemas import FEATURE_TABLE_COLUMNS, FEATURES, LEDGER
 from ledgerwise.sources import ledger_text, purchases
 from ledgerwise.sources.scores import read_customer_scores
@@ -35,43 +37,50 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_customer_scores(spark, f"{data_dir}/customer_scores.parquet")
 
 
-def _run_dir(spark: SparkSession, kind: str, source_path: str) -> str:
-    return f"{work_root(spark)}/ledgerwise/{kind}-{files_fingerprint(spark, source_path)}"
+def _run_dir(spark: SparkSession, kind: str, *source_paths: str) -> str:
+    """Where outputs made from these files by the current rules are kept."""
+    files = "-".join(files_fingerprint(spark, path) for path in source_paths)
+    return f"{work_root(spark)}/ledgerwise/{kind}-{files}-{settings_key()}"
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean ledger table, written once per distinct feed content."""
-    feed = _feed(spark, data_dir)
-    path = f"{_run_dir(spark, 'ledger', f'{data_dir}/purchases.parquet')}/clean_ledger"
-    if table_exists(spark, path):
-        return spark.read.schema(LEDGER).parquet(path)
-    return purchases.write_clean_ledger(feed, path)
+    """The clean ledger table, written once for a feed."""
+    root = _run_dir(spark, "ledger", f"{data_dir}/purchases.parquet")
+    folder = published(spark, root, lambda to: purchases.write_clean_ledger(_feed(spark, data_dir), to))
+    return spark.read.schema(LEDGER).parquet(folder)
 
 
 def _text_ingest(spark: SparkSession, data_dir: str) -> ledger_text.IngestResult:
-    lines = _lines(spark, data_dir)
+    """The accepted lines, the quarantine and the line counts of the text export, written once."""
+
+    def tables(folder: str) -> tuple[str, str, str]:
+        return f"{folder}/ledger", f"{folder}/quarantine", f"{folder}/report"
+
     root = _run_dir(spark, "text", f"{data_dir}/ledger_lines.parquet")
-    if table_exists(spark, f"{root}/quarantine") and table_exists(spark, f"{root}/ledger"):
-        accepted = spark.read.parquet(f"{root}/ledger")
-        rejected = spark.read.parquet(f"{root}/quarantine")
-        return ledger_text.IngestResult(accepted, rejected, None)
-    return ledger_text.ingest_ledger_text(lines, f"{root}/ledger", f"{root}/quarantine")
+    folder = published(
+        spark, root, lambda to: ledger_text.ingest_ledger_text(_lines(spark, data_dir), *tables(to))
+    )
+    return ledger_text.read_ingest(spark, *tables(folder))
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table joined to the stored scores."""
-    return segments.attach_scores(features.feature_table(_ledger(spark, data_dir)), _scores(spark, data_dir))
+    """Feature table joined to the stored scores, written once for all segment jobs."""
+    root = _run_dir(spark, "scored", f"{data_dir}/purchases.parquet", f"{data_dir}/customer_scores.parquet")
+
+    def build(folder: str) -> None:
+        scored = segments.attach_scores(_model_features(spark, data_dir), _scores(spark, data_dir))
+        scored.hint("rebalance").write.parquet(folder)
+
+    return spark.read.parquet(published(spark, root, build))
 
 
 def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.spend_residual(_predictions(spark, data_dir))
 
 
-def ltv_artifacts(spark: SparkSession, data_dir: str, parallelism: int = 8) -> LtvArtifacts:
-    """The finished training run over the folder's feed, run first if needed."""
-    ledger = _ledger(spark, data_dir)
-    out = f"{_run_dir(spark, 'ltv', f'{data_dir}/purchases.parquet')}/run"
-    return open_or_run_ltv(ledger, out, parallelism=parallelism)
+def ltv_run(spark: SparkSession, data_dir: str) -> LtvRun:
+    """The training run over the folder's feed; its steps run when they are asked for."""
+    return LtvRun(_ledger(spark, data_dir), _run_dir(spark, "ltv", f"{data_dir}/purchases.parquet"))
 
 
 # Cleaning and profiling ----------------------------------------------------------
@@ -266,7 +275,8 @@ def unshuffled_stratified_folds(spark: SparkSession, data_dir: str, k: int = 5)
 
 
 def _model_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.feature_table(_ledger(spark, data_dir))
+    """The stored feature table that models and segments share."""
+    return ltv_run(spark, data_dir).features
 
 
 def spend_model_fit(spark: SparkSession, data_dir: str, rate: float = 0.1) -> DataFrame:
@@ -284,19 +294,19 @@ def purchase_model_fit(spark: SparkSession, data_dir: str, rate: float = 0.1) ->
 
 
 def tune_spend_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ltv_artifacts(spark, data_dir).search("spend")
+    return ltv_run(spark, data_dir).search("spend")
 
 
 def tune_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ltv_artifacts(spark, data_dir).search("purchase")
+    return ltv_run(spark, data_dir).search("purchase")
 
 
 def cv_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ltv_artifacts(spark, data_dir).fold_scores
+    return ltv_run(spark, data_dir).fold_scores
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = ltv_artifacts(spark, data_dir)
+    run = ltv_run(spark, data_dir)
     return run.importance("spend").unionByName(run.importance("purchase"))
 
 
@@ -308,18 +318,18 @@ def feature_importance_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictions_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ltv_artifacts(spark, data_dir).predictions
+    return ltv_run(spark, data_dir).predictions
 
 
 def ltv_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole training run; returns the saved predictions in feature-table column order."""
-    preds = ltv_artifacts(spark, data_dir).predictions
+    preds = ltv_run(spark, data_dir).predictions
     return preds.select(*FEATURE_TABLE_COLUMNS, "pred_spend", "pred_prob")
 
 
 def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload both saved tuned models and score the feature table from its four features."""
-    run = ltv_artifacts(spark, data_dir)
+    run = ltv_run(spark, data_dir)
     rows = run.features.select("customer_id", *FEATURES)
     scored = M.score_purchase(run.model("purchase"), M.score_spend(run.model("spend"), rows))
     return scored.select("customer_id", "pred_spend", "pred_prob")
@@ -327,17 +337,17 @@ def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score full-history features with the tuned models and write the forecast table."""
-    run = ltv_artifacts(spark, data_dir)
+    run = ltv_run(spark, data_dir)
     rows = features.forecast_features(_ledger(spark, data_dir))
     scored = M.score_purchase(run.model("purchase"), M.score_spend(run.model("spend"), rows))
-    store = TableStore(spark, f"{run.root}/forecast")
+    store = TableStore(spark, f"{run.root}/forecast-{uuid.uuid4().hex}")
     store.save("forecast", scored.select("customer_id", "pred_spend", "pred_prob"))
     return store.load("forecast")
 
 
 def forecast_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who to target next: likely buyers and at-risk customers by their forward scores."""
-    run = ltv_artifacts(spark, data_dir)
+    run = ltv_run(spark, data_dir)
     rows = features.forecast_features(_ledger(spark, data_dir))
     scored = M.score_purchase(run.model("purchase"), M.score_spend(run.model("spend"), rows))
     return segments.forecast_segments(scored)
@@ -369,20 +379,21 @@ def dashboard_scatter_data(spark: SparkSession, data_dir: str, max_delta: float
 
 def predictions_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save predictions and both importance tables, then reload the predictions."""
-    run = ltv_artifacts(spark, data_dir)
-    store = TableStore(spark, f"{run.root}/dashboard")
+    run = ltv_run(spark, data_dir)
+    store = TableStore(spark, f"{run.root}/dashboard-{uuid.uuid4().hex}")
     store.save("predictions", _predictions(spark, data_dir))
     store.save("importance_spend", run.importance("spend"))
     store.save("importance_purchase", run.importance("purchase"))
     return store.load("predictions")
 
 
-def segment_csv_export(spark: SparkSession, data_dir: str, max_delta: float | None = 0.0) -> DataFrame:
-    """Load saved predictions, keep residual <= max_delta and export them as CSV."""
-    saved = predictions_save_reload(spark, data_dir)
-    segment = segments.residual_segment(segments.spend_residual(saved), max_delta)
-    root = f"{_run_dir(spark, 'exports', f'{data_dir}/purchases.parquet')}"
-    return export_segment_csv(segment, f"{root}/customer_segmentation")
+def segment_csv_export(
+    spark: SparkSession, data_dir: str, max_delta: float | None = 0.0, single_file: bool = False
+) -> DataFrame:
+    """Keep saved predictions with residual <= max_delta and export them as CSV."""
+    segment = segments.residual_segment(_residuals(spark, data_dir), max_delta)
+    root = _run_dir(spark, "exports", f"{data_dir}/purchases.parquet")
+    return export_segment_csv(segment, f"{root}/{uuid.uuid4().hex}/customer_segmentation", single_file)
 
 
 def likely_buyers(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:

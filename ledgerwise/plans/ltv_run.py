@@ -1,107 +1,107 @@
 """The whole training run: clean ledger to saved predictions, importances and models.
 
-Steps: validate the ledger and drop incomplete rows; build the feature table and
-write it (cutting lineage); tune both models over the learning-rate grid with
-contiguous folds; refit the winners; score every feature row in sample; write the
-predictions, the search summaries, every fold score and one importance table per
-model; save both tuned models. A marker table written last says the run finished,
-so a later session can reload the artifacts instead of retraining.
+Every output is a step of its own that is built when first asked for and kept below the
+run's folder: the feature table, one learning-rate search with its refitted model per
+target, the predictions, and one importance table per model. Asking for the spend search
+therefore doesn't train the purchase model. Each fold score is recorded when its fit ends,
+so a stopped search goes on where it was.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.operators.features import feature_table
 from ledgerwise.plans import models as M
-from ledgerwise.plans.storage import ModelStore, TableStore
-from ledgerwise.plans.workspace import table_exists
+from ledgerwise.plans.storage import ModelStore
+from ledgerwise.plans.workspace import published, settings_key, table_exists
 from ledgerwise.schemas import LEDGER
 from ledgerwise.sources.purchases import complete_rows
 
+MODELS = ("spend", "purchase")
 
-@dataclass
-class LtvArtifacts:
-    """Reloaded outputs of a finished training run."""
 
-    root: str
-    tables: TableStore
-    models: ModelStore
+def validate_ledger(ledger: DataFrame) -> DataFrame:
+    """Check the ledger has the clean-ledger columns and drop rows missing a field."""
+    missing = [f.name for f in LEDGER.fields if f.name not in ledger.columns and f.name != "loaded_at"]
+    if missing:
+        raise ValueError(f"ledger lacks columns {missing}")
+    return ledger.where(complete_rows(ledger) & F.col("customer_id").isNotNull())
 
-    @property
-    def features(self) -> DataFrame:
-        return self.tables.load("features")
 
-    @property
-    def predictions(self) -> DataFrame:
-        return self.tables.load("predictions")
+class LtvRun:
+    """A training run over one ledger, kept below ``root``; other settings are another run."""
 
-    def importance(self, model: str) -> DataFrame:
-        return self.tables.load(f"importance_{model}")
+    def __init__(
+        self,
+        ledger: DataFrame,
+        root: str,
+        rates=M.RATES,
+        k: int = 5,
+        settings: M.TreeSettings = M.TreeSettings(),
+        parallelism: int = 8,
+    ):
+        self.ledger = ledger
+        self.spark = ledger.sparkSession
+        self.rates, self.k, self.settings, self.parallelism = tuple(map(float, rates)), k, settings, parallelism
+        self.root = f"{root}/run-{settings_key(self.rates, k, settings)}"
 
-    def search(self, model: str) -> DataFrame:
-        return self.tables.load(f"search_{model}")
+    def _table(self, name: str, build) -> DataFrame:
+        folder = published(self.spark, f"{self.root}/{name}", lambda to: build().write.parquet(to))
+        return self.spark.read.parquet(folder)
 
     @property
-    def fold_scores(self) -> DataFrame:
-        return self.tables.load("fold_scores")
-
-    def model(self, name: str):
-        return self.models.load(name)
+    def features(self) -> DataFrame:
+        """The feature table of the ledger, in as many files as its size calls for."""
+        return self._table("features", lambda: feature_table(validate_ledger(self.ledger)).hint("rebalance"))
+
+    def _search_folder(self, name: str) -> str:
+        progress = f"{self.root}/progress_{name}"
+
+        def record(rate: float, fold: int, score: float) -> None:
+            row = self.spark.createDataFrame([(rate, fold, score)], "rate double, fold int, score double")
+            # Fits end at the same time, so each score has a folder of its own.
+            row.coalesce(1).write.parquet(f"{progress}/fit={uuid.uuid4().hex}")
+
+        def search(folder: str) -> None:
+            finished = {}
+            if table_exists(self.spark, progress):
+                finished = {(r["rate"], r["fold"]): r["score"] for r in self.spark.read.parquet(progress).collect()}
+            tune = M.tune_spend_model if name == "spend" else M.tune_purchase_model
+            rows = self._table(f"training_{name}", lambda: M.with_folds(name, self.features, self.k).hint("rebalance"))
+            tuned = tune(rows, self.rates, self.k, self.settings, self.parallelism, finished=finished, on_score=record)
+            ModelStore(folder).save("model", tuned.model)
+            tuned.summary.write.parquet(f"{folder}/summary")
+            tuned.fold_scores.write.parquet(f"{folder}/fold_scores")
+
+        return published(self.spark, f"{self.root}/search_{name}", search)
+
+    def search(self, name: str) -> DataFrame:
+        """Mean and spread of the scores per learning rate, and which rate won."""
+        return self.spark.read.parquet(f"{self._search_folder(name)}/summary")
 
+    @property
+    def fold_scores(self) -> DataFrame:
+        """Every fold score of both searches."""
+        spend, purchase = (self.spark.read.parquet(f"{self._search_folder(m)}/fold_scores") for m in MODELS)
+        return spend.unionByName(purchase)
 
-def validate_ledger(ledger: DataFrame) -> DataFrame:
-    """Check the ledger has the clean-ledger columns and drop rows missing a field."""
-    missing = [f.name for f in LEDGER.fields if f.name not in ledger.columns and f.name != "loaded_at"]
-    if missing:
-        raise ValueError(f"ledger lacks columns {missing}")
-    return ledger.where(complete_rows(ledger) & F.col("customer_id").isNotNull())
+    def model(self, name: str) -> PipelineModel:
+        """The tuned model, refitted on all rows."""
+        return ModelStore(self._search_folder(name)).load("model")
 
+    def importance(self, name: str) -> DataFrame:
+        """Gain importance of the tuned model's features."""
+        path = f"{self._search_folder(name)}/model"
+        return self._table(f"importance_{name}", lambda: M.feature_importance(self.spark, path, name))
 
-def run_ltv(
-    ledger: DataFrame,
-    out_dir: str,
-    rates=M.RATES,
-    k: int = 5,
-    settings: M.TreeSettings = M.TreeSettings(),
-    parallelism: int = 4,
-) -> LtvArtifacts:
-    """Run the training job and write every artifact under ``out_dir``."""
-    spark: SparkSession = ledger.sparkSession
-    tables = TableStore(spark, f"{out_dir}/tables")
-    models = ModelStore(f"{out_dir}/models")
-
-    tables.save("features", feature_table(validate_ledger(ledger)))
-    features = tables.load("features")
-    spend = M.tune_spend_model(features, rates, k, settings, parallelism)
-    purchase = M.tune_purchase_model(features, rates, k, settings, parallelism)
-    models.save("spend", spend.model)
-    models.save("purchase", purchase.model)
-
-    tables.save("predictions", M.predictions_table(features, spend.model, purchase.model))
-    tables.save("search_spend", spend.summary)
-    tables.save("search_purchase", purchase.summary)
-    tables.save("fold_scores", spend.fold_scores.unionByName(purchase.fold_scores))
-    for name in ("spend", "purchase"):
-        tables.save(f"importance_{name}", M.feature_importance(spark, models.path(name), name))
-    tables.save(
-        "run_info",
-        spark.createDataFrame(
-            [(spend.best_rate, purchase.best_rate, settings.trees, settings.depth, k)],
-            "spend_rate double, purchase_rate double, trees int, depth int, folds int",
-        ),
-    )
-    return LtvArtifacts(out_dir, tables, models)
-
-
-def open_or_run_ltv(ledger: DataFrame, out_dir: str, **kwargs) -> LtvArtifacts:
-    """Reload a finished run stored under ``out_dir``, or run it there first."""
-    spark = ledger.sparkSession
-    if table_exists(spark, f"{out_dir}/tables/run_info"):
-        return LtvArtifacts(
-            out_dir, TableStore(spark, f"{out_dir}/tables"), ModelStore(f"{out_dir}/models")
+    @property
+    def predictions(self) -> DataFrame:
+        """Both scores of every feature row."""
+        return self._table(
+            "predictions", lambda: M.predictions_table(self.features, self.model("spend"), self.model("purchase"))
         )
-    return run_ltv(ledger, out_dir, **kwargs)

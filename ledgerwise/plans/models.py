@@ -17,6 +17,7 @@ sample: the refitted model scores the rows it was trained on.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -176,60 +177,68 @@ class TunedModel:
     fold_scores: DataFrame
 
 
+Scores = dict[tuple[float, int], float]
+"""Score of each finished fit, by learning rate and held-out fold."""
+
+
+def with_folds(name: str, features: DataFrame, k: int) -> DataFrame:
+    """Feature rows with the fold that holds each out: contiguous, and stratified for purchases."""
+    folds = kfold_assign(features, k) if name == "spend" else stratified_kfold_assign(features, "spend_90_flag", k)
+    return features.join(folds.select("customer_id", "fold"), "customer_id")
+
+
 def _search(
     name: str,
     features: DataFrame,
-    folds: DataFrame,
     rates,
     k: int,
     settings: TreeSettings,
     parallelism: int,
+    finished: Scores | None = None,
+    on_score: Callable[[float, int, float], None] | None = None,
 ) -> TunedModel:
+    """Score all rates on all folds, then refit the winner.
+
+    ``features`` may already have its folds. Each boosting step is a few jobs over all
+    partitions, so a table written with as many files as its size calls for trains much
+    faster than the many small partitions of a fresh join. Fits in ``finished`` are not repeated, and ``on_score`` is told every new one, so that
+    a caller can take up a stopped search where it ended.
+    """
     spark: SparkSession = features.sparkSession
-    data = features.join(folds.select("customer_id", "fold"), "customer_id").persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    data = features if "fold" in features.columns else with_folds(name, features, k)
+    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    build = spend_model if name == "spend" else purchase_model
+    metric = "mae" if name == "spend" else "auc"
+    results: Scores = dict(finished or {})
     try:
         sizes = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
         if len(sizes) < k or min(sizes.values()) == 0:
             raise ValueError(f"{name} tuning needs at least one row in each of {k} folds")
-        build = spend_model if name == "spend" else purchase_model
-        metric = "mae" if name == "spend" else "auc"
 
-        def run(task):
+        def run(task: tuple[float, int]) -> None:
             rate, fold = task
-            model = build(rate, settings).fit(data.where(F.col("fold") != fold))
-            held = data.where(F.col("fold") == fold)
-            if name == "spend":
-                return rate, fold, _mae(model.transform(held))
-            return rate, fold, _auc(model.transform(held))
+            scored = build(rate, settings).fit(data.where(F.col("fold") != fold)).transform(
+                data.where(F.col("fold") == fold)
+            )
+            results[task] = _mae(scored) if name == "spend" else _auc(scored)
+            if on_score:
+                on_score(rate, fold, results[task])
 
         tasks = [(float(r), f) for r in rates for f in range(k)]
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, tasks))
+            list(pool.map(run, [t for t in tasks if t not in results]))
+
+        means = {float(r): sum(results[float(r), f] for f in range(k)) / k for r in rates}
+        stds = {r: math.sqrt(sum((results[r, f] - means[r]) ** 2 for f in range(k)) / k) for r in means}
+        sign = 1 if name == "spend" else -1
+        best = min(means, key=lambda r: (sign * means[r], r))
+        model = build(best, settings).fit(data)
     finally:
         data.unpersist()
-
-    by_rate: dict[float, list[float]] = {}
-    for rate, _, score in results:
-        by_rate.setdefault(rate, []).append(score)
-    means = {r: sum(v) / len(v) for r, v in by_rate.items()}
-    stds = {
-        r: math.sqrt(sum((x - means[r]) ** 2 for x in v) / len(v)) for r, v in by_rate.items()
-    }
-    ordered = sorted(means)
-    if name == "spend":
-        best = min(ordered, key=lambda r: (means[r], r))
-    else:
-        best = min(ordered, key=lambda r: (-means[r], r))
-    summary = spark.createDataFrame(
-        [(r, means[r], stds[r], r == best) for r in ordered], SEARCH_SUMMARY
-    )
+    summary = spark.createDataFrame([(r, means[r], stds[r], r == best) for r in sorted(means)], SEARCH_SUMMARY)
     fold_scores = spark.createDataFrame(
-        [(name, rate, fold, int(sizes[fold]), metric, score) for rate, fold, score in results],
-        FOLD_SCORES,
+        [(name, rate, fold, int(sizes[fold]), metric, results[rate, fold]) for rate, fold in tasks], FOLD_SCORES
     )
-    model = build(best, settings).fit(features)
     return TunedModel(name, model, best, summary, fold_scores)
 
 
@@ -239,9 +248,13 @@ def tune_spend_model(
     k: int = 5,
     settings: TreeSettings = TreeSettings(),
     parallelism: int = 4,
+    **progress,
 ) -> TunedModel:
-    """Grid search of the spend model's learning rate by k-fold MAE, then refit."""
-    return _search("spend", features, kfold_assign(features, k), rates, k, settings, parallelism)
+    """Grid search of the spend model's learning rate by k-fold MAE, then refit.
+
+    ``progress`` takes ``finished`` and ``on_score``, see ``_search``.
+    """
+    return _search("spend", features, rates, k, settings, parallelism, **progress)
 
 
 def tune_purchase_model(
@@ -250,10 +263,13 @@ def tune_purchase_model(
     k: int = 5,
     settings: TreeSettings = TreeSettings(),
     parallelism: int = 4,
+    **progress,
 ) -> TunedModel:
-    """Grid search of the purchase model's learning rate by stratified k-fold AUC, then refit."""
-    folds = stratified_kfold_assign(features, "spend_90_flag", k)
-    return _search("purchase", features, folds, rates, k, settings, parallelism)
+    """Grid search of the purchase model's learning rate by stratified k-fold AUC, then refit.
+
+    ``progress`` takes ``finished`` and ``on_score``, see ``_search``.
+    """
+    return _search("purchase", features, rates, k, settings, parallelism, **progress)
 
 
 def tree_nodes(spark: SparkSession, model_path: str, stage: int = 1) -> DataFrame:

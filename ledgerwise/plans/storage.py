@@ -1,8 +1,8 @@
 """Saving and reloading tables and models, and the segment CSV export.
 
 Tables are Parquet, which keeps column names, order and types; saving again
-replaces the earlier copy. Models use the MLlib writers. The CSV export is written
-by the executors as a folder of part files with a header line and no index column.
+replaces the earlier copy. The CSV export is written by the executors as a folder of
+part files with a header line and no index column.
 """
 
 from __future__ import annotations
@@ -46,11 +46,12 @@ class ModelStore:
         return PipelineModel.load(self.path(name))
 
 
-def export_segment_csv(segment: DataFrame, path: str) -> DataFrame:
-    """Write every column of a segment as CSV with a header line, then read it back typed."""
-    segment.write.mode("overwrite").option("header", True).csv(path)
-    return (
-        segment.sparkSession.read.option("header", True)
-        .schema(segment.schema)
-        .csv(path)
-    )
+def export_segment_csv(segment: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+    """Write every column of a segment as CSV with a header line, then read it back typed.
+
+    The folder holds one file per part of the segment, or a single one on request, which
+    is for segments small enough to be opened by a person.
+    """
+    parts = segment.coalesce(1) if single_file else segment
+    parts.write.option("header", True).csv(path)
+    return segment.sparkSession.read.option("header", True).schema(segment.schema).csv(path)

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-
 WORK_DIR_KEY = "spark.ledgerwise.work_dir"
 
+RULES_VERSION = 2
+"""Raised with every change that makes stored tables outdated, such as a new cleaning rule."""
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs write their tables and models below.
@@ -54,3 +60,35 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
+
+
+def _finished(spark: SparkSession, path: str) -> str | None:
+    try:
+        marks = spark.read.parquet(f"{path}/finished")
+        return marks.agg(F.min("folder")).first()[0]
+    except AnalysisException:
+        return None
+
+
+def published(spark: SparkSession, path: str, build: Callable[[str], object]) -> str:
+    """The folder of a finished output kept below ``path``, built on first use.
+
+    ``build`` writes the output to the fresh folder it is given. Only then does a small
+    marker name that folder, and only marked folders are read, so what a stopped job left
+    half-written is never taken for finished. Sessions that build the same output at once
+    write to folders of their own, and all later readers settle on the same one.
+    """
+    if folder := _finished(spark, path):
+        return folder
+    name = uuid.uuid4().hex
+    folder = f"{path}/{name}"
+    build(folder)
+    # A folder for each marker: two jobs that write to one folder at once break each other.
+    mark = spark.createDataFrame([(folder,)], "folder string").coalesce(1)
+    mark.write.parquet(f"{path}/finished/by={name}")
+    return _finished(spark, path)
+
+
+def settings_key(*settings: object) -> str:
+    """A short name for a combination of settings and the current version of the rules."""
+    return hashlib.sha256(repr((RULES_VERSION, settings)).encode()).hexdigest()[:12]

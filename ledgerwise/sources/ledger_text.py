@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,9 +39,8 @@ def read_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_ledger_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw export files as ledger lines: file name, line number and text.
 
-    Lines keep file order: within a file they are numbered by split start and
-    position, and ``line_id`` numbers all lines by file path and line number. Both
-    numberings use the distributed ranker, so no file lands whole in one task.
+    ``line_id`` numbers all lines by file path and place with the distributed ranker, so
+    no file lands whole in one task; ``line_no`` counts from the file's first line.
     """
     raw = spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("file_name"),
@@ -51,11 +49,10 @@ def read_ledger_text_files(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
-    numbered = global_rank(
-        raw, [F.col("_block"), F.col("_pos")], rank_col="line_no", within=["_path"]
-    ).withColumn("line_no", F.col("line_no").cast("int"))
-    ranked = global_rank(numbered, [F.col("_path"), F.col("line_no")], rank_col="line_id")
-    return ranked.select("line_id", "file_name", "line_no", "line")
+    ranked = global_rank(raw, [F.col("_path"), F.col("_block"), F.col("_pos")], rank_col="line_id")
+    starts = ranked.groupBy("_path").agg(F.min("line_id").alias("_first"))
+    line_no = (F.col("line_id") - F.col("_first") + 1).cast("int").alias("line_no")
+    return ranked.join(starts, "_path").select("line_id", "file_name", line_no, "line")
 
 
 def parse_ledger_lines(lines: DataFrame) -> DataFrame:
@@ -145,29 +142,32 @@ class IngestResult:
     report: DataFrame
 
 
-def ingest_ledger_text(lines: DataFrame, ledger_path: str, quarantine_path: str) -> IngestResult:
+def ingest_ledger_text(
+    lines: DataFrame, ledger_path: str, quarantine_path: str, report_path: str | None = None
+) -> IngestResult:
     """Parse lines, write accepted rows as a ledger table and the rest to quarantine.
 
-    Both tables are replaced on rerun. The parsed lines are persisted between the two
-    writes so the regex runs once; a lost executor only recomputes its partitions.
+    The report counts the lines of either side, 0 included, and is written too when it
+    has a path. All tables are replaced on rerun. Each side is one pass over the lines:
+    parsing is cheap next to keeping a parsed copy of all text.
     """
-    spark = lines.sparkSession
-    parsed = parse_ledger_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.where("accepted").select(*ACCEPTED_COLUMNS).write.mode("overwrite").parquet(
-            ledger_path
-        )
-        parsed.where(~F.col("accepted")).select(*REJECTED_COLUMNS).write.mode(
-            "overwrite"
-        ).parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
-    accepted = spark.read.parquet(ledger_path)
-    rejected = spark.read.parquet(quarantine_path)
-    report = (
-        accepted.select(F.lit("accepted").alias("side"))
-        .unionByName(rejected.select(F.lit("rejected").alias("side")))
-        .groupBy("side")
-        .agg(F.count(F.lit(1)).alias("lines"))
+    accepted_lines(lines).write.mode("overwrite").parquet(ledger_path)
+    rejected_lines(lines).write.mode("overwrite").parquet(quarantine_path)
+    result = read_ingest(lines.sparkSession, ledger_path, quarantine_path, report_path=None)
+    if report_path is None:
+        return result
+    result.report.coalesce(1).write.mode("overwrite").parquet(report_path)
+    return read_ingest(lines.sparkSession, ledger_path, quarantine_path, report_path)
+
+
+def read_ingest(
+    spark: SparkSession, ledger_path: str, quarantine_path: str, report_path: str | None
+) -> IngestResult:
+    """The tables of an earlier ingest; without a stored report the lines are counted again."""
+    accepted, rejected = spark.read.parquet(ledger_path), spark.read.parquet(quarantine_path)
+    if report_path is not None:
+        return IngestResult(accepted, rejected, spark.read.parquet(report_path))
+    report = accepted.agg(F.lit("accepted").alias("side"), F.count(F.lit(1)).alias("lines")).unionByName(
+        rejected.agg(F.lit("rejected").alias("side"), F.count(F.lit(1)).alias("lines"))
     )
     return IngestResult(accepted, rejected, report)

@@ -7,9 +7,9 @@ file is loaded no earlier than every record of the files that arrived before it
 every micro-batch, in ``foreachBatch``:
 
 1. keeps the earliest delivery of each txn_id within the batch;
-2. drops txn_ids already written by an earlier batch. Re-deliveries arrive at most
-   ``redelivery_days`` after the first copy, so only earlier output loaded within
-   that window is read, and Parquet statistics on ``loaded_at`` skip the rest;
+2. drops txn_ids that any earlier batch has written, however long ago. The ids seen so
+   far are a table of their own, split by id range, and only the ranges that occur in
+   the batch are read;
 3. parses dates and appends complete rows to the clean ledger and incomplete first
    deliveries to a quarantine (so a late, complete copy of a dropped txn_id is
    still recognised as a re-delivery);
@@ -29,10 +29,9 @@ committed batch. Readers merge the per-batch partial totals with one aggregation
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -44,6 +43,9 @@ from ledgerwise.sources.purchases import complete_rows, first_deliveries, with_p
 
 LEDGER_COLUMNS = [f.name for f in schemas.LEDGER.fields]
 
+ID_RANGE = 10_000_000
+"""txn_ids per folder of the table of seen ids."""
+
 
 @dataclass(frozen=True)
 class LedgerStreamPaths:
@@ -59,6 +61,10 @@ class LedgerStreamPaths:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def seen_ids(self) -> str:
+        return f"{self.root}/seen_ids"
+
     @property
     def monthly(self) -> str:
         return f"{self.root}/monthly_partials"
@@ -139,12 +145,15 @@ def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int
     return reader.parquet(landing_dir)
 
 
+def _id_range() -> Column:
+    return F.floor(F.col("txn_id") / ID_RANGE).cast("bigint")
+
+
 class _LedgerBatchWriter:
     """The per-batch step of the ledger stream (see the module docstring)."""
 
-    def __init__(self, paths: LedgerStreamPaths, redelivery_days: int, compact_every: int = 20):
+    def __init__(self, paths: LedgerStreamPaths, compact_every: int = 20):
         self.paths = paths
-        self.redelivery_days = redelivery_days
         self.compact_every = max(1, compact_every)
 
     def _compact(self, spark: SparkSession, batch_id: int) -> None:
@@ -156,21 +165,13 @@ class _LedgerBatchWriter:
             if merged is not None:
                 merged.write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
 
-    def _written_ids(self, spark: SparkSession, batch_id: int, since) -> DataFrame | None:
-        parts = []
-        for path in (self.paths.ledger, self.paths.quarantine):
-            if table_exists(spark, path):
-                parts.append(
-                    spark.read.parquet(path)
-                    .where((F.col("batch_id") < batch_id) & (F.col("loaded_at") >= F.lit(since)))
-                    .select("txn_id")
-                )
-        if not parts:
+    def _seen(self, spark: SparkSession, batch_id: int, firsts: DataFrame) -> DataFrame | None:
+        """txn_ids of earlier batches in the id ranges of this one."""
+        if not table_exists(spark, self.paths.seen_ids):
             return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        ranges = [r[0] for r in firsts.select(_id_range().alias("r")).where("r is not null").distinct().collect()]
+        seen = spark.read.parquet(self.paths.seen_ids)
+        return seen.where((F.col("batch_id") < batch_id) & F.col("id_range").isin(ranges)).select("txn_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -183,12 +184,8 @@ class _LedgerBatchWriter:
             self._compact(spark, batch_id)
 
     def _write(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        earliest = batch.agg(F.min("loaded_at")).first()[0]
-        if earliest is None:
-            return
         firsts = first_deliveries(batch)
-        since = earliest - timedelta(days=self.redelivery_days + 1)
-        seen = self._written_ids(spark, batch_id, since)
+        seen = self._seen(spark, batch_id, firsts)
         if seen is not None:
             firsts = firsts.join(seen, "txn_id", "left_anti")
         rows = with_purchase_date(firsts).persist(StorageLevel.MEMORY_AND_DISK)
@@ -199,6 +196,9 @@ class _LedgerBatchWriter:
             rows.where(~ok).write.mode("overwrite").parquet(
                 f"{self.paths.quarantine}/batch_id={batch_id}"
             )
+            rows.select("txn_id", _id_range().alias("id_range")).write.mode("overwrite").partitionBy(
+                "id_range"
+            ).parquet(f"{self.paths.seen_ids}/batch_id={batch_id}")
             clean.groupBy(month_start("purchase_date").alias("month_start")).agg(
                 F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("records")
             ).write.mode("overwrite").parquet(f"{self.paths.monthly}/batch_id={batch_id}")
@@ -216,13 +216,12 @@ class _LedgerBatchWriter:
 def start_ledger_stream(
     feed: DataFrame,
     paths: LedgerStreamPaths,
-    redelivery_days: int = 45,
     available_now: bool = True,
     processing_time: str | None = None,
     compact_every: int = 20,
 ) -> StreamingQuery:
     """Start the ledger stream; resumes from ``paths.checkpoint`` if it holds progress."""
-    step = _LedgerBatchWriter(paths, redelivery_days, compact_every)
+    step = _LedgerBatchWriter(paths, compact_every)
     writer = feed.writeStream.foreachBatch(step).option(
         "checkpointLocation", paths.checkpoint
     )

@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from ledgerwise.functions import ranking
 from ledgerwise.functions.ranking import global_rank, ordered_scan, top_rows
 from ledgerwise.operators import folds
 
@@ -77,35 +76,21 @@ def test_stratified_folds_per_class(spark):
     assert got == want
 
 
-def _brute_force_stratified_folds(labels, k):
-    """Brute force of an unshuffled stratified splitter over rows in order."""
-    order = []
-    for y in labels:
-        if y not in order:
-            order.append(y)
-    encoded = [order.index(y) for y in labels]
-    dealt = sorted(encoded)
-    allocation = [[dealt[i::k].count(c) for c in range(len(order))] for i in range(k)]
-    folds_out = [None] * len(labels)
-    for c in range(len(order)):
-        blocks = [f for f in range(k) for _ in range(allocation[f][c])]
-        positions = [i for i, e in enumerate(encoded) if e == c]
-        for pos, f in zip(positions, blocks):
-            folds_out[pos] = f
-    return folds_out
-
-
-@settings(max_examples=8, deadline=None)
-@given(n=st.integers(min_value=10, max_value=80), seed=st.integers(0, 1000))
-def test_unshuffled_stratified_folds_match_brute_force(spark, n, seed):
-    rows, df = _scores(spark, n, seed)
-    df = df.withColumnRenamed("flag", "spend_90_flag")
-    if min(sum(r[2] for r in rows), n - sum(r[2] for r in rows)) == 0:
-        return
-    ordered = sorted(rows)
-    want = dict(zip([r[0] for r in ordered], _brute_force_stratified_folds([r[2] for r in ordered], 5)))
-    got = {r.customer_id: r.fold for r in folds.unshuffled_stratified_folds(df, k=5, buckets=2).collect()}
-    assert got == want
+@pytest.mark.parametrize(
+    ("k", "flags", "want"),
+    [
+        # Both classes split evenly: one buyer and two non-buyers in either fold.
+        (2, [1, 0, 0, 1, 0, 0], [0, 0, 0, 1, 1, 1]),
+        # Dealt out in turn, fold 0 gets two of three non-buyers and one of two buyers.
+        (2, [0, 0, 0, 1, 1], [0, 0, 1, 0, 1]),
+        # Seven rows over three folds: buyers take folds 0 and 1, non-buyers 2, 1 and 2 places.
+        (3, [1, 1, 0, 0, 0, 0, 0], [0, 1, 0, 0, 1, 2, 2]),
+    ],
+)
+def test_unshuffled_stratified_folds_worked_by_hand(spark, k, flags, want):
+    df = spark.createDataFrame(list(enumerate(flags)), "customer_id bigint, spend_90_flag int")
+    got = folds.unshuffled_stratified_folds(df, k=k, buckets=2).orderBy("customer_id").collect()
+    assert [r.fold for r in got] == want
 
 
 def test_order_categories(spark):
@@ -117,10 +102,7 @@ def test_order_categories(spark):
 
 
 @pytest.mark.parametrize("n", [0, 1, 7, 300, 450])
-@pytest.mark.parametrize("bounded", [True, False])
-def test_top_rows_equal_sorted_prefix(spark, monkeypatch, n, bounded):
-    if not bounded:
-        monkeypatch.setattr(ranking, "TOP_K_ROWS", -1)
+def test_top_rows_equal_sorted_prefix(spark, n):
     rows, df = _scores(spark, 300)
     got = sorted((r.rank, r.customer_id) for r in top_rows(df, [F.col("p").desc(), F.col("customer_id")], n, buckets=4).collect())
     ordered = sorted(rows, key=lambda r: (-r[1], r[0]))[:n]

@@ -63,7 +63,7 @@ def test_stream_restart_equals_batch(spark, scratch):
 def test_replayed_batch_is_idempotent(spark, scratch):
     """Running a batch's step twice under the same id leaves one copy of its output."""
     paths = S.LedgerStreamPaths(f"{scratch}/out")
-    step = S._LedgerBatchWriter(paths, 45)
+    step = S._LedgerBatchWriter(paths)
     batch = spark.createDataFrame(DROPS[0], schemas.PURCHASES)
     step(batch, 0)
     step(batch, 0)
@@ -73,9 +73,20 @@ def test_replayed_batch_is_idempotent(spark, scratch):
 
 def test_snapshots_fold_in_every_partial(spark, scratch):
     paths = S.LedgerStreamPaths(f"{scratch}/out")
-    step = S._LedgerBatchWriter(paths, 45, compact_every=2)
+    step = S._LedgerBatchWriter(paths, compact_every=2)
     for i, rows in enumerate(DROPS):
         step(spark.createDataFrame(rows, schemas.PURCHASES), i)
     assert S._batch_ids(spark, paths.customer_snapshots) == [1]
     totals = {r.customer_id: (r.purchases, r.spend) for r in S.read_customer_totals(spark, paths).collect()}
     assert totals == {10: (3, 11.0), 12: (1, 7.5), 13: (1, 0.0)}
+
+
+def test_a_copy_300_days_late_counts_once(spark, scratch):
+    paths = S.LedgerStreamPaths(f"{scratch}/out")
+    step = S._LedgerBatchWriter(paths)
+    first = DROPS[0][0]
+    step(spark.createDataFrame([first], schemas.PURCHASES), 0)
+    step(spark.createDataFrame([(*first[:5], T0 + 300 * DAY)], schemas.PURCHASES), 1)
+    assert S.read_clean_ledger(spark, paths).count() == 1
+    assert [r.revenue for r in S.read_monthly_revenue(spark, paths).collect()] == [5]
+    assert [(r.purchases, r.spend) for r in S.read_customer_totals(spark, paths).collect()] == [(1, 5.0)]
