@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.tables import stored
-from ledgerwise.llm.wordhash import ALPHANUMERIC, hash_words, mix64
+from ledgerwise.llm.wordhash import ALPHANUMERIC, hash_words, mix64, small_batches
 
 WINDOW = 12
 SUBSTITUTIONS = 2
@@ -132,7 +132,7 @@ def _one_pass(rows: DataFrame, block: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = _Seeds(*shared.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             words, bounds = hash_words(batch.column("text"), ALPHANUMERIC)
             found = [
                 (own, *match)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.tables import attach_by_key, stored
-from ledgerwise.llm.wordhash import ALPHANUMERIC, hash_words, locate_words, string_buffers
+from ledgerwise.llm.wordhash import ALPHANUMERIC, hash_words, locate_words, small_batches, string_buffers
 
 THRESHOLD = 0.7
 
@@ -71,7 +71,7 @@ def word_spread(files: DataFrame, templates: Mapping[str, tuple[str, ...]]) -> t
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, spread = 0, np.zeros(len(vocabulary), dtype=np.int64)
-        for batch in batches:
+        for batch in small_batches(batches):
             words, bounds = hash_words(batch.column("text"), ALPHANUMERIC)
             at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
             known = np.flatnonzero(vocabulary[at] == words)
@@ -143,7 +143,7 @@ def find_notices(
     matcher = TemplateMatcher(templates, threshold, *word_spread(files, templates))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             raw, starts = string_buffers(batch.column("text"))
             words, bounds, places = locate_words(batch.column("text"), ALPHANUMERIC)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.llm.components import connected_components
 from ledgerwise.llm.tables import attach_by_key, stored
-from ledgerwise.llm.wordhash import hash_words, mix64, shingles
+from ledgerwise.llm.wordhash import hash_words, mix64, shingles, small_batches
 
 SHINGLE_WORDS = 5
 BAND_ROWS = 4
@@ -86,7 +86,7 @@ def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: set size, a 128-bit name of the set and its band keys."""
-    for batch in batches:
+    for batch in small_batches(batches):
         sizes, names, keys = [], [], []
         for own in _sets(batch.column("text")):
             sizes.append(len(own))
@@ -121,7 +121,7 @@ def _shingle_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             at = batch.column("place").to_numpy()
             chosen = batch.filter(pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1))
             own = [x.tobytes() for x in _sets(chosen.column("text"))]

@@ -9,12 +9,16 @@ function of the text, so a recomputed task gives the same hashes.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 16
 """Bytes hashed at a time: bounds memory and keeps the arrays in the processor's cache."""
 
+SLICE_BYTES = 1 << 21
+
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -69,6 +73,22 @@ def string_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, starts
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of about ``SLICE_BYTES`` of text, or of one longer text.
+
+    Word hashes take several times the room of the text, so whole batches would need
+    hundreds of megabytes in every worker.
+    """
+    for batch in batches:
+        _, starts = string_buffers(batch.column(text))
+        at = 0
+        while at < batch.num_rows:
+            end = int(np.searchsorted(starts, starts[at] + SLICE_BYTES, side="right")) - 1
+            end = min(max(end, at + 1), batch.num_rows)
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def _pieces(raw: np.ndarray, starts: np.ndarray, is_word: np.ndarray):
     """Byte ranges that end where a text or a word ends."""
     at, last = int(starts[0]), int(starts[-1])
