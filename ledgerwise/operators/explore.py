@@ -53,32 +53,54 @@ def cohort_range(ledger: DataFrame) -> DataFrame:
     )
 
 
-def month_calendar(dated: DataFrame, date_col: str = "purchase_date") -> DataFrame:
-    """Every month start from the earliest to the latest month of ``date_col``.
-
-    One row per calendar month in the data's span, so its size depends on the span
-    of dates, not on the number of rows.
-    """
-    span = dated.agg(
-        month_start(F.min(date_col)).alias("lo"), month_start(F.max(date_col)).alias("hi")
-    )
-    return span.select(
-        F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month_start")
+def monthly_revenue(ledger: DataFrame) -> DataFrame:
+    """Sum of price per calendar month, labelled by its first day, empty months as 0."""
+    return fill_months(
+        ledger.groupBy(month_start("purchase_date").alias("month_start")).agg(F.sum("price").alias("_rev"))
     )
 
 
-def monthly_revenue(ledger: DataFrame) -> DataFrame:
-    """Sum of price per calendar month, labelled by its first day, empty months as 0."""
-    sums = ledger.groupBy(month_start("purchase_date").alias("month_start")).agg(
-        F.sum("price").alias("_rev")
+def fill_months(sums: DataFrame) -> DataFrame:
+    """Monthly decimal sums ``_rev`` as revenue, with a row of 0 for every month left out between them.
+
+    There is one row per month of the calendar, so a window over all of them is small.
+    """
+    following = F.lead("month_start").over(Window.orderBy("month_start"))
+    until = F.coalesce(F.add_months(following, -1), F.col("month_start"))
+    months = F.sequence("month_start", until, F.expr("INTERVAL 1 MONTH"))
+    filled = sums.select(F.col("month_start").alias("_from"), "_rev", months.alias("_months")).select(
+        F.explode("_months").alias("month_start"), "_from", "_rev"
     )
-    return fill_months(month_calendar(ledger), sums)
+    revenue = F.when(F.col("month_start") == F.col("_from"), F.col("_rev").cast("double")).otherwise(0.0)
+    return filled.select("month_start", F.coalesce(revenue, F.lit(0.0)).alias("revenue"))
 
 
-def fill_months(calendar: DataFrame, sums: DataFrame) -> DataFrame:
-    """Join monthly decimal sums ``_rev`` onto a calendar, giving revenue 0 where absent."""
-    return calendar.join(sums, "month_start", "left").select(
-        "month_start", F.coalesce(F.col("_rev").cast("double"), F.lit(0.0)).alias("revenue")
+def next_purchase_timing(ledger: DataFrame) -> DataFrame:
+    """When each customer is due to buy again, and how many days overdue that is.
+
+    The rhythm is the median number of days between a customer's purchase days; several
+    purchases on one day count as one. The due date lies that long after the last
+    purchase day, half a day rounded up. Customers with one purchase day have no rhythm:
+    their gap, due date and overdue days are null. A customer has at most one row per
+    calendar day once days are distinct, which bounds every group.
+    """
+    last_day = ledger.agg(F.max("purchase_date")).scalar()
+    before = F.lag("purchase_date").over(Window.partitionBy("customer_id").orderBy("purchase_date"))
+    rhythm = (
+        ledger.select("customer_id", "purchase_date")
+        .distinct()
+        .withColumn("gap", F.datediff("purchase_date", before))
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("purchase_days"),
+            F.max("purchase_date").alias("last_date"),
+            F.median("gap").alias("median_gap"),
+        )
+    )
+    due = F.date_add("last_date", F.floor(F.col("median_gap") + 0.5).cast("int"))
+    overdue = F.datediff(last_day, F.col("due_date"))
+    return rhythm.withColumn("due_date", due).withColumn(
+        "overdue_days", F.when(overdue > 0, overdue).when(overdue <= 0, 0).cast("bigint")
     )
 
 

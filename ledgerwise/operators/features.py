@@ -16,6 +16,7 @@ inlines, so no join against a one-row table is needed.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,53 +98,71 @@ def rfm_features(history: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Split:
+    """A time split: history up to ``cutoff``, holdout after it, up to ``end`` if there is one."""
+
+    key: int
+    cutoff: Column
+    end: Column | None = None
+
+
 def _split_features(
-    ledger: DataFrame,
-    windows: Column,
-    key_name: str,
-    total_name: str,
-    flag_name: str,
-    extra: Sequence[str] = (),
+    ledger: DataFrame, splits: Sequence[Split], key_name: str, total_name: str, flag_name: str
 ) -> DataFrame:
-    """Feature tables for several time splits in one aggregation.
+    """Feature tables for several time splits from one aggregation per customer.
 
-    ``windows`` is an array of structs ``(key, cutoff, end)``: history is rows on or
-    before ``cutoff``, holdout rows after it and on or before ``end`` (no bound when
-    null). Each ledger row is repeated once per split inside the scan stage, then
-    partially aggregated per split and customer before the shuffle.
+    The ledger is grouped once, with conditional aggregates for every split. Only the
+    grouped rows, one per customer, are then expanded to one row per split.
     """
-    rows = ledger.select(
-        "customer_id", "purchase_date", "price", F.explode(windows).alias("w")
-    ).where(F.col("w.end").isNull() | (F.col("purchase_date") <= F.col("w.end")))
-    in_history = F.col("purchase_date") <= F.col("w.cutoff")
-    grouped = rows.groupBy(
-        F.col("w.key").alias(key_name), F.col("w.cutoff").alias("_cutoff"), "customer_id"
-    ).agg(
-        F.count_if(in_history).alias("frequency"),
-        F.max(F.when(in_history, F.col("purchase_date"))).alias("_last"),
-        F.sum(F.when(in_history, F.col("price"))).alias("_hist_sum"),
-        F.sum(F.when(~in_history, F.col("price"))).alias("_hold_sum"),
-        F.count_if(~in_history).alias("_hold_rows"),
-    ).where(F.col("frequency") > 0)
-    # One anchor per split, the latest history date of anyone, taken from the rows
-    # directly (one partial row per split and task reaches the shuffle). The result
-    # has one row per split, so broadcasting it is bounded by the number of splits.
-    anchors = (
-        rows.where(in_history)
-        .groupBy(F.col("w.key").alias(key_name))
-        .agg(F.max("purchase_date").alias("_anchor"))
+    day = F.col("purchase_date")
+    sides = []
+    for split in splits:
+        ahead = day > split.cutoff
+        sides.append((day <= split.cutoff, ahead if split.end is None else ahead & (day <= split.end)))
+    # The latest history date of anyone, per split.
+    anchors = ledger.agg(
+        F.struct(*[F.max(F.when(past, day)).alias(f"a{i}") for i, (past, _) in enumerate(sides)])
+    ).scalar()
+    grouped = ledger.groupBy("customer_id").agg(
+        *[
+            F.struct(
+                F.count_if(past).alias("frequency"),
+                F.max(F.when(past, day)).alias("last"),
+                F.sum(F.when(past, F.col("price"))).alias("spent"),
+                F.sum(F.when(ahead, F.col("price"))).alias("target"),
+                F.count_if(ahead).alias("target_rows"),
+            ).alias(f"s{i}")
+            for i, (past, ahead) in enumerate(sides)
+        ]
     )
-    price_sum = F.col("_hist_sum").cast("double")
-    return grouped.join(F.broadcast(anchors), key_name).select(
-        F.col(key_name),
-        *[F.col(c) for c in extra],
+    expanded = grouped.select(
         "customer_id",
-        F.datediff("_last", "_anchor").cast("bigint").alias("recency"),
-        "frequency",
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(split.key).alias("key"),
+                        split.cutoff.alias("cutoff"),
+                        anchors[f"a{i}"].alias("anchor"),
+                        F.col(f"s{i}").alias("of"),
+                    )
+                    for i, split in enumerate(splits)
+                ]
+            )
+        ).alias("split"),
+    ).where("split.of.frequency > 0")
+    price_sum = F.col("split.of.spent").cast("double")
+    return expanded.select(
+        F.col("split.key").cast("int").alias(key_name),
+        F.col("split.cutoff").alias("cutoff_date"),
+        "customer_id",
+        F.datediff("split.of.last", "split.anchor").cast("bigint").alias("recency"),
+        F.col("split.of.frequency").alias("frequency"),
         price_sum.alias("price_sum"),
-        (price_sum / F.col("frequency")).alias("price_mean"),
-        F.coalesce(F.col("_hold_sum").cast("double"), F.lit(0.0)).alias(total_name),
-        (F.col("_hold_rows") > 0).cast("int").alias(flag_name),
+        (price_sum / F.col("split.of.frequency")).alias("price_mean"),
+        F.coalesce(F.col("split.of.target").cast("double"), F.lit(0.0)).alias(total_name),
+        (F.col("split.of.target_rows") > 0).cast("int").alias(flag_name),
     )
 
 
@@ -154,37 +173,17 @@ def feature_table(ledger: DataFrame, horizon: int = HORIZON) -> DataFrame:
     rows get a total of 0 and a flag of 0. A customer whose holdout purchases were
     all free has a total of 0 and a flag of 1.
     """
-    last = _last_date(ledger)
-    windows = F.array(
-        F.struct(
-            F.lit(horizon).alias("key"),
-            F.date_sub(last, horizon).alias("cutoff"),
-            F.lit(None).cast("date").alias("end"),
-        )
-    )
-    out = _split_features(
-        ledger, windows, "_h", f"spend_{horizon}_total", f"spend_{horizon}_flag"
-    )
-    return out.drop("_h")
+    splits = [Split(horizon, cutoff_date(ledger, horizon))]
+    out = _split_features(ledger, splits, "_h", f"spend_{horizon}_total", f"spend_{horizon}_flag")
+    return out.drop("_h", "cutoff_date")
 
 
 def horizon_feature_tables(
     ledger: DataFrame, horizons: Sequence[int] = (30, 60, 90, 180)
 ) -> DataFrame:
     """The feature table for several holdout horizons at once, keyed by ``horizon``."""
-    last = _last_date(ledger)
-    windows = F.array(
-        *[
-            F.struct(
-                F.lit(int(h)).alias("key"),
-                F.date_sub(last, int(h)).alias("cutoff"),
-                F.lit(None).cast("date").alias("end"),
-            )
-            for h in horizons
-        ]
-    )
-    out = _split_features(ledger, windows, "horizon", "spend_total", "spend_flag")
-    return out.withColumn("horizon", F.col("horizon").cast("int"))
+    splits = [Split(int(h), cutoff_date(ledger, int(h))) for h in horizons]
+    return _split_features(ledger, splits, "horizon", "spend_total", "spend_flag").drop("cutoff_date")
 
 
 def backtest_feature_tables(
@@ -195,29 +194,82 @@ def backtest_feature_tables(
     Origin k ends the ledger at ``L - horizon * k`` (L the latest date) and cuts it
     ``horizon`` days before that end. Origin 0 is the ordinary feature table.
     """
-    last = _last_date(ledger)
-    windows = F.array(
-        *[
-            F.struct(
-                F.lit(k).alias("key"),
-                F.date_sub(last, horizon * (k + 1)).alias("cutoff"),
-                F.date_sub(last, horizon * k).alias("end"),
-            )
-            for k in range(origins)
-        ]
+    splits = [
+        Split(k, cutoff_date(ledger, horizon * (k + 1)), cutoff_date(ledger, horizon * k)) for k in range(origins)
+    ]
+    return _split_features(ledger, splits, "origin", f"spend_{horizon}_total", f"spend_{horizon}_flag")
+
+
+def monthly_snapshots(ledger: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Features as they could have been known on the first of each month, with the spend that followed.
+
+    A purchase is known on a snapshot day when it was made and had arrived before that
+    day (UTC). Late records therefore join the features only from the month after their
+    arrival, and rows without an arrival time never do. The targets count all purchases
+    of the ``horizon`` days from the snapshot day on, however late they arrived. Snapshots
+    run from the second month of the ledger to the last one whose holdout is complete.
+
+    Purchases are first reduced to one row per customer and month of arrival, so what is
+    repeated for later snapshots no longer grows with the ledger.
+    """
+    day = F.col("purchase_date")
+    span = ledger.agg(
+        F.struct(
+            F.add_months(F.trunc(F.min(day), "month"), 1).alias("first"),
+            F.trunc(F.date_sub(F.max(day), horizon - 1), "month").alias("last"),
+        )
+    ).scalar()
+    month = F.expr("INTERVAL 1 MONTH")
+
+    def months(start: Column, stop: Column) -> Column:
+        """Snapshot days from ``start`` to ``stop``, none if they are in the wrong order."""
+        return F.explode(F.when(start <= stop, F.sequence(start, stop, month)))
+
+    arrived = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int"))
+    known_from = F.add_months(F.trunc(F.greatest(day, arrived), "month"), 1)
+    known = (
+        ledger.where("loaded_at is not null")
+        .groupBy("customer_id", known_from.alias("known_from"))
+        .agg(F.count(F.lit(1)).alias("frequency"), F.max(day).alias("last"), F.sum("price").alias("spent"))
+        .select(
+            "customer_id",
+            months(F.greatest("known_from", span["first"]), span["last"]).alias("snapshot_date"),
+            "frequency",
+            "last",
+            "spent",
+        )
+        .groupBy("snapshot_date", "customer_id")
+        .agg(F.sum("frequency").alias("frequency"), F.max("last").alias("last"), F.sum("spent").alias("spent"))
     )
-    out = _split_features(
-        ledger,
-        windows,
-        "origin",
-        f"spend_{horizon}_total",
-        f"spend_{horizon}_flag",
-        extra=["_cutoff"],
+    earliest = F.date_sub(day, horizon - 1)
+    first_of_month = F.when(F.dayofmonth(earliest) == 1, earliest).otherwise(F.add_months(F.trunc(earliest, "month"), 1))
+    followed = (
+        ledger.select(
+            "customer_id",
+            "price",
+            months(F.greatest(first_of_month, span["first"]), F.least(F.trunc(day, "month"), span["last"])).alias(
+                "snapshot_date"
+            ),
+        )
+        .groupBy("snapshot_date", "customer_id")
+        .agg(F.sum("price").cast("double").alias("target"))
     )
-    return out.select(
-        F.col("origin").cast("int").alias("origin"),
-        F.col("_cutoff").alias("cutoff_date"),
-        *[c for c in out.columns if c not in ("origin", "_cutoff")],
+    # One row per month.
+    anchors = known.groupBy("snapshot_date").agg(F.max("last").alias("anchor"))
+    price_sum = F.col("spent").cast("double")
+    return (
+        known.join(followed, ["snapshot_date", "customer_id"], "left")
+        .join(F.broadcast(anchors), "snapshot_date")
+        .select(
+            "snapshot_date",
+            "customer_id",
+            F.datediff("last", "anchor").cast("bigint").alias("recency"),
+            "frequency",
+            price_sum.alias("price_sum"),
+            (price_sum / F.col("frequency")).alias("price_mean"),
+            F.coalesce("target", F.lit(0.0)).alias(f"spend_{horizon}_total"),
+            F.col("target").isNotNull().cast("int").alias(f"spend_{horizon}_flag"),
+        )
     )
 
 

@@ -154,6 +154,11 @@ def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     return explore.approx_monthly_buyers(_ledger(spark, data_dir))
 
 
+def next_purchase_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each customer is due to buy again by its own rhythm, and how long overdue."""
+    return explore.next_purchase_timing(_ledger(spark, data_dir))
+
+
 # Time split and features ---------------------------------------------------------
 
 
@@ -206,6 +211,11 @@ def backtest_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.backtest_feature_tables(_ledger(spark, data_dir))
 
 
+def monthly_training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features known on the first of each month, with the 90 days of spend that followed."""
+    return features.monthly_snapshots(_ledger(spark, data_dir))
+
+
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.forecast_features(_ledger(spark, data_dir))
 

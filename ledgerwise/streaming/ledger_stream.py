@@ -37,7 +37,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerwise import schemas
 from ledgerwise.functions.dates import month_start
-from ledgerwise.operators.explore import fill_months, month_calendar
+from ledgerwise.operators.explore import fill_months
 from ledgerwise.plans.workspace import table_exists
 from ledgerwise.sources.purchases import complete_rows, first_deliveries, with_purchase_date
 
@@ -241,7 +241,7 @@ def read_monthly_revenue(spark: SparkSession, paths: LedgerStreamPaths) -> DataF
     """Monthly revenue from the latest snapshot and newer partials, every month of the span."""
     totals = _current_totals(spark, paths.monthly_snapshots, paths.monthly, _merge_months)
     sums = totals.select("month_start", F.col("revenue").alias("_rev"))
-    return fill_months(month_calendar(totals, "month_start"), sums)
+    return fill_months(sums)
 
 
 def read_customer_totals(spark: SparkSession, paths: LedgerStreamPaths) -> DataFrame:
