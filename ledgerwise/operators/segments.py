@@ -10,12 +10,13 @@ distributed ranker or a bounded top-k sort, never a single-task window over all
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.ranking import global_rank, ordered_scan, top_rows
-from ledgerwise.schemas import FEATURE_TABLE_COLUMNS
+from ledgerwise.schemas import FEATURE_TABLE_COLUMNS, target_columns
 
 RESIDUAL = "spend_actual_vs_pred"
 
@@ -27,9 +28,24 @@ def attach_scores(features: DataFrame, scores: DataFrame) -> DataFrame:
     ).select(*FEATURE_TABLE_COLUMNS, "pred_spend", "pred_prob")
 
 
-def spend_residual(predictions: DataFrame) -> DataFrame:
-    """Predictions with ``spend_actual_vs_pred`` = spend_90_total - pred_spend."""
-    return predictions.withColumn(RESIDUAL, F.col("spend_90_total") - F.col("pred_spend"))
+def spend_residual(predictions: DataFrame, horizon: int = 90) -> DataFrame:
+    """Predictions with ``spend_actual_vs_pred``: actual minus predicted spend in the ``horizon`` days."""
+    return predictions.withColumn(RESIDUAL, F.col(target_columns(horizon)[0]) - F.col("pred_spend"))
+
+
+def is_at_risk(days: int = 90, max_prob: float = 0.2) -> Column:
+    """Bought within the last ``days`` days but is unlikely to buy again; both bounds are strict."""
+    return (F.col("recency") > -days) & (F.col("pred_prob") < F.lit(max_prob))
+
+
+def is_missed(horizon: int = 90) -> Column:
+    """Spent nothing in the holdout."""
+    return F.col(target_columns(horizon)[0]) == 0.0
+
+
+def segment_flags(predictions: DataFrame, horizon: int = 90) -> DataFrame:
+    """Predictions with their residual and whether the customer is ``at_risk`` or ``missed``."""
+    return spend_residual(predictions, horizon).withColumns({"at_risk": is_at_risk(), "missed": is_missed(horizon)})
 
 
 def _threshold(residuals: DataFrame, max_delta: float | None) -> Column:
@@ -88,9 +104,7 @@ def at_risk_customers(
 
     Ranked by pred_prob, highest first; all of them, or the top ``limit``.
     """
-    kept = predictions.where(
-        (F.col("recency") > -days) & (F.col("pred_prob") < F.lit(max_prob))
-    )
+    kept = predictions.where(is_at_risk(days, max_prob))
     ranked = _ranked(kept, [F.col("pred_prob").desc(), F.col("customer_id")], limit, buckets)
     return ranked.select(
         "rank", "customer_id", "recency", "pred_prob", "pred_spend", "frequency", "spend_90_total"
@@ -101,18 +115,18 @@ def missed_opportunities(
     predictions: DataFrame, limit: int | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Customers with zero holdout spend by predicted spend, highest first; all, or the top ``limit``."""
-    kept = predictions.where(F.col("spend_90_total") == 0.0)
+    kept = predictions.where(is_missed())
     ranked = _ranked(kept, [F.col("pred_spend").desc(), F.col("customer_id")], limit, buckets)
     return ranked.select(
         "rank", "customer_id", "pred_spend", "pred_prob", "spend_90_flag", "frequency", "price_sum"
     )
 
 
-def spend_mae(predictions: DataFrame) -> DataFrame:
+def spend_mae(predictions: DataFrame, horizon: int = 90) -> DataFrame:
     """One row: number of predictions and mean absolute error of pred_spend."""
     return predictions.agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(F.abs(F.col("spend_90_total") - F.col("pred_spend"))).alias("mae"),
+        F.avg(F.abs(F.col(target_columns(horizon)[0]) - F.col("pred_spend"))).alias("mae"),
     )
 
 
@@ -152,6 +166,15 @@ def purchase_auc(
     )
 
 
+def score_report(predictions: dict[str, DataFrame]) -> DataFrame:
+    """Error of the spend scores and AUC of the probabilities, one row per named predictions table."""
+    rows = [
+        spend_mae(table).select(F.lit(name).alias("rows"), "n", "mae", purchase_auc(table).select("auc").scalar().alias("auc"))
+        for name, table in predictions.items()
+    ]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def residual_breakpoints(residuals: DataFrame, n: int = 10) -> DataFrame:
     """n evenly spaced whole-number thresholds from the smallest to the largest residual.
 

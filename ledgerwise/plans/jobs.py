@@ -20,7 +20,7 @@ from ledgerwise.plans import models as M
 from ledgerwise.plans.ltv_run import LtvRun
 from ledgerwise.plans.storage import TableStore, export_segment_csv
 from ledgerwise.plans.workspace import files_fingerprint, published, settings_key, work_root
-from ledgerwise.schemas import FEATURE_TABLE_COLUMNS, FEATURES, LEDGER
+from ledgerwise.schemas import FEATURE_TABLE_COLUMNS, FEATURES, LEDGER, feature_table_columns
 from ledgerwise.sources import ledger_text, purchases
 from ledgerwise.sources.scores import read_customer_scores
 
@@ -242,6 +242,16 @@ def ledger_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _text_ingest(spark, data_dir).rejected
 
 
+def ledger_files_load(spark: SparkSession, text_dir: str) -> DataFrame:
+    """Load a folder of raw export files, quarantine bad lines and return the ledger rows."""
+    root = _run_dir(spark, "files", text_dir)
+
+    def load(folder: str) -> None:
+        ledger_text.load_ledger_files(spark, text_dir, f"{folder}/ledger", f"{folder}/quarantine", f"{folder}/report")
+
+    return spark.read.parquet(f"{published(spark, root, load)}/ledger")
+
+
 def ledger_text_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined export lines counted by the reason they were refused."""
     return ledger_text.reject_reasons(_lines(spark, data_dir))
@@ -337,6 +347,40 @@ def ltv_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return preds.select(*FEATURE_TABLE_COLUMNS, "pred_spend", "pred_prob")
 
 
+def sixty_day_ltv_run(spark: SparkSession, data_dir: str, horizon: int = 60) -> DataFrame:
+    """The whole training run for another horizon: models, importances, segments and their download.
+
+    Customers who spent no more than predicted are exported as one CSV file.
+    """
+    root = _run_dir(spark, "ltv", f"{data_dir}/purchases.parquet")
+    run = LtvRun(_ledger(spark, data_dir), root, horizon=horizon)
+    for name in ("spend", "purchase"):
+        run.importance(name)
+    flagged = segments.segment_flags(run.predictions, horizon).select(
+        *feature_table_columns(horizon), "pred_spend", "pred_prob", segments.RESIDUAL, "at_risk", "missed"
+    )
+    download = f"{run.root}/download-{uuid.uuid4().hex}"
+    export_segment_csv(segments.residual_segment(flagged, 0.0), download, single_file=True)
+    return flagged
+
+
+def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train as of 90 days earlier, then score and judge the latest 90 days.
+
+    The ledger is cut at the current cutoff before training, so no model sees the spend it
+    is judged on. Next to the scored customers, a report holds the mean absolute error and
+    the AUC on the training rows and on the later ones.
+    """
+    ledger = _ledger(spark, data_dir)
+    earlier = ledger.where(F.col("purchase_date") <= features.cutoff_date(ledger))
+    run = LtvRun(earlier, _run_dir(spark, "backtest", f"{data_dir}/purchases.parquet"))
+    store = TableStore(spark, f"{run.root}/evaluation-{uuid.uuid4().hex}")
+    scored = run.scored(_model_features(spark, data_dir))
+    store.save("scored", scored.select(*FEATURE_TABLE_COLUMNS, "pred_spend", "pred_prob"))
+    store.save("report", segments.score_report({"training": run.predictions, "test": store.load("scored")}))
+    return store.load("scored")
+
+
 def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload both saved tuned models and score the feature table from its four features."""
     run = ltv_run(spark, data_dir)

@@ -44,11 +44,13 @@ class LtvRun:
         k: int = 5,
         settings: M.TreeSettings = M.TreeSettings(),
         parallelism: int = 8,
+        horizon: int = 90,
     ):
         self.ledger = ledger
         self.spark = ledger.sparkSession
+        self.horizon = horizon
         self.rates, self.k, self.settings, self.parallelism = tuple(map(float, rates)), k, settings, parallelism
-        self.root = f"{root}/run-{settings_key(self.rates, k, settings)}"
+        self.root = f"{root}/run-{settings_key(self.rates, k, settings, horizon)}"
 
     def _table(self, name: str, build) -> DataFrame:
         folder = published(self.spark, f"{self.root}/{name}", lambda to: build().write.parquet(to))
@@ -57,7 +59,7 @@ class LtvRun:
     @property
     def features(self) -> DataFrame:
         """The feature table of the ledger, in as many files as its size calls for."""
-        return self._table("features", lambda: feature_table(validate_ledger(self.ledger)).hint("rebalance"))
+        return self._table("features", lambda: feature_table(validate_ledger(self.ledger), self.horizon).hint("rebalance"))
 
     def _search_folder(self, name: str) -> str:
         progress = f"{self.root}/progress_{name}"
@@ -72,8 +74,11 @@ class LtvRun:
             if table_exists(self.spark, progress):
                 finished = {(r["rate"], r["fold"]): r["score"] for r in self.spark.read.parquet(progress).collect()}
             tune = M.tune_spend_model if name == "spend" else M.tune_purchase_model
-            rows = self._table(f"training_{name}", lambda: M.with_folds(name, self.features, self.k).hint("rebalance"))
-            tuned = tune(rows, self.rates, self.k, self.settings, self.parallelism, finished=finished, on_score=record)
+            rows = self._table(
+                f"training_{name}", lambda: M.with_folds(name, self.features, self.k, self.horizon).hint("rebalance")
+            )
+            options = {"horizon": self.horizon, "finished": finished, "on_score": record}
+            tuned = tune(rows, self.rates, self.k, self.settings, self.parallelism, **options)
             ModelStore(folder).save("model", tuned.model)
             tuned.summary.write.parquet(f"{folder}/summary")
             tuned.fold_scores.write.parquet(f"{folder}/fold_scores")
@@ -103,5 +108,9 @@ class LtvRun:
     def predictions(self) -> DataFrame:
         """Both scores of every feature row."""
         return self._table(
-            "predictions", lambda: M.predictions_table(self.features, self.model("spend"), self.model("purchase"))
+            "predictions", lambda: self.scored(self.features)
         )
+
+    def scored(self, features: DataFrame) -> DataFrame:
+        """Both scores of any feature table with this run's horizon."""
+        return M.predictions_table(features, self.model("spend"), self.model("purchase"), self.horizon)

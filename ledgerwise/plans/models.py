@@ -2,7 +2,7 @@
 
 The spend model is a squared-error ``GBTRegressor`` on ``spend_90_total``; the
 purchase model a logistic ``GBTClassifier`` on ``spend_90_flag`` whose score is the
-class-1 probability. Both are depth-3, 100-tree ensembles with seed 123 by default,
+class-1 probability. Another ``horizon`` trains on the targets of that many days. Both are depth-3, 100-tree ensembles with seed 123 by default,
 wrapped in a ``PipelineModel`` with their feature assembler, so a saved model scores
 any table holding the four features; no label is needed to score.
 
@@ -41,7 +41,7 @@ from pyspark.sql.types import (
 )
 
 from ledgerwise.operators.folds import kfold_assign, stratified_kfold_assign
-from ledgerwise.schemas import FEATURE_TABLE_COLUMNS, FEATURES
+from ledgerwise.schemas import FEATURES, feature_table_columns, target_columns
 
 RATES = (0.01, 0.1, 0.3, 0.5)
 
@@ -60,11 +60,11 @@ def _assembler(out: str) -> VectorAssembler:
     return VectorAssembler(inputCols=FEATURES, outputCol=out, handleInvalid="error")
 
 
-def spend_model(rate: float = 0.1, settings: TreeSettings = TreeSettings()) -> Pipeline:
-    """Squared-error boosted regression trees on ``spend_90_total``, scoring ``pred_spend``."""
+def spend_model(rate: float = 0.1, settings: TreeSettings = TreeSettings(), horizon: int = 90) -> Pipeline:
+    """Squared-error boosted regression trees on the spend target, scoring ``pred_spend``."""
     gbt = GBTRegressor(
         featuresCol="_x_spend",
-        labelCol="spend_90_total",
+        labelCol=target_columns(horizon)[0],
         predictionCol="pred_spend",
         lossType="squared",
         maxDepth=settings.depth,
@@ -77,11 +77,11 @@ def spend_model(rate: float = 0.1, settings: TreeSettings = TreeSettings()) -> P
     return Pipeline(stages=[_assembler("_x_spend"), gbt])
 
 
-def purchase_model(rate: float = 0.1, settings: TreeSettings = TreeSettings()) -> Pipeline:
-    """Logistic boosted classification trees on ``spend_90_flag``; scores ``pred_prob``."""
+def purchase_model(rate: float = 0.1, settings: TreeSettings = TreeSettings(), horizon: int = 90) -> Pipeline:
+    """Logistic boosted classification trees on the purchase flag; scores ``pred_prob``."""
     gbt = GBTClassifier(
         featuresCol="_x_purchase",
-        labelCol="spend_90_flag",
+        labelCol=target_columns(horizon)[1],
         predictionCol="_purchase_class",
         lossType="logistic",
         maxDepth=settings.depth,
@@ -109,14 +109,14 @@ def score_purchase(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def predictions_table(
-    features: DataFrame, spend: PipelineModel, purchase: PipelineModel
+    features: DataFrame, spend: PipelineModel, purchase: PipelineModel, horizon: int = 90
 ) -> DataFrame:
     """Both scores attached to the feature rows: pred_spend, pred_prob, then the features.
 
     Two map-only transforms; no row is added or lost and no join is needed.
     """
     scored = score_purchase(purchase, score_spend(spend, features))
-    return scored.select("pred_spend", "pred_prob", *FEATURE_TABLE_COLUMNS)
+    return scored.select("pred_spend", "pred_prob", *feature_table_columns(horizon))
 
 
 def fit_spend(features: DataFrame, rate: float = 0.1, settings: TreeSettings = TreeSettings()):
@@ -129,16 +129,16 @@ def fit_purchase(features: DataFrame, rate: float = 0.1, settings: TreeSettings
     return purchase_model(rate, settings).fit(features)
 
 
-def _mae(scored: DataFrame) -> float:
-    row = scored.agg(F.avg(F.abs(F.col("spend_90_total") - F.col("pred_spend")))).first()
+def _mae(scored: DataFrame, horizon: int) -> float:
+    row = scored.agg(F.avg(F.abs(F.col(target_columns(horizon)[0]) - F.col("pred_spend")))).first()
     return float(row[0])
 
 
-def _auc(scored: DataFrame) -> float:
+def _auc(scored: DataFrame, horizon: int) -> float:
     """Exact ROC AUC of the class-1 probability: ``numBins=0`` turns off binning."""
     evaluator = BinaryClassificationEvaluator(
         rawPredictionCol="_purchase_probability",
-        labelCol="spend_90_flag",
+        labelCol=target_columns(horizon)[1],
         metricName="areaUnderROC",
         numBins=0,
     )
@@ -181,9 +181,12 @@ Scores = dict[tuple[float, int], float]
 """Score of each finished fit, by learning rate and held-out fold."""
 
 
-def with_folds(name: str, features: DataFrame, k: int) -> DataFrame:
+def with_folds(name: str, features: DataFrame, k: int, horizon: int = 90) -> DataFrame:
     """Feature rows with the fold that holds each out: contiguous, and stratified for purchases."""
-    folds = kfold_assign(features, k) if name == "spend" else stratified_kfold_assign(features, "spend_90_flag", k)
+    if name == "spend":
+        folds = kfold_assign(features, k)
+    else:
+        folds = stratified_kfold_assign(features, target_columns(horizon)[1], k)
     return features.join(folds.select("customer_id", "fold"), "customer_id")
 
 
@@ -196,16 +199,18 @@ def _search(
     parallelism: int,
     finished: Scores | None = None,
     on_score: Callable[[float, int, float], None] | None = None,
+    horizon: int = 90,
 ) -> TunedModel:
     """Score all rates on all folds, then refit the winner.
 
     ``features`` may already have its folds. Each boosting step is a few jobs over all
     partitions, so a table written with as many files as its size calls for trains much
-    faster than the many small partitions of a fresh join. Fits in ``finished`` are not repeated, and ``on_score`` is told every new one, so that
-    a caller can take up a stopped search where it ended.
+    faster than the many small partitions of a fresh join. Fits in ``finished`` are not
+    repeated, and ``on_score`` is told every new one, so that a caller can take up a
+    stopped search where it ended.
     """
     spark: SparkSession = features.sparkSession
-    data = features if "fold" in features.columns else with_folds(name, features, k)
+    data = features if "fold" in features.columns else with_folds(name, features, k, horizon)
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
     build = spend_model if name == "spend" else purchase_model
     metric = "mae" if name == "spend" else "auc"
@@ -217,10 +222,10 @@ def _search(
 
         def run(task: tuple[float, int]) -> None:
             rate, fold = task
-            scored = build(rate, settings).fit(data.where(F.col("fold") != fold)).transform(
+            scored = build(rate, settings, horizon).fit(data.where(F.col("fold") != fold)).transform(
                 data.where(F.col("fold") == fold)
             )
-            results[task] = _mae(scored) if name == "spend" else _auc(scored)
+            results[task] = _mae(scored, horizon) if name == "spend" else _auc(scored, horizon)
             if on_score:
                 on_score(rate, fold, results[task])
 
@@ -232,7 +237,7 @@ def _search(
         stds = {r: math.sqrt(sum((results[r, f] - means[r]) ** 2 for f in range(k)) / k) for r in means}
         sign = 1 if name == "spend" else -1
         best = min(means, key=lambda r: (sign * means[r], r))
-        model = build(best, settings).fit(data)
+        model = build(best, settings, horizon).fit(data)
     finally:
         data.unpersist()
     summary = spark.createDataFrame([(r, means[r], stds[r], r == best) for r in sorted(means)], SEARCH_SUMMARY)
@@ -248,13 +253,13 @@ def tune_spend_model(
     k: int = 5,
     settings: TreeSettings = TreeSettings(),
     parallelism: int = 4,
-    **progress,
+    **options,
 ) -> TunedModel:
     """Grid search of the spend model's learning rate by k-fold MAE, then refit.
 
-    ``progress`` takes ``finished`` and ``on_score``, see ``_search``.
+    ``options`` takes ``horizon``, ``finished`` and ``on_score``, see ``_search``.
     """
-    return _search("spend", features, rates, k, settings, parallelism, **progress)
+    return _search("spend", features, rates, k, settings, parallelism, **options)
 
 
 def tune_purchase_model(
@@ -263,13 +268,13 @@ def tune_purchase_model(
     k: int = 5,
     settings: TreeSettings = TreeSettings(),
     parallelism: int = 4,
-    **progress,
+    **options,
 ) -> TunedModel:
     """Grid search of the purchase model's learning rate by stratified k-fold AUC, then refit.
 
-    ``progress`` takes ``finished`` and ``on_score``, see ``_search``.
+    ``options`` takes ``horizon``, ``finished`` and ``on_score``, see ``_search``.
     """
-    return _search("purchase", features, rates, k, settings, parallelism, **progress)
+    return _search("purchase", features, rates, k, settings, parallelism, **options)
 
 
 def tree_nodes(spark: SparkSession, model_path: str, stage: int = 1) -> DataFrame:

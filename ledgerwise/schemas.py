@@ -61,12 +61,15 @@ CUSTOMER_SCORES = StructType(
 # The four model features, in the order the models see them.
 FEATURES = ["recency", "frequency", "price_sum", "price_mean"]
 
-FEATURE_TABLE_COLUMNS = [
-    "customer_id",
-    "recency",
-    "frequency",
-    "price_sum",
-    "price_mean",
-    "spend_90_total",
-    "spend_90_flag",
-]
+
+def target_columns(horizon: int = 90) -> tuple[str, str]:
+    """Names of the two targets: spend in the ``horizon`` days after the cutoff, and whether there was any."""
+    return f"spend_{horizon}_total", f"spend_{horizon}_flag"
+
+
+def feature_table_columns(horizon: int = 90) -> list[str]:
+    """Columns of a feature table whose targets span ``horizon`` days."""
+    return ["customer_id", *FEATURES, *target_columns(horizon)]
+
+
+FEATURE_TABLE_COLUMNS = feature_table_columns()

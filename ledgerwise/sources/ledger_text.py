@@ -11,12 +11,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise import schemas
 from ledgerwise.functions.dates import parse_yyyymmdd
-from ledgerwise.functions.ranking import global_rank
 from ledgerwise.functions.text import line_field, line_matches
 
 ACCEPTED_COLUMNS = [
@@ -39,20 +38,35 @@ def read_ledger_lines(spark: SparkSession, path: str) -> DataFrame:
 def read_ledger_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Read raw export files as ledger lines: file name, line number and text.
 
-    ``line_id`` numbers all lines by file path and place with the distributed ranker, so
-    no file lands whole in one task; ``line_no`` counts from the file's first line.
+    A line ends at a line feed, a carriage return or both together. ``line_no`` counts a
+    file's lines from 1. Spark reads a large file in blocks, so a line's number is its
+    place in its block plus the lines of the blocks before. The lines are checkpointed
+    first, which fixes the blocks, and no task holds more than the lines of one block.
     """
-    raw = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        F.col("value").alias("line"),
+    raw = (
+        spark.read.text(path)
+        .select(
+            F.col("_metadata.file_name").alias("file_name"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_block"),
+            F.monotonically_increasing_id().alias("_place"),
+            F.col("value").alias("line"),
+        )
+        .checkpoint()
     )
-    ranked = global_rank(raw, [F.col("_path"), F.col("_block"), F.col("_pos")], rank_col="line_id")
-    starts = ranked.groupBy("_path").agg(F.min("line_id").alias("_first"))
-    line_no = (F.col("line_id") - F.col("_first") + 1).cast("int").alias("line_no")
-    return ranked.join(starts, "_path").select("line_id", "file_name", line_no, "line")
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        raw.groupBy("_path", "_block")
+        .agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+        .withColumn("_before", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)))
+    )
+    line_no = (F.col("_before") + F.col("_place") - F.col("_first") + 1).cast("int")
+    return raw.join(blocks, ["_path", "_block"]).select("file_name", line_no.alias("line_no"), "line")
+
+
+def _present(lines: DataFrame, columns: list[str]) -> list[str]:
+    """``columns`` without ``line_id`` if the lines have none, as those read from files."""
+    return [c for c in columns if c != "line_id" or c in lines.columns]
 
 
 def parse_ledger_lines(lines: DataFrame) -> DataFrame:
@@ -64,10 +78,7 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     quantity = F.when(ok, line_field(line, 3)).try_cast("bigint")
     price = F.when(ok, line_field(line, 4)).try_cast(schemas.MONEY)
     parsed = lines.select(
-        "line_id",
-        "file_name",
-        "line_no",
-        "line",
+        *_present(lines, REJECTED_COLUMNS),
         customer.alias("customer_id"),
         date.alias("purchase_date"),
         quantity.alias("quantity"),
@@ -84,12 +95,12 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
     """Typed purchases from the accepted lines; identical lines stay separate."""
-    return parse_ledger_lines(lines).where("accepted").select(*ACCEPTED_COLUMNS)
+    return parse_ledger_lines(lines).where("accepted").select(*_present(lines, ACCEPTED_COLUMNS))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines the parser does not accept, unchanged and untrimmed."""
-    return parse_ledger_lines(lines).where(~F.col("accepted")).select(*REJECTED_COLUMNS)
+    return parse_ledger_lines(lines).where(~F.col("accepted")).select(*_present(lines, REJECTED_COLUMNS))
 
 
 def reject_reason(line: Column) -> Column:
@@ -160,6 +171,27 @@ def ingest_ledger_text(
     return read_ingest(lines.sparkSession, ledger_path, quarantine_path, report_path)
 
 
+def file_report(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Accepted and rejected lines of every file."""
+    sides = accepted.select("file_name", F.lit(1).alias("ok")).unionByName(rejected.select("file_name", F.lit(0).alias("ok")))
+    return sides.groupBy("file_name").agg(
+        F.count_if(F.col("ok") == 1).alias("accepted"), F.count_if(F.col("ok") == 0).alias("rejected")
+    )
+
+
+def load_ledger_files(
+    spark: SparkSession, path: str, ledger_path: str, quarantine_path: str, report_path: str
+) -> IngestResult:
+    """Load a folder of raw export files: a ledger, a quarantine and the line counts of each file.
+
+    Both sides keep the file and line number of every line, and rejected lines stay as they are.
+    """
+    lines = read_ledger_text_files(spark, path)
+    loaded = ingest_ledger_text(lines, ledger_path, quarantine_path)
+    file_report(loaded.accepted, loaded.rejected).write.mode("overwrite").parquet(report_path)
+    return read_ingest(spark, ledger_path, quarantine_path, report_path)
+
+
 def read_ingest(
     spark: SparkSession, ledger_path: str, quarantine_path: str, report_path: str | None
 ) -> IngestResult:

@@ -4,8 +4,11 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerwise import schemas
+from ledgerwise.operators import segments
+from ledgerwise.operators.features import cutoff_date, feature_table
 from ledgerwise.plans import models as M
 from ledgerwise.plans.ltv_run import LtvRun
 from ledgerwise.plans.storage import export_segment_csv
@@ -29,11 +32,11 @@ def ledger(spark):
 def test_a_stopped_search_goes_on_where_it_was(ledger, scratch, monkeypatch):
     fits, score = [], M._mae
 
-    def stops_at_the_third(scored):
+    def stops_at_the_third(scored, horizon):
         fits.append(1)
         if len(fits) == 3:
             raise RuntimeError("stopped")
-        return score(scored)
+        return score(scored, horizon)
 
     monkeypatch.setattr(M, "_mae", stops_at_the_third)
     run = LtvRun(ledger, scratch, **{**SMALL, "parallelism": 1})
@@ -54,6 +57,31 @@ def test_outputs_reload_and_other_settings_are_another_run(ledger, scratch):
     assert LtvRun(ledger, scratch, **{**SMALL, "k": 3}).root != run.root
 
 
+def test_another_horizon_trains_scores_and_segments(ledger, scratch):
+    run = LtvRun(ledger, scratch, **SMALL, horizon=60)
+    rows = segments.segment_flags(run.predictions, 60).collect()
+    assert len(rows) == 40 and run.root != LtvRun(ledger, scratch, **SMALL).root
+    for r in rows:
+        assert r.spend_actual_vs_pred == pytest.approx(r.spend_60_total - r.pred_spend)
+        assert r.at_risk == (r.recency > -90 and r.pred_prob < 0.2) and r.missed == (r.spend_60_total == 0)
+        assert r.spend_60_flag == r.customer_id % 2
+
+
+def test_scores_of_a_later_period_ignore_what_happened_in_it(ledger, scratch):
+    """Models trained up to the cutoff give the same scores whatever is spent after it."""
+    cutoff = dt.date(2022, 1, 5) + dt.timedelta(days=240 - 90)
+    raised = ledger.withColumn("price", F.expr(f"cast(if(purchase_date > '{cutoff}', price * 9, price) as decimal(18,2))"))
+    scores = []
+    for name, rows in (("plain", ledger), ("raised", raised)):
+        earlier = rows.where(F.col("purchase_date") <= cutoff_date(rows))
+        run = LtvRun(earlier, f"{scratch}/{name}", **SMALL)
+        later = run.scored(feature_table(rows))
+        scores.append(sorted((r.customer_id, r.pred_spend, r.pred_prob) for r in later.collect()))
+        report = {r["rows"]: r for r in segments.score_report({"training": run.predictions, "test": later}).collect()}
+        assert report["test"].n == report["training"].n == 40 and report["test"].mae > 0
+    assert scores[0] == scores[1]
+
+
 def test_a_half_written_output_is_built_again(spark, scratch):
     def stops(folder):
         spark.range(3).write.parquet(folder)

@@ -1,5 +1,7 @@
 """Acceptance rules of the text export parser."""
 
+import random
+
 import pytest
 
 from ledgerwise.sources import ledger_text
@@ -65,14 +67,45 @@ def test_read_raw_text_files_in_line_order(spark, scratch):
     folder.mkdir(parents=True)
     (folder / "a.txt").write_text("\n".join(["00003 19970115 2 30.00", "x", "00001 19970101 1 12.00"]) + "\n")
     (folder / "b.txt").write_text("00002 19970310 5 50.00\n")
-    lines = ledger_text.read_ledger_text_files(spark, str(folder)).orderBy("line_id").collect()
+    lines = ledger_text.read_ledger_text_files(spark, str(folder)).orderBy("file_name", "line_no").collect()
     assert [(r.file_name, r.line_no, r.line) for r in lines] == [
         ("a.txt", 1, "00003 19970115 2 30.00"),
         ("a.txt", 2, "x"),
         ("a.txt", 3, "00001 19970101 1 12.00"),
         ("b.txt", 1, "00002 19970310 5 50.00"),
     ]
-    assert [r.line_id for r in lines] == [1, 2, 3, 4]
+
+
+def test_line_numbers_hold_however_files_are_split(spark, scratch):
+    """Made-up files with every kind of line end, read in one block and in many small ones."""
+    from pathlib import Path
+
+    rng = random.Random(5)
+    folder = Path(scratch.replace("file:", "")) / "raw"
+    folder.mkdir(parents=True)
+    want = []
+    for name in ("a.txt", "b.txt"):
+        lines = [rng.choice(["", "x" * rng.randrange(30), f"{rng.randrange(99)} 20210123 1 9.00"]) for _ in range(300)]
+        (folder / name).write_bytes("".join(line + rng.choice(["\n", "\r\n"]) for line in lines).encode())
+        want += [(name, i, line) for i, line in enumerate(lines, 1)]
+    (folder / "c.txt").write_bytes("ą\rb\r\n\n\rlast".encode())
+    want += [("c.txt", i, line) for i, line in enumerate(["ą", "b", "", "", "last"], 1)]
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        for block in (before, "101b"):
+            spark.conf.set(size, block)
+            read = ledger_text.read_ledger_text_files(spark, str(folder))
+            assert sorted(map(tuple, read.collect())) == want
+    finally:
+        spark.conf.set(size, before)
+
+    loaded = ledger_text.load_ledger_files(spark, str(folder), *(f"{scratch}/{t}" for t in ("ledger", "bad", "report")))
+    kept = {(r.file_name, r.line_no) for r in loaded.accepted.collect()}
+    assert kept == {(name, i) for name, i, line in want if line.endswith(" 9.00")}
+    assert sorted(map(tuple, loaded.rejected.collect())) == [w for w in want if w[:2] not in kept]
+    report = {r.file_name: (r.accepted, r.rejected) for r in loaded.report.collect()}
+    assert report["c.txt"] == (0, 5) and sum(map(sum, report.values())) == len(want)
 
 
 def test_reject_reasons(spark):
