@@ -2,6 +2,7 @@
 
 import datetime as dt
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerwise import schemas
 from ledgerwise.operators import segments
 from ledgerwise.operators.features import cutoff_date, feature_table
+from ledgerwise.plans import jobs
 from ledgerwise.plans import models as M
 from ledgerwise.plans.ltv_run import LtvRun
 from ledgerwise.plans.storage import export_segment_csv
@@ -100,3 +102,20 @@ def test_exported_csv_reads_back(spark, scratch, single_file):
     back = export_segment_csv(rows.repartition(2), f"{scratch}/csv", single_file)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
     assert len(back.inputFiles()) == (1 if single_file else 2)
+
+
+def test_jobs_for_another_horizon_and_a_later_period(spark, data_root, monkeypatch):
+    """Both jobs on the smallest data set, with few and small trees."""
+    small = partial(LtvRun, **{**SMALL, "rates": (0.5,)})
+    monkeypatch.setattr(jobs, "LtvRun", small)
+    folder = f"{data_root}/sf0.001"
+    sixty = jobs.sixty_day_ltv_run(spark, folder)
+    assert sixty.columns[5:] == [
+        "spend_60_total", "spend_60_flag", "pred_spend", "pred_prob", "spend_actual_vs_pred", "at_risk", "missed"
+    ]
+    assert sixty.count() == jobs.feature_table(spark, folder, 60).count()
+
+    later = jobs.out_of_time_evaluation(spark, folder)
+    targets = ["customer_id", "spend_90_total", "spend_90_flag"]
+    assert later.select(targets).exceptAll(jobs.feature_table(spark, folder).select(targets)).isEmpty()
+    assert segments.purchase_auc(later).first()["auc"] > 0.5
