@@ -133,6 +133,12 @@ def _shingle_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return ids.select("class_id", place.alias("place"), "text").mapInArrow(build, "class_id bigint, shingles binary")
 
 
+def _without_repeats(sets: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Each set of an id once. Only the sets of ``repeated`` ids are compared for that."""
+    several = sets.join(repeated, "class_id", "left_semi").dropDuplicates(["class_id", "shingles"])
+    return sets.join(repeated, "class_id", "left_anti").unionByName(several)
+
+
 def jaccard_at_least(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether 100 x intersection >= percent x union, for sorted distinct arrays."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
@@ -158,9 +164,13 @@ def _leader_links(percent: int):
         """Links of a leader to those of its followers that are similar enough."""
         leader = key[0].as_py()
         ids, sets = table.column("class_id").to_pylist(), _as_sets(table)
-        own = sets[ids.index(leader)]
+        own = [x for i, x in zip(ids, sets, strict=True) if i == leader]
         return _link_table(
-            [(leader, x) for x, other in zip(ids, sets, strict=True) if x != leader and jaccard_at_least(own, other, percent)]
+            [
+                (leader, i)
+                for i, other in zip(ids, sets, strict=True)
+                if i != leader and any(jaccard_at_least(x, other, percent) for x in own)
+            ]
         )
 
     return compare
@@ -279,24 +289,28 @@ def near_duplicate_groups(
     classes = stored(
         described.where("n_shingles > 0")
         .groupBy("name")
-        .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies")),
+        .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")),
         "shingle-classes",
     )
-    members = (
-        described.where("n_shingles > 0")
-        .join(classes.select(F.col("class_id").alias("doc_id"), "name"), ["doc_id", "name"])
-        .select(F.col("doc_id").alias("class_id"), F.posexplode("keys").alias("band", "bucket"))
-    )
-    members = stored(members, "band-members")
+    # Equal sets have equal keys, so every class is in each of its buckets once, however often its rows repeat.
+    members = stored(classes.select("class_id", F.posexplode("keys").alias("band", "bucket")), "band-members")
     buckets = (
         members.groupBy("band", "bucket")
-        .agg(F.count(F.lit(1)).alias("size"), F.min("class_id").alias("leader"), F.bit_xor(F.xxhash64("class_id")).alias("who"))
+        .agg(
+            F.count(F.lit(1)).alias("size"),
+            F.min("class_id").alias("leader"),
+            F.bit_xor(F.xxhash64("class_id")).alias("who"),
+            F.sum(F.hash("class_id").cast("bigint")).alias("total"),
+        )
         .where("size > 1")
     )
-    # Buckets of equal membership need one comparison: the lowest band's.
-    once = buckets.groupBy("who", "size", "leader").agg(F.min(F.struct("band", "bucket")).alias("at"))
+    # Buckets of equal membership need one comparison: the lowest band's. Where two texts share an id,
+    # it cancels out in ``who`` but not in ``total``.
+    once = buckets.groupBy("who", "total", "size", "leader").agg(F.min(F.struct("band", "bucket")).alias("at"))
     placed = stored(members.join(once.select("at.*", "leader"), ["band", "bucket"]), "placements")
     sets = stored(_shingle_sets(rows, placed.select("class_id").distinct()), "shingle-sets")
+    repeated = described.groupBy(F.col("doc_id").alias("class_id")).count().where("count > 1").select("class_id")
+    sets = _without_repeats(sets, stored(repeated, "repeated-rows"))
     near = connected_components(stored(_first_links(placed, sets, percent), "leader-links"))
     far = connected_components(stored(_further_links(placed, sets, near, percent), "further-links"))
     merged = far.select(F.col("node").alias("component"), F.col("component").alias("merged"))

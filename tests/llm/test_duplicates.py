@@ -59,6 +59,23 @@ def test_near_groups_equal_brute_force(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == near_groups(rows)
 
 
+def test_repeated_rows_leave_the_groups_as_they_are(spark):
+    rng = random.Random(8)
+    rows = []
+    for family in range(20):
+        base = [f"f{family}w{i}" for i in range(100)]
+        rows.append((len(rows), " ".join(base)))
+        for _ in range(4):
+            copy = list(base)
+            for _ in range(2):
+                copy[rng.randrange(len(copy))] = "other"
+            rows.append((len(rows), " ".join(copy)))
+    once = with_clashing_columns(spark, rows)
+    got = N.near_duplicate_groups(once.union(once)).collect()
+    assert len(got) == 2 * len(rows)
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == near_groups(rows)
+
+
 def test_chained_copies_are_one_group(spark):
     words = [f"t{i}" for i in range(200)]
     chain = [" ".join(words[i * 8 : i * 8 + 100]) for i in range(12)]
