@@ -5,6 +5,10 @@ so a seed still matches when those words were replaced. Seeds of the benchmark a
 the documents are joined by hash. Every hit fixes an alignment of one document with one
 item, and the words along that alignment decide: an overlap is confirmed when some
 ``WINDOW`` consecutive words agree in all but ``SUBSTITUTIONS`` places.
+
+Items shorter than a window are found as a whole: a document overlaps with one when it
+holds the item's exact word sequence. In scripts written without spaces between words,
+every character counts as a word.
 """
 
 from __future__ import annotations
@@ -14,11 +18,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.tables import stored
-from ledgerwise.llm.wordhash import ALPHANUMERIC, hash_words, mix64, small_batches
+from ledgerwise.llm.wordhash import ALPHANUMERIC, hash_words, mix64, small_batches, string_buffers
 
 WINDOW = 12
 SUBSTITUTIONS = 2
@@ -32,6 +37,25 @@ BLOCK_BYTES = 32 << 20
 FILTER_BITS = 22
 
 
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+_WIDE_PUNCTUATION = (
+    r"[\x{3000}-\x{3004}\x{3008}-\x{3020}\x{3030}\x{30FB}"
+    r"\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
+)
+
+_MAY_BE_UNSPACED = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF, 0xF0])
+"""First bytes, in UTF-8, of the characters of these scripts and of some others."""
+
+
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """``hash_words`` of letters and digits, with text of scripts without spaces cut into characters."""
+    raw, starts = string_buffers(texts)
+    if _MAY_BE_UNSPACED[raw[starts[0] : starts[-1]]].any():
+        texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
+        texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
+    return hash_words(texts, ALPHANUMERIC)
+
+
 def seed_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """Hash of the selected words at every position where the whole mask fits."""
     reach = len(words) - mask[-1]
@@ -44,12 +68,22 @@ def seed_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     return mix64(total)
 
 
+def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """Hash of the ``length`` words from every position where so many follow."""
+    reach = max(len(words) - length + 1, 0)
+    total = np.zeros(reach, dtype=np.uint64)
+    for place in range(length):
+        total *= np.uint64(0x9E3779B97F4A7C15)
+        total += words[place : place + reach]
+    return mix64(total)
+
+
 class _Seeds:
     """Seeds of one block of benchmark items, sorted by hash."""
 
     def __init__(self, item_ids: list[int], texts: list[str]):
         self.items = np.array(item_ids, dtype=np.int64)
-        self.words, self.bounds = hash_words(pa.array(texts, pa.string()), ALPHANUMERIC)
+        self.words, self.bounds = words_of(pa.array(texts, pa.string()))
         item_of = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         self.tables = []
         for mask in MASKS:
@@ -62,6 +96,33 @@ class _Seeds:
             known = np.zeros(1 << FILTER_BITS, dtype=bool)
             known[own >> np.uint64(64 - FILTER_BITS)] = True
             self.tables.append((mask, own, at, item_of[at], known))
+        self.short = []
+        lengths = np.diff(self.bounds)
+        for length in range(1, WINDOW):
+            item = np.flatnonzero(lengths == length)
+            if len(item):
+                own = sequence_hashes(self.words, length)[self.bounds[item]]
+                order = np.argsort(own, kind="stable")
+                self.short.append((length, own[order], item[order]))
+
+    def whole_matches(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+        """(row, item, words) for every item shorter than a window that a row's text holds word for word."""
+        found = set()
+        for length, own, item in self.short:
+            hashes = sequence_hashes(words, length)
+            first = np.minimum(np.searchsorted(own, hashes), len(own) - 1)
+            place = np.flatnonzero(own[first] == hashes)
+            row = np.searchsorted(bounds, place, side="right") - 1
+            inside = place + length <= bounds[row + 1]
+            place, row = place[inside], row[inside]
+            # One place for each row and sequence is enough.
+            _, once = np.unique(row * len(own) + first[place], return_index=True)
+            for at, r in zip(place[once].tolist(), row[once].tolist(), strict=True):
+                for i in item[first[at] : np.searchsorted(own, hashes[at], side="right")].tolist():
+                    start = self.bounds[i]
+                    if np.array_equal(self.words[start : start + length], words[at : at + length]):
+                        found.add((r, int(self.items[i]), length))
+        return found
 
     def matches(self, words: np.ndarray) -> list[tuple[int, int]]:
         """(item, longest overlap in words) for every item that one text overlaps."""
@@ -100,10 +161,11 @@ def benchmark_overlaps(
     """Confirmed overlaps: doc_id, item_id, words (of the document that the overlap covers).
 
     ``benchmark`` has item_id and text. Words are runs of letters, digits and non-ASCII
-    characters; A-Z count as a-z. Items with equal texts are reported under the smallest
-    id. Texts and items of fewer than ``WINDOW`` words, null ones included, overlap with
-    nothing: so few words prove nothing. Rows with a null id are left out, repeated rows
-    are reported once, other columns are not read.
+    characters; A-Z count as a-z; characters of scripts without spaces are words of their
+    own. Items with equal texts are reported under the smallest id. Items of fewer than
+    ``WINDOW`` words, down to a single one, must occur word for word; ``words`` tells how
+    long they are. Null texts and those without words overlap with nothing. Rows with a
+    null id are left out, repeated rows are reported once, other columns are not read.
 
     The items go to the tasks in blocks of about ``BLOCK_BYTES``; each block is one pass
     over the documents, which are never shuffled.
@@ -133,10 +195,12 @@ def _one_pass(rows: DataFrame, block: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = _Seeds(*shared.value)
         for batch in small_batches(batches):
-            words, bounds = hash_words(batch.column("text"), ALPHANUMERIC)
-            found = [
+            words, bounds = words_of(batch.column("text"))
+            ids = batch.column("doc_id").to_pylist()
+            found = [(ids[row], item, length) for row, item, length in seeds.whole_matches(words, bounds)]
+            found += [
                 (own, *match)
-                for own, start, stop in zip(batch.column("doc_id").to_pylist(), bounds[:-1], bounds[1:], strict=True)
+                for own, start, stop in zip(ids, bounds[:-1], bounds[1:], strict=True)
                 if stop - start >= WINDOW
                 for match in seeds.matches(words[start:stop])
             ]

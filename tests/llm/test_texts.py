@@ -87,13 +87,38 @@ def test_benchmark_passages_are_found_despite_substitutions(spark):
         "item_id bigint, text string",
     )
     found = {(r.doc_id, r.item_id): r.words for r in D.benchmark_overlaps(documents, benchmark).collect()}
-    assert found.keys() == {(0, 0), (1, 1), (2, 2), (6, 1), (6, 2)}
+    assert found.keys() == {(0, 0), (1, 1), (2, 2), (5, 3), (6, 1), (6, 2)}
     assert found[1, 1] == 25
     flags = {r.doc_id: r.contaminated for r in D.contamination(documents, benchmark).collect()}
-    assert flags == {i: i in (0, 1, 2, 6) for i in range(9)}
+    assert flags == {i: i in (0, 1, 2, 5, 6) for i in range(9)}
     assert D.contamination(documents.limit(0), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_as_a_whole(spark):
+    items = [
+        (1, "What is the capital of Peru?"),
+        (2, "日本の首都はどこですか。"),
+        (3, "中国最长的河流是哪一条河？它流经哪些省份？"),
+        (4, "Why?"),
+        (5, "?!"),
+    ]
+    docs = [
+        (10, "Quiz: what is the capital of Peru - Lima"),
+        (11, "What is the old capital of Peru?"),
+        (12, "問題、日本の首都はどこですか？東京です。"),
+        (13, "问：中国最长的河流是哪一条河？它流经哪些省份？答"),
+        (14, "they asked why"),
+        (15, "what is the"),
+        (16, "capital of Peru?"),
+        (17, "中国的河流"),
+    ]
+    documents = spark.createDataFrame(docs, "doc_id bigint, text string").coalesce(1)
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = {(r.doc_id, r.item_id): r.words for r in D.benchmark_overlaps(documents, benchmark).collect()}
+    assert found.keys() == {(10, 1), (12, 2), (13, 3), (14, 4)}
+    assert (found[10, 1], found[12, 2], found[14, 4]) == (6, 11, 1)
+
+
 def test_languages_fuse_text_declaration_and_address(spark):
     rng = random.Random(4)
     labelled = [(i, prose(rng, lang), lang) for i, lang in enumerate(["en", "de", "fr"] * 40)]
