@@ -5,12 +5,14 @@ block. A source with weight w out of a total of W gets its k-th block released a
 k * W / w and due by slot (k + 1) * W / w. In every slot the released block with the
 earliest deadline goes next, which keeps each source less than one block away from its
 exact share at any point. With whole-number weights the slots repeat after W of them, so
-one period of at most ``PERIOD`` slots (or one per source) describes an order of any length.
+one period describes an order of any length. The period is long enough for the smallest
+share to be kept when it is rounded to whole slots.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
@@ -19,6 +21,14 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.tables import stored
 
 PERIOD = 1000
+"""Slots of a period at least."""
+
+LEAST_WEIGHT = 20
+"""Slots a period has for the smallest share: rounding then changes no share by more than a fortieth."""
+
+LONGEST_PERIOD = 1 << 20
+"""Bounds the driver's work when shares lie very far apart."""
+
 BLOCK_BYTES = 1 << 20
 SECTIONS = 4096
 """Parts of a source, by hash, whose sizes are summed separately, so that no source is one task's work."""
@@ -43,8 +53,16 @@ def one_period(weights: Mapping[str, int]) -> list[tuple[str, int]]:
 
 
 def whole_weights(shares: Mapping[str, float], period: int = PERIOD) -> dict[str, int]:
-    """Shares as whole numbers that sum to about ``period``; every positive share gets at least 1."""
+    """Shares as whole numbers in proportion, ``period`` or more in total.
+
+    The smallest positive share gets at least ``LEAST_WEIGHT``. Only where that takes more
+    than ``LONGEST_PERIOD`` slots (and ``LEAST_WEIGHT`` per source) are the smallest shares
+    rounded further, to 1 at least; all of them together then take a twentieth at most.
+    """
     total = sum(x for x in shares.values() if x > 0)
+    smallest = min((x for x in shares.values() if x > 0), default=1)
+    longest = max(LONGEST_PERIOD, LEAST_WEIGHT * len(shares))
+    period = max(period, min(math.ceil(LEAST_WEIGHT * total / smallest), longest))
     return {name: max(1, round(period * x / total)) for name, x in shares.items() if x > 0}
 
 

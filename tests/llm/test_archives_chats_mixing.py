@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ledgerwise.llm import chat
-from ledgerwise.llm.mixing import balanced_weights, mix_sources, one_period
+from ledgerwise.llm.mixing import balanced_weights, mix_sources, one_period, whole_weights
 from ledgerwise.llm.warc import read_archive, write_archive
 
 # A page that quotes whole WARC records, which must not be taken for records.
@@ -85,6 +85,16 @@ def test_every_source_stays_within_one_block_of_its_share():
             assert all(abs(served[s] - slot * w / total) < 1 for s, w in weights.items())
 
 
+def test_many_sources_keep_their_shares():
+    shares = {f"s{i}": i**-0.5 for i in range(1, 5001)}
+    weights = whole_weights(shares)
+    scale = sum(weights.values()) / sum(shares.values())
+    assert all(abs(weights[s] / (scale * x) - 1) < 0.04 for s, x in shares.items())
+    assert len(one_period(weights)) == sum(weights.values())
+    far_apart = whole_weights({"large": 1e12, "middle": 5e11, "small": 1})
+    assert far_apart["small"] == 1 and far_apart["large"] / far_apart["middle"] == pytest.approx(2, rel=1e-4)
+
+
 def test_mixing_keeps_every_document_and_the_mix(spark):
     rows = [(i, "ab"[i % 3 == 0], "x" * (i % 50), i) for i in range(3000)]
     rows += [(5000, None, "y", 0), (5001, "c", None, 0), (5002, "unweighted", "y", 0)]
