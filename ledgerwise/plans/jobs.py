@@ -350,7 +350,7 @@ def ltv_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def sixty_day_ltv_run(spark: SparkSession, data_dir: str, horizon: int = 60) -> DataFrame:
     """The whole training run for another horizon: models, importances, segments and their download.
 
-    Customers who spent no more than predicted are exported as one CSV file.
+    Customers who spent no more than predicted are exported as CSV, in parts written side by side.
     """
     root = _run_dir(spark, "ltv", f"{data_dir}/purchases.parquet")
     run = LtvRun(_ledger(spark, data_dir), root, horizon=horizon)
@@ -360,7 +360,7 @@ def sixty_day_ltv_run(spark: SparkSession, data_dir: str, horizon: int = 60) ->
         *feature_table_columns(horizon), "pred_spend", "pred_prob", segments.RESIDUAL, "at_risk", "missed"
     )
     download = f"{run.root}/download-{uuid.uuid4().hex}"
-    export_segment_csv(segments.residual_segment(flagged, 0.0), download, single_file=True)
+    export_segment_csv(segments.residual_segment(flagged, 0.0), download)
     return flagged
 
 

@@ -96,6 +96,29 @@ def test_a_half_written_output_is_built_again(spark, scratch):
     assert published(spark, scratch, stops) == folder
 
 
+def test_the_download_of_a_run_is_written_in_parts(spark, scratch, monkeypatch):
+    columns = [*schemas.feature_table_columns(60)[1:], "pred_spend", "pred_prob"]
+    customers = spark.range(400).repartition(4).select(F.col("id").alias("customer_id"), *(F.lit(1.0).alias(c) for c in columns))
+
+    class TrainedRun:
+        root, predictions = scratch, customers
+
+        def __init__(self, *args, **kwargs):
+            pass
+
+        def importance(self, name):
+            pass
+
+    exports = []
+    monkeypatch.setattr(jobs, "LtvRun", TrainedRun)
+    monkeypatch.setattr(jobs, "_ledger", lambda *args: None)
+    monkeypatch.setattr(jobs, "_run_dir", lambda *args: scratch)
+    monkeypatch.setattr(jobs, "export_segment_csv", lambda *args, **more: exports.append(export_segment_csv(*args, **more)))
+    jobs.sixty_day_ltv_run(spark, "unused")
+    assert exports[0].count() == 400
+    assert len(exports[0].inputFiles()) == 4
+
+
 @pytest.mark.parametrize("single_file", [True, False])
 def test_exported_csv_reads_back(spark, scratch, single_file):
     rows = spark.createDataFrame([(1, -5.5, "a,b"), (2, None, 'say "so"')], "id bigint, delta double, note string")
