@@ -3,47 +3,40 @@
 Two documents are linked when their sets of five-word shingles have a Jaccard
 similarity of at least 0.75; a group is whatever links connect.
 
-1. Documents with equal shingle sets become one class; only classes go on.
-2. Circulant MinHash: one permutation scrambles the shingles, a second one, shifted
-   circularly by k, gives signature coordinate k. Two permutations thus make the whole
-   signature. Bands of ``BAND_ROWS`` coordinates put similar classes into common buckets.
-3. Every class is first compared, on full shingle sets, with one leader: the smallest
-   class it shares a bucket with. That is one comparison per class, however large a
-   group is, and joins up most of each group.
-4. Buckets whose members are not all joined by then are compared in blocks of bounded
-   size. Members already in the group of the bucket's leader are not compared with each
-   other again, and a block reports only links that join something new.
-5. Links connect classes; every document takes its class's component.
-
-With 4 rows and 32 bands a pair at the threshold shares no bucket with probability
-(1 - 0.75^4)^32, about 5 in a million; closer pairs are missed far less often.
+One permutation scrambles the shingles, a second one, shifted circularly by k, gives
+signature coordinate k. Two permutations thus make the whole signature. Bands of a few
+coordinates put similar documents into common buckets, and those that share one are
+compared on their full sets (see ``similar_sets``).
+
+The number of coordinates in a band follows from the similarity asked for, so that a pair
+right at the threshold shares no bucket with a probability below ``MISSED``. At 75 percent
+these are 32 bands of 4, and 5 in a million; closer pairs are missed far less often.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.components import connected_components
-from ledgerwise.llm.tables import attach_by_key, stored
-from ledgerwise.llm.wordhash import hash_words, mix64, shingles, small_batches
+from ledgerwise.llm.similar_sets import describe_sets, linked_groups, set_classes, text_rows
+from ledgerwise.llm.tables import stored
+from ledgerwise.llm.wordhash import mix64
+
+COORDINATES = 128
 
-SHINGLE_WORDS = 5
-BAND_ROWS = 4
-BANDS = 32
-BLOCK = 1000
-"""Classes of one bucket compared at a time: bounds a task's memory to two blocks of sets."""
+MISSED = 1e-5
+"""Highest chance that a pair right at the threshold shares no bucket."""
 
-ID_BITS = 25
+_SHIFTS = np.arange(COORDINATES, dtype=np.uint32)[:, None]
 
-SLACK = 0.17
-"""Sets are compared in full unless the signatures' estimate is this far below the threshold."""
 
-_SHIFTS = np.arange(BAND_ROWS * BANDS, dtype=np.uint32)[:, None]
+def band_rows(percent: int) -> int:
+    """The most coordinates a band may have for pairs of this similarity to be found."""
+    rows = [r for r in (8, 4, 2, 1) if (1 - (percent / 100) ** r) ** (COORDINATES // r) <= MISSED]
+    if not rows:
+        raise ValueError(f"{COORDINATES} coordinates don't reliably find pairs of {percent} percent")
+    return rows[0]
 
 
 def _second_permutation(x: np.ndarray) -> np.ndarray:
@@ -69,204 +62,15 @@ def signature(shingle_set: np.ndarray) -> np.ndarray:
     return least
 
 
-def band_keys(coordinates: np.ndarray) -> np.ndarray:
-    """One 64-bit key per band, different from band to band."""
-    rows = coordinates.reshape(BANDS, BAND_ROWS).astype(np.uint64)
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
+def band_keys(coordinates: np.ndarray, size: int) -> np.ndarray:
+    """One 64-bit key per band of ``size`` coordinates, different from band to band."""
+    rows = coordinates.reshape(-1, size).astype(np.uint64)
+    key = np.arange(1, len(rows) + 1, dtype=np.uint64)
     for column in rows.T:
         key = mix64(key ^ column)
     return key
 
 
-def _sets(texts: pa.Array) -> Iterator[np.ndarray]:
-    found, bounds = shingles(*hash_words(texts), SHINGLE_WORDS)
-    for at, end in zip(bounds[:-1], bounds[1:], strict=True):
-        yield np.unique(found[at:end])
-
-
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: set size, a 128-bit name of the set and its band keys."""
-    for batch in small_batches(batches):
-        sizes, names, keys = [], [], []
-        for own in _sets(batch.column("text")):
-            sizes.append(len(own))
-            names.append(np.array([own.sum(), mix64(own).sum()], dtype=np.uint64).tobytes())
-            keys.append(band_keys(signature(own)).view(np.int64) if len(own) else None)
-        yield pa.RecordBatch.from_arrays(
-            [
-                batch.column("doc_id"),
-                pa.array(sizes, pa.int64()),
-                pa.array(names, pa.binary()),
-                pa.array(keys, pa.list_(pa.int64())),
-            ],
-            ["doc_id", "n_shingles", "name", "keys"],
-        )
-
-
-def _shingle_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """class_id and shingles of the wanted documents, and of few others.
-
-    A bitmap of fixed size tells which ids are wanted, so that no text is shuffled.
-    """
-    place = F.shiftrightunsigned(F.xxhash64("class_id"), 64 - ID_BITS)
-    words = (
-        wanted.select(place.alias("place"))
-        .selectExpr("place div 32 as word", "shiftleft(1L, int(place % 32)) as bit")
-        .groupBy("word")
-        .agg(F.bit_or("bit").alias("bits"))
-        .toPandas()
-    )
-    bitmap = np.zeros(1 << (ID_BITS - 5), dtype=np.uint32)
-    bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).astype(np.uint32)
-    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
-
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            at = batch.column("place").to_numpy()
-            chosen = batch.filter(pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1))
-            own = [x.tobytes() for x in _sets(chosen.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [chosen.column("class_id"), pa.array(own, pa.binary())], ["class_id", "shingles"]
-            )
-
-    ids = rows.select(F.col("doc_id").alias("class_id"), "text")
-    return ids.select("class_id", place.alias("place"), "text").mapInArrow(build, "class_id bigint, shingles binary")
-
-
-def _without_repeats(sets: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Each set of an id once. Only the sets of ``repeated`` ids are compared for that."""
-    several = sets.join(repeated, "class_id", "left_semi").dropDuplicates(["class_id", "shingles"])
-    return sets.join(repeated, "class_id", "left_anti").unionByName(several)
-
-
-def jaccard_at_least(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
-    """Whether 100 x intersection >= percent x union, for sorted distinct arrays."""
-    if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-        return False
-    if len(a) > len(b):
-        a, b = b, a
-    place = np.minimum(np.searchsorted(b, a), len(b) - 1)
-    both = int((b[place] == a).sum())
-    return 100 * both >= percent * (len(a) + len(b) - both)
-
-
-def _as_sets(table: pa.Table) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("shingles").combine_chunks()]
-
-
-def _link_table(found: list[tuple[int, int]]) -> pa.Table:
-    a, b = zip(*found, strict=True) if found else ((), ())
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
-
-
-def _leader_links(percent: int):
-    def compare(key, table):
-        """Links of a leader to those of its followers that are similar enough."""
-        leader = key[0].as_py()
-        ids, sets = table.column("class_id").to_pylist(), _as_sets(table)
-        own = [x for i, x in zip(ids, sets, strict=True) if i == leader]
-        return _link_table(
-            [
-                (leader, i)
-                for i, other in zip(ids, sets, strict=True)
-                if i != leader and any(jaccard_at_least(x, other, percent) for x in own)
-            ]
-        )
-
-    return compare
-
-
-def _block_links(percent: int):
-    def compare(key, table):
-        """Links between components that this block is the first to join."""
-        band, left, right = key[0].as_py(), key[2].as_py(), key[3].as_py()
-        part = table.column("part").to_numpy()
-        component = table.column("component").to_numpy()
-        sets = _as_sets(table)
-        found: list[tuple[int, int]] = []
-        root = component.copy()
-        marks = np.stack([signature(x) for x in sets])
-        keys = np.stack([band_keys(x) for x in marks])
-        wanted = percent / 100 - SLACK
-        for i in np.flatnonzero(part == left):
-            open_ = root != root[i]
-            if left == right:
-                open_[: i + 1] = False
-            else:
-                open_ &= part != left
-            others = np.flatnonzero(open_)
-            if band:
-                others = others[~(keys[others, :band] == keys[i, :band]).any(axis=1)]
-            likely = others[(marks[others] == marks[i]).mean(axis=1) >= wanted]
-            for j in likely:
-                if root[i] != root[j] and jaccard_at_least(sets[i], sets[j], percent):
-                    found.append((component[i], component[j]))
-                    root[root == root[j]] = root[i]
-        return _link_table(found)
-
-    return compare
-
-
-def _first_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of every class to the smallest class it shares a bucket with, where they hold."""
-    followers = stored(placed.where("class_id <> leader").groupBy("class_id").agg(F.min("leader").alias("leader")), "followers")
-    leaders = followers.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-    number = F.xxhash64("class_id")
-    # A leader with many followers is sent to several tasks; its followers go to one each.
-    rows = (
-        followers.withColumn("salt", F.pmod(number, F.lit(1 << 20)))
-        .select("leader", "class_id", "salt")
-        .join(leaders, "leader")
-        .select("leader", F.pmod("salt", "parts").cast("int").alias("part"), "class_id")
-        .union(
-            leaders.select("leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("leader").alias("class_id"))
-        )
-    )
-    return rows.join(sets, "class_id").groupBy("leader", "part").applyInArrow(_leader_links(percent), "a bigint, b bigint")
-
-
-def _further_links(placed: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Links between components of ``joined`` (node, component) that share a bucket."""
-    members = placed.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left").select(
-        "band", "bucket", "class_id", "leader", F.coalesce("component", "class_id").alias("component")
-    )
-    members = stored(members, "bucket-components")
-    of_leader = F.min(F.when(F.col("class_id") == F.col("leader"), F.col("component")))
-    buckets = (
-        members.groupBy("band", "bucket")
-        .agg(of_leader.alias("main"), F.min("component").alias("low"), F.max("component").alias("high"))
-        .where("low < high")
-        .select("band", "bucket", "main")
-    )
-    open_ = members.join(buckets, ["band", "bucket"]).withColumn("rest", F.col("component") != F.col("main"))
-    open_ = stored(open_, "open-buckets")
-    parts = open_.groupBy("band", "bucket").agg(
-        F.ceil(F.count_if("rest") / BLOCK).cast("int").alias("rest_parts"),
-        F.ceil(F.count_if(~F.col("rest")) / BLOCK).cast("int").alias("main_parts"),
-    )
-    # Parts 0 to r - 1 hold the rest, the following ones the leader's group. The rest meets
-    # every part, the leader's group only the rest.
-    number = F.xxhash64("class_id")
-    own = F.when(F.col("rest"), F.pmod(number, F.col("rest_parts"))).otherwise(
-        F.col("rest_parts") + F.pmod(number, F.col("main_parts"))
-    )
-    met = F.when(F.col("rest"), F.col("rest_parts") + F.col("main_parts")).otherwise(F.col("rest_parts"))
-    blocks = (
-        open_.join(parts, ["band", "bucket"])
-        .withColumn("part", own.cast("int"))
-        .select("*", F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
-        .select(
-            "class_id", "component", "band", "bucket", "part",
-            F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
-        )
-    )
-    return (
-        blocks.join(sets, "class_id")
-        .groupBy("band", "bucket", "left", "right")
-        .applyInArrow(_block_links(percent), "a bigint, b bigint")
-    )
-
-
 def near_duplicate_groups(
     documents: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75
 ) -> DataFrame:
@@ -279,56 +83,12 @@ def near_duplicate_groups(
     own group. Repeated rows with one id are one document of the first such text's
     group. Rows with a null id are left out. Other columns are not read.
     """
-    rows = documents.where(F.col(doc_id).isNotNull()).select(
-        F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).cast("string").alias("text")
-    )
-    described = stored(
-        rows.mapInArrow(_describe, "doc_id bigint, n_shingles bigint, name binary, keys array<bigint>"),
-        "signatures",
-    )
-    classes = stored(
-        described.where("n_shingles > 0")
-        .groupBy("name")
-        .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")),
-        "shingle-classes",
-    )
+    size = band_rows(percent)
+    rows = text_rows(documents, doc_id, text)
+    described = describe_sets(rows, lambda own: band_keys(signature(own), size))
+    classes = set_classes(described)
     # Equal sets have equal keys, so every class is in each of its buckets once, however often its rows repeat.
-    members = stored(classes.select("class_id", F.posexplode("keys").alias("band", "bucket")), "band-members")
-    buckets = (
-        members.groupBy("band", "bucket")
-        .agg(
-            F.count(F.lit(1)).alias("size"),
-            F.min("class_id").alias("leader"),
-            F.bit_xor(F.xxhash64("class_id")).alias("who"),
-            F.sum(F.hash("class_id").cast("bigint")).alias("total"),
-        )
-        .where("size > 1")
-    )
-    # Buckets of equal membership need one comparison: the lowest band's. Where two texts share an id,
-    # it cancels out in ``who`` but not in ``total``.
-    once = buckets.groupBy("who", "total", "size", "leader").agg(F.min(F.struct("band", "bucket")).alias("at"))
-    placed = stored(members.join(once.select("at.*", "leader"), ["band", "bucket"]), "placements")
-    sets = stored(_shingle_sets(rows, placed.select("class_id").distinct()), "shingle-sets")
-    repeated = described.groupBy(F.col("doc_id").alias("class_id")).count().where("count > 1").select("class_id")
-    sets = _without_repeats(sets, stored(repeated, "repeated-rows"))
-    near = connected_components(stored(_first_links(placed, sets, percent), "leader-links"))
-    far = connected_components(stored(_further_links(placed, sets, near, percent), "further-links"))
-    merged = far.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    alone = merged.select(F.col("component").alias("node"), "merged")
-    found = (
-        near.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
-        .unionByName(alone.join(near, "node", "left_anti").select("node", F.col("merged").alias("component")))
-    )
-    groups = classes.join(found, F.col("class_id") == F.col("node"), "left").select(
-        "name", "copies", F.coalesce("component", "class_id").alias("component_id")
-    )
-    shingled = described.where("n_shingles > 0").select("doc_id", "n_shingles", "name")
-    grouped = attach_by_key(shingled, groups, "name", "copies", described.count())
-    bare = described.where("n_shingles = 0").select(
-        "doc_id", "n_shingles", F.col("doc_id").alias("component_id")
-    )
-    return (
-        grouped.select("doc_id", "n_shingles", "component_id")
-        .unionByName(bare)
-        .withColumn("kept", F.col("doc_id") == F.col("component_id"))
+    members = stored(classes.select("class_id", F.explode("keys").alias("bucket")), "band-members")
+    return linked_groups(rows, described, classes, members, percent).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id")
     )

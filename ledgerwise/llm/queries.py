@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from ledgerwise.llm.chat import format_chats
 from ledgerwise.llm.decontamination import contamination
 from ledgerwise.llm.exact_duplicates import DigestIndex
+from ledgerwise.llm.filter_audit import audit_filters
+from ledgerwise.llm.jaccard_join import similar_texts
 from ledgerwise.llm.languages import fit_text_model, identify_languages
 from ledgerwise.llm.mixing import balanced_weights, mix_sources
 from ledgerwise.llm.near_duplicates import near_duplicate_groups
+from ledgerwise.llm.prefix_trie import conversation_trie
 from ledgerwise.llm.tables import new_folder
 from ledgerwise.llm.token_counts import count_tokens, read_vocabulary
 from ledgerwise.llm.toxicity import fit_toxicity
@@ -118,3 +121,18 @@ def mixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """A training order of all documents in which large sources are damped."""
     documents = _table(spark, data_dir, "documents")
     return mix_sources(documents, balanced_weights(documents))
+
+
+def shared_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What regrown conversations have in common, as a prefix trie."""
+    return conversation_trie(_table(spark, data_dir, "conversations"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document over links of at least 80 percent similarity; none is missed."""
+    return similar_texts(_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order."""
+    return audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))

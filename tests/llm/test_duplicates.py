@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from ledgerwise.llm import near_duplicates as N
+from ledgerwise.llm import similar_sets
 from ledgerwise.llm.exact_duplicates import DigestIndex
 from ledgerwise.llm.wordhash import hash_words
 
@@ -53,7 +54,7 @@ def odd_texts():
 
 
 def test_near_groups_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(N, "BLOCK", 3)
+    monkeypatch.setattr(similar_sets, "BLOCK", 3)
     rows = odd_texts()
     got = N.near_duplicate_groups(with_clashing_columns(spark, rows)).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == near_groups(rows)
