@@ -4,11 +4,13 @@ Operators that search for similar texts differ in how they put likely partners i
 buckets. What follows is the same for all, and lives here:
 
 1. Texts with equal shingle sets are one class, named by its smallest document id.
-2. Every class is first compared with one leader, the smallest class it shares a bucket
-   with. That is one comparison per class, however large a group is.
+2. Each bucket has a leader, its smallest class. Every class is first compared with the
+   leader it shares most buckets with. That is one comparison per class, however large a
+   group is.
 3. Buckets whose members are not all joined by then are compared in blocks of bounded size.
-   Only links that join something new are reported, and pairs are skipped only when a lower
-   bound of their difference rules them out.
+   Short parity marks give a lower bound of how much two sets differ. Full sets are fetched
+   only for classes with a partner that this bound doesn't rule out, and only links that join
+   something new are reported.
 4. Links connect classes; every document takes its class's component.
 """
 
@@ -30,7 +32,7 @@ BLOCK = 1000
 """Classes of one bucket compared at a time: bounds a task's memory to two blocks of sets."""
 
 ID_BITS = 25
-PARITY_BITS = 4096
+PARITY_BITS = 2048
 
 
 def text_rows(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -82,7 +84,7 @@ def set_classes(described: DataFrame) -> DataFrame:
 
 
 def _wanted_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """class_id and shingles of the wanted documents, and of few others.
+    """The shingle sets of the wanted documents, and of few others, with their sizes and parity marks.
 
     A bitmap of fixed size tells which ids are wanted, so that no text is shuffled.
     """
@@ -102,13 +104,19 @@ def _wanted_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         for batch in small_batches(batches):
             at = batch.column("place").to_numpy()
             chosen = batch.filter(pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1))
-            own = [x.tobytes() for x in text_sets(chosen.column("text"))]
-            yield pa.RecordBatch.from_arrays(
-                [chosen.column("class_id"), pa.array(own, pa.binary())], ["class_id", "shingles"]
+            own = list(text_sets(chosen.column("text")))
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "class_id": chosen.column("class_id"),
+                    "size": pa.array([len(x) for x in own], pa.int64()),
+                    "mark": pa.array([parity(x).tobytes() for x in own], pa.binary()),
+                    "shingles": pa.array([x.tobytes() for x in own], pa.binary()),
+                }
             )
 
     ids = rows.select(F.col("doc_id").alias("class_id"), "text")
-    return ids.select("class_id", place.alias("place"), "text").mapInArrow(build, "class_id bigint, shingles binary")
+    columns = "class_id bigint, size bigint, mark binary, shingles binary"
+    return ids.select("class_id", place.alias("place"), "text").mapInArrow(build, columns)
 
 
 def _without_repeats(sets: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -163,27 +171,47 @@ def _leader_links(percent: int):
     return compare
 
 
+def _partners(key, table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each class of a block's left part: the classes to compare it with and the components.
+
+    The caller may join components in the array it gets.
+    """
+    left, right = key[1].as_py(), key[2].as_py()
+    part = table.column("part").to_numpy()
+    root = table.column("component").to_numpy().copy()
+    for i in np.flatnonzero(part == left):
+        open_ = root != root[i]
+        if left == right:
+            open_[: i + 1] = False
+        else:
+            open_ &= part != left
+        yield i, np.flatnonzero(open_), root
+
+
+def _possible(percent: int):
+    def compare(key, table):
+        """The block's rows that the parity marks don't rule out as partners of another component."""
+        sizes = table.column("size").to_numpy()
+        marks = np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint64).reshape(len(sizes), -1)
+        wanted = np.zeros(len(sizes), dtype=bool)
+        for i, others, _ in _partners(key, table):
+            differing = np.bitwise_count(marks[others] ^ marks[i]).sum(axis=1, dtype=np.int64)
+            likely = others[differing * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]
+            wanted[likely] = True
+            wanted[i] |= len(likely) > 0
+        return table.filter(pa.array(wanted)).select(["class_id", "component", "bucket", "part", "left", "right"])
+
+    return compare
+
+
 def _block_links(percent: int):
     def compare(key, table):
         """Links between components that this block is the first to join."""
-        left, right = key[1].as_py(), key[2].as_py()
-        part = table.column("part").to_numpy()
         component = table.column("component").to_numpy()
         sets = _as_sets(table)
-        sizes = np.array([len(x) for x in sets])
-        marks = np.stack([parity(x) for x in sets])
         found: list[tuple[int, int]] = []
-        root = component.copy()
-        for i in np.flatnonzero(part == left):
-            open_ = root != root[i]
-            if left == right:
-                open_[: i + 1] = False
-            else:
-                open_ &= part != left
-            others = np.flatnonzero(open_)
-            differing = np.bitwise_count(marks[others] ^ marks[i]).sum(axis=1, dtype=np.int64)
-            likely = others[differing * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]
-            for j in likely:
+        for i, others, root in _partners(key, table):
+            for j in others:
                 if root[i] != root[j] and jaccard_at_least(sets[i], sets[j], percent):
                     found.append((component[i], component[j]))
                     root[root == root[j]] = root[i]
@@ -193,8 +221,10 @@ def _block_links(percent: int):
 
 
 def _first_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of every class to the smallest class it shares a bucket with, where they hold."""
-    followers = stored(placed.where("class_id <> leader").groupBy("class_id").agg(F.min("leader").alias("leader")), "followers")
+    """Links of every class to the leader it shares most buckets with, where they hold."""
+    shared = placed.where("class_id <> leader").groupBy("class_id", "leader").agg(F.sum("buckets").alias("buckets"))
+    followers = shared.groupBy("class_id").agg(F.min(F.struct(-F.col("buckets"), "leader"))["leader"].alias("leader"))
+    followers = stored(followers, "followers")
     leaders = followers.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
     # A leader with many followers is sent to several tasks; its followers go to one each.
     rows = (
@@ -205,6 +235,7 @@ def _first_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             leaders.select("leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("leader").alias("class_id"))
         )
     )
+    sets = sets.select("class_id", "shingles")
     return rows.join(sets, "class_id").groupBy("leader", "part").applyInArrow(_leader_links(percent), "a bigint, b bigint")
 
 
@@ -249,7 +280,11 @@ def _further_links(placed: DataFrame, sets: DataFrame, joined: DataFrame, percen
             F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
         )
     )
-    return blocks.join(sets, "class_id").groupBy("bucket", "left", "right").applyInArrow(_block_links(percent), "a bigint, b bigint")
+    marked = blocks.join(sets.select("class_id", "size", "mark"), "class_id").groupBy("bucket", "left", "right")
+    columns = "class_id bigint, component bigint, bucket bigint, part int, left int, right int"
+    possible = stored(marked.applyInArrow(_possible(percent), columns).distinct(), "possible-partners")
+    whole = possible.join(sets.select("class_id", "shingles"), "class_id").groupBy("bucket", "left", "right")
+    return whole.applyInArrow(_block_links(percent), "a bigint, b bigint")
 
 
 def linked_groups(rows: DataFrame, described: DataFrame, classes: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -271,10 +306,12 @@ def linked_groups(rows: DataFrame, described: DataFrame, classes: DataFrame, mem
     )
     # Buckets of equal membership need one comparison. Where two texts share an id, it cancels
     # out in ``who`` but not in ``total``.
-    once = buckets.groupBy("who", "total", "size", "leader").agg(F.min("bucket").alias("bucket"))
-    once = stored(once.select("bucket", "leader", "size"), "distinct-buckets")
+    once = buckets.groupBy("who", "total", "size", "leader").agg(
+        F.min("bucket").alias("bucket"), F.count(F.lit(1)).alias("buckets")
+    )
+    once = stored(once.select("bucket", "leader", "size", "buckets"), "distinct-buckets")
     placed = attach_by_key(members, once, "bucket", "size", members.count())
-    placed = stored(placed.select("bucket", "class_id", "leader"), "placements")
+    placed = stored(placed.select("bucket", "class_id", "leader", "buckets"), "placements")
     sets = stored(_wanted_sets(rows, placed.select("class_id").distinct()), "shingle-sets")
     repeated = described.groupBy(F.col("doc_id").alias("class_id")).count().where("count > 1").select("class_id")
     sets = _without_repeats(sets, stored(repeated, "repeated-rows"))
