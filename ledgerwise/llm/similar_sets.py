@@ -4,14 +4,15 @@ Operators that search for similar texts differ in how they put likely partners i
 buckets. What follows is the same for all, and lives here:
 
 1. Texts with equal shingle sets are one class, named by its smallest document id.
-2. Each bucket has a leader, its smallest class. Every class is first compared with the
-   leader it shares most buckets with. That is one comparison per class, however large a
-   group is.
-3. Buckets whose members are not all joined by then are compared in blocks of bounded size.
-   Short parity marks give a lower bound of how much two sets differ. Full sets are fetched
-   only for classes with a partner that this bound doesn't rule out, and only links that join
-   something new are reported.
-4. Links connect classes; every document takes its class's component.
+2. Short parity marks give a lower bound of how much two sets differ, which rules out most
+   chance partners without their full sets.
+3. Each bucket has a leader, its smallest class. Every class is first compared with a few
+   leaders that its mark leaves possible: those it shares most buckets with. That is a fixed
+   number of comparisons per class, however large a group is, and joins up most of each group.
+4. Buckets whose members are not all joined by then are compared in blocks of bounded size.
+   Full sets are fetched only for classes with a possible partner outside their component, and
+   only links that join something new are reported.
+5. Links connect classes; every document takes its class's component.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.components import connected_components
@@ -31,6 +32,9 @@ SHINGLE_WORDS = 5
 BLOCK = 1000
 """Classes of one bucket compared at a time: bounds a task's memory to two blocks of sets."""
 
+LEADERS = 4
+"""Leaders a class is compared with before whole buckets are."""
+
 ID_BITS = 25
 PARITY_BITS = 2048
 
@@ -171,14 +175,65 @@ def _leader_links(percent: int):
     return compare
 
 
-def _partners(key, table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Batches that end where a group of the sorted ``keys`` ends, and the bounds of their groups."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        whole = pa.concat_batches([*rest, batch])
+        change = np.zeros(max(whole.num_rows - 1, 0), dtype=bool)
+        for key in keys:
+            column = whole.column(key).to_numpy(zero_copy_only=False)
+            change |= column[1:] != column[:-1]
+        starts = np.flatnonzero(change) + 1
+        if len(starts):
+            yield whole.slice(0, int(starts[-1])), np.concatenate([[0], starts])
+        rest = [whole.slice(int(starts[-1]) if len(starts) else 0)]
+    if rest and rest[0].num_rows:
+        yield rest[0], np.array([0, rest[0].num_rows])
+
+
+def _by_group(rows: DataFrame, keys: list[str], judge: Callable, columns: str) -> DataFrame:
+    """``rows`` that ``judge`` keeps, given the numpy columns of one group of ``keys`` at a time.
+
+    Cheaper than ``applyInArrow`` where there are very many small groups.
+    """
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, bounds in _runs(batches, keys):
+            numbers = {c: batch.column(c).to_numpy() for c in batch.schema.names if c != "mark"}
+            marks = np.frombuffer(b"".join(batch.column("mark").to_pylist()), np.uint64).reshape(batch.num_rows, -1)
+            wanted = np.zeros(batch.num_rows, dtype=bool)
+            for at, end in zip(bounds[:-1], bounds[1:], strict=True):
+                wanted[at:end] = judge({c: v[at:end] for c, v in numbers.items()}, marks[at:end])
+            yield batch.filter(pa.array(wanted)).select([c.split()[0] for c in columns.split(", ")])
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(select, columns)
+
+
+def _possible(marks: np.ndarray, sizes: np.ndarray, i: int, others: np.ndarray, percent: int) -> np.ndarray:
+    """Which of ``others`` may be similar enough to row i."""
+    differing = np.bitwise_count(marks[others] ^ marks[i]).sum(axis=1, dtype=np.int64)
+    return others[differing * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]
+
+
+def _possible_followers(percent: int):
+    def judge(rows: dict[str, np.ndarray], marks: np.ndarray) -> np.ndarray:
+        wanted = np.zeros(len(marks), dtype=bool)
+        is_leader = rows["class_id"] == rows["leader"]
+        for i in np.flatnonzero(is_leader):
+            wanted[_possible(marks, rows["size"], i, np.flatnonzero(~is_leader), percent)] = True
+        return wanted
+
+    return judge
+
+
+def _partners(rows: dict[str, np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each class of a block's left part: the classes to compare it with and the components.
 
     The caller may join components in the array it gets.
     """
-    left, right = key[1].as_py(), key[2].as_py()
-    part = table.column("part").to_numpy()
-    root = table.column("component").to_numpy().copy()
+    part, left, right = rows["part"], rows["left"][0], rows["right"][0]
+    root = rows["component"].copy()
     for i in np.flatnonzero(part == left):
         open_ = root != root[i]
         if left == right:
@@ -188,20 +243,16 @@ def _partners(key, table: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarra
         yield i, np.flatnonzero(open_), root
 
 
-def _possible(percent: int):
-    def compare(key, table):
-        """The block's rows that the parity marks don't rule out as partners of another component."""
-        sizes = table.column("size").to_numpy()
-        marks = np.frombuffer(b"".join(table.column("mark").to_pylist()), np.uint64).reshape(len(sizes), -1)
-        wanted = np.zeros(len(sizes), dtype=bool)
-        for i, others, _ in _partners(key, table):
-            differing = np.bitwise_count(marks[others] ^ marks[i]).sum(axis=1, dtype=np.int64)
-            likely = others[differing * (100 + percent) <= (100 - percent) * (sizes[others] + sizes[i])]
+def _possible_partners(percent: int):
+    def judge(rows: dict[str, np.ndarray], marks: np.ndarray) -> np.ndarray:
+        wanted = np.zeros(len(marks), dtype=bool)
+        for i, others, _ in _partners(rows):
+            likely = _possible(marks, rows["size"], i, others, percent)
             wanted[likely] = True
             wanted[i] |= len(likely) > 0
-        return table.filter(pa.array(wanted)).select(["class_id", "component", "bucket", "part", "left", "right"])
+        return wanted
 
-    return compare
+    return judge
 
 
 def _block_links(percent: int):
@@ -210,7 +261,7 @@ def _block_links(percent: int):
         component = table.column("component").to_numpy()
         sets = _as_sets(table)
         found: list[tuple[int, int]] = []
-        for i, others, root in _partners(key, table):
+        for i, others, root in _partners({c: table.column(c).to_numpy() for c in ("part", "left", "right", "component")}):
             for j in others:
                 if root[i] != root[j] and jaccard_at_least(sets[i], sets[j], percent):
                     found.append((component[i], component[j]))
@@ -220,14 +271,13 @@ def _block_links(percent: int):
     return compare
 
 
-def _first_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links of every class to the leader it shares most buckets with, where they hold."""
-    shared = placed.where("class_id <> leader").groupBy("class_id", "leader").agg(F.sum("buckets").alias("buckets"))
-    followers = shared.groupBy("class_id").agg(F.min(F.struct(-F.col("buckets"), "leader"))["leader"].alias("leader"))
-    followers = stored(followers, "followers")
+def _beside_leaders(followers: DataFrame) -> DataFrame:
+    """leader, part and class_id of followers and of the leaders themselves.
+
+    A leader with many followers is sent to several tasks; its followers go to one each.
+    """
     leaders = followers.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
-    # A leader with many followers is sent to several tasks; its followers go to one each.
-    rows = (
+    return (
         followers.withColumn("salt", F.pmod(F.xxhash64("class_id"), F.lit(1 << 20)))
         .join(leaders, "leader")
         .select("leader", F.pmod("salt", "parts").cast("int").alias("part"), "class_id")
@@ -235,8 +285,19 @@ def _first_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             leaders.select("leader", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("leader").alias("class_id"))
         )
     )
-    sets = sets.select("class_id", "shingles")
-    return rows.join(sets, "class_id").groupBy("leader", "part").applyInArrow(_leader_links(percent), "a bigint, b bigint")
+
+
+def _first_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of every class to the few leaders that it is most likely similar to, where they hold."""
+    shared = placed.where("class_id <> leader").groupBy("class_id", "leader").agg(F.sum("buckets").alias("buckets"))
+    shared = stored(shared, "shared-leaders")
+    marked = _beside_leaders(shared).join(sets.select("class_id", "size", "mark"), "class_id")
+    possible = _by_group(marked, ["leader", "part"], _possible_followers(percent), "class_id bigint, leader bigint")
+    closest = Window.partitionBy("class_id").orderBy(F.col("buckets").desc(), "leader")
+    ranked = possible.distinct().join(shared, ["class_id", "leader"]).withColumn("place", F.row_number().over(closest))
+    followers = ranked.where(F.col("place") <= LEADERS).select("class_id", "leader")
+    rows = _beside_leaders(stored(followers, "followers")).join(sets.select("class_id", "shingles"), "class_id")
+    return rows.groupBy("leader", "part").applyInArrow(_leader_links(percent), "a bigint, b bigint")
 
 
 def _further_links(placed: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
@@ -280,10 +341,16 @@ def _further_links(placed: DataFrame, sets: DataFrame, joined: DataFrame, percen
             F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
         )
     )
-    marked = blocks.join(sets.select("class_id", "size", "mark"), "class_id").groupBy("bucket", "left", "right")
+    marked = blocks.join(sets.select("class_id", "size", "mark"), "class_id")
     columns = "class_id bigint, component bigint, bucket bigint, part int, left int, right int"
-    possible = stored(marked.applyInArrow(_possible(percent), columns).distinct(), "possible-partners")
-    whole = possible.join(sets.select("class_id", "shingles"), "class_id").groupBy("bucket", "left", "right")
+    possible = _by_group(marked, ["bucket", "left", "right"], _possible_partners(percent), columns)
+    possible = stored(possible.distinct(), "possible-partners")
+    # Members of one group share many buckets. Those with the same classes left need one comparison.
+    block = ["bucket", "left", "right"]
+    who = [F.bit_xor(F.xxhash64("class_id", "part")).alias("who"), F.sum(F.hash("class_id", "part").cast("bigint")).alias("total")]
+    same = possible.groupBy(*block).agg(F.count(F.lit(1)).alias("size"), *who)
+    once = same.groupBy("left", "right", "size", "who", "total").agg(F.min("bucket").alias("bucket")).select(*block)
+    whole = possible.join(once, block).join(sets.select("class_id", "shingles"), "class_id").groupBy(*block)
     return whole.applyInArrow(_block_links(percent), "a bigint, b bigint")
 
 
