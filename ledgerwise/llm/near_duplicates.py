@@ -19,8 +19,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.similar_sets import describe_sets, linked_groups, set_classes, text_rows
-from ledgerwise.llm.tables import stored
+from ledgerwise.llm.similar_sets import class_buckets, describe_sets, linked_groups, set_classes, text_rows
+from ledgerwise.llm.tables import passing, stored
 from ledgerwise.llm.wordhash import mix64
 
 COORDINATES = 128
@@ -85,10 +85,10 @@ def near_duplicate_groups(
     """
     size = band_rows(percent)
     rows = text_rows(documents, doc_id, text)
-    described = describe_sets(rows, lambda own: band_keys(signature(own), size))
-    classes = set_classes(described)
-    # Equal sets have equal keys, so every class is in each of its buckets once, however often its rows repeat.
-    members = stored(classes.select("class_id", F.explode("keys").alias("bucket")), "band-members")
+    with passing(describe_sets(rows, lambda own: band_keys(signature(own), size)), "set-keys") as keyed:
+        described = stored(keyed.drop("keys"), "described-sets")
+        classes = set_classes(described)
+        members = stored(class_buckets(keyed, classes), "band-members")
     return linked_groups(rows, described, classes, members, percent).withColumn(
         "kept", F.col("doc_id") == F.col("component_id")
     )

@@ -74,19 +74,24 @@ def describe_sets(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray])
             )
 
     columns = "doc_id bigint, n_shingles bigint, name binary, keys array<bigint>"
-    return stored(rows.mapInArrow(describe, columns), "described-sets")
+    return rows.mapInArrow(describe, columns)
 
 
 def set_classes(described: DataFrame) -> DataFrame:
-    """One row per distinct shingle set: class_id, how many documents have it, and its buckets."""
+    """One row per distinct shingle set: name, class_id and how many documents have it."""
+    shingled = described.where("n_shingles > 0")
     return stored(
-        described.where("n_shingles > 0")
-        .groupBy("name")
-        .agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies"), F.first("keys").alias("keys")),
-        "set-classes",
+        shingled.groupBy("name").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("copies")), "set-classes"
     )
 
 
+def class_buckets(described: DataFrame, classes: DataFrame) -> DataFrame:
+    """Every class with each of its buckets, once however often its document is repeated."""
+    own = classes.select(F.col("class_id").alias("doc_id"), "name")
+    keys = described.select("doc_id", "name", "keys").join(own, ["doc_id", "name"]).groupBy("doc_id", "name")
+    return keys.agg(F.first("keys").alias("keys")).select(F.col("doc_id").alias("class_id"), F.explode("keys").alias("bucket"))
+
+
 def _wanted_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The shingle sets of the wanted documents, and of few others, with their sizes and parity marks.
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,23 @@ def stored(rows: DataFrame, kind: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def passing(rows: DataFrame, kind: str) -> Iterator[DataFrame]:
+    """``rows`` as ``stored`` gives them, for the length of a ``with`` block.
+
+    The folder made here is deleted when the block ends, so everything built from the table
+    must have been written by then.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, kind)
+    try:
+        rows.write.parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def attach_by_key(rows: DataFrame, groups: DataFrame, key: str, size: str, total: int) -> DataFrame:
     """``rows`` joined to their group's row, without sending a hot key to one task.
 
