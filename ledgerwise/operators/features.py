@@ -116,10 +116,15 @@ def _split_features(
     grouped rows, one per customer, are then expanded to one row per split.
     """
     day = F.col("purchase_date")
+    # The dates of the splits become columns first: Spark refuses subqueries inside aggregate
+    # functions when the ledger comes from a step with random order.
+    dates = {f"c{i}": split.cutoff for i, split in enumerate(splits)}
+    dates |= {f"e{i}": split.end for i, split in enumerate(splits) if split.end is not None}
+    ledger = ledger.select("customer_id", "purchase_date", "price", *[date.alias(name) for name, date in dates.items()])
     sides = []
-    for split in splits:
-        ahead = day > split.cutoff
-        sides.append((day <= split.cutoff, ahead if split.end is None else ahead & (day <= split.end)))
+    for i, split in enumerate(splits):
+        ahead = day > F.col(f"c{i}")
+        sides.append((day <= F.col(f"c{i}"), ahead if split.end is None else ahead & (day <= F.col(f"e{i}"))))
     # The latest history date of anyone, per split.
     anchors = ledger.agg(
         F.struct(*[F.max(F.when(past, day)).alias(f"a{i}") for i, (past, _) in enumerate(sides)])

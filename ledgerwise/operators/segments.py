@@ -283,7 +283,8 @@ def probability_calibration(predictions: DataFrame, bands: int = 10) -> DataFram
         F.count(F.lit(1)).alias("customers"),
         F.avg("pred_prob").alias("mean_prob"),
         F.avg(F.col("spend_90_flag").cast("double")).alias("buy_rate"),
-        F.avg("spend_90_total").alias("mean_spend"),
+        # Summed as decimals, so that the mean doesn't depend on the order of rows.
+        (F.sum(F.col("spend_90_total").cast("decimal(28,2)")).cast("double") / F.count(F.lit(1))).alias("mean_spend"),
     )
 
 

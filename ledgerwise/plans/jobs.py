@@ -350,7 +350,7 @@ def ltv_model_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def sixty_day_ltv_run(spark: SparkSession, data_dir: str, horizon: int = 60) -> DataFrame:
     """The whole training run for another horizon: models, importances, segments and their download.
 
-    Customers who spent no more than predicted are exported as CSV, in parts written side by side.
+    Customers who spent no more than predicted are exported as one CSV file.
     """
     root = _run_dir(spark, "ltv", f"{data_dir}/purchases.parquet")
     run = LtvRun(_ledger(spark, data_dir), root, horizon=horizon)
@@ -360,20 +360,19 @@ def sixty_day_ltv_run(spark: SparkSession, data_dir: str, horizon: int = 60) ->
         *feature_table_columns(horizon), "pred_spend", "pred_prob", segments.RESIDUAL, "at_risk", "missed"
     )
     download = f"{run.root}/download-{uuid.uuid4().hex}"
-    export_segment_csv(segments.residual_segment(flagged, 0.0), download)
+    export_segment_csv(segments.residual_segment(flagged, 0.0), download, single_file=True)
     return flagged
 
 
 def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train as of 90 days earlier, then score and judge the latest 90 days.
 
-    The ledger is cut at the current cutoff before training, so no model sees the spend it
-    is judged on. Next to the scored customers, a report holds the mean absolute error and
+    The models are trained on the feature table whose 90 target days end at the current
+    cutoff, so they never see the spend they are judged on. Next to the scored customers, a report holds the mean absolute error and
     the AUC on the training rows and on the later ones.
     """
     ledger = _ledger(spark, data_dir)
-    earlier = ledger.where(F.col("purchase_date") <= features.cutoff_date(ledger))
-    run = LtvRun(earlier, _run_dir(spark, "backtest", f"{data_dir}/purchases.parquet"))
+    run = LtvRun(ledger, _run_dir(spark, "backtest", f"{data_dir}/purchases.parquet"), origin=1)
     store = TableStore(spark, f"{run.root}/evaluation-{uuid.uuid4().hex}")
     scored = run.scored(_model_features(spark, data_dir))
     store.save("scored", scored.select(*FEATURE_TABLE_COLUMNS, "pred_spend", "pred_prob"))
@@ -381,6 +380,14 @@ def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.load("scored")
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What raises and lowers each customer's predicted spend and odds of a purchase."""
+    run = ltv_run(spark, data_dir)
+    rows = run.predictions
+    spend, purchase = (M.score_explanations(rows, run.model(name), name) for name in ("spend", "purchase"))
+    return spend.unionByName(purchase)
+
+
 def saved_model_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload both saved tuned models and score the feature table from its four features."""
     run = ltv_run(spark, data_dir)

@@ -1,25 +1,24 @@
 """The whole training run: clean ledger to saved predictions, importances and models.
 
 Every output is a step of its own that is built when first asked for and kept below the
-run's folder: the feature table, one learning-rate search with its refitted model per
-target, the predictions, and one importance table per model. Asking for the spend search
-therefore doesn't train the purchase model. Each fold score is recorded when its fit ends,
-so a stopped search goes on where it was.
+run's folder: the feature table, one learning-rate search with its tuned model per target,
+the predictions, and one importance table per model. Asking for the spend search therefore
+doesn't train the purchase model; what needs both trains them side by side.
 """
 
 from __future__ import annotations
 
-import uuid
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.operators.features import feature_table
+from ledgerwise.operators.features import backtest_feature_tables, feature_table
 from ledgerwise.plans import models as M
+from ledgerwise.plans.boosting import BoostedTrees
 from ledgerwise.plans.storage import ModelStore
-from ledgerwise.plans.workspace import published, settings_key, table_exists
-from ledgerwise.schemas import LEDGER
+from ledgerwise.plans.workspace import published, settings_key
+from ledgerwise.schemas import LEDGER, feature_table_columns
 from ledgerwise.sources.purchases import complete_rows
 
 MODELS = ("spend", "purchase")
@@ -34,7 +33,10 @@ def validate_ledger(ledger: DataFrame) -> DataFrame:
 
 
 class LtvRun:
-    """A training run over one ledger, kept below ``root``; other settings are another run."""
+    """A training run over one ledger, kept below ``root``; other settings are another run.
+
+    ``origin`` is how many horizons before the latest date the targets end.
+    """
 
     def __init__(
         self,
@@ -43,14 +45,15 @@ class LtvRun:
         rates=M.RATES,
         k: int = 5,
         settings: M.TreeSettings = M.TreeSettings(),
-        parallelism: int = 8,
         horizon: int = 90,
+        origin: int = 0,
     ):
         self.ledger = ledger
         self.spark = ledger.sparkSession
         self.horizon = horizon
-        self.rates, self.k, self.settings, self.parallelism = tuple(map(float, rates)), k, settings, parallelism
-        self.root = f"{root}/run-{settings_key(self.rates, k, settings, horizon)}"
+        self.origin = origin
+        self.rates, self.k, self.settings = tuple(map(float, rates)), k, settings
+        self.root = f"{root}/run-{settings_key(self.rates, k, settings, horizon, origin)}"
 
     def _table(self, name: str, build) -> DataFrame:
         folder = published(self.spark, f"{self.root}/{name}", lambda to: build().write.parquet(to))
@@ -59,32 +62,35 @@ class LtvRun:
     @property
     def features(self) -> DataFrame:
         """The feature table of the ledger, in as many files as its size calls for."""
-        return self._table("features", lambda: feature_table(validate_ledger(self.ledger), self.horizon).hint("rebalance"))
 
-    def _search_folder(self, name: str) -> str:
-        progress = f"{self.root}/progress_{name}"
+        def build() -> DataFrame:
+            ledger = validate_ledger(self.ledger)
+            if not self.origin:
+                return feature_table(ledger, self.horizon)
+            tables = backtest_feature_tables(ledger, self.origin + 1, self.horizon)
+            return tables.where(F.col("origin") == self.origin).select(feature_table_columns(self.horizon))
 
-        def record(rate: float, fold: int, score: float) -> None:
-            row = self.spark.createDataFrame([(rate, fold, score)], "rate double, fold int, score double")
-            # Fits end at the same time, so each score has a folder of its own.
-            row.coalesce(1).write.parquet(f"{progress}/fit={uuid.uuid4().hex}")
+        return self._table("features", lambda: build().hint("rebalance"))
 
+    def _search_folder(self, name: str) -> str:
         def search(folder: str) -> None:
-            finished = {}
-            if table_exists(self.spark, progress):
-                finished = {(r["rate"], r["fold"]): r["score"] for r in self.spark.read.parquet(progress).collect()}
             tune = M.tune_spend_model if name == "spend" else M.tune_purchase_model
             rows = self._table(
                 f"training_{name}", lambda: M.with_folds(name, self.features, self.k, self.horizon).hint("rebalance")
             )
-            options = {"horizon": self.horizon, "finished": finished, "on_score": record}
-            tuned = tune(rows, self.rates, self.k, self.settings, self.parallelism, **options)
+            tuned = tune(rows, self.rates, self.k, self.settings, self.horizon)
             ModelStore(folder).save("model", tuned.model)
             tuned.summary.write.parquet(f"{folder}/summary")
             tuned.fold_scores.write.parquet(f"{folder}/fold_scores")
 
         return published(self.spark, f"{self.root}/search_{name}", search)
 
+    def _both_searches(self) -> list[str]:
+        """The folders of both searches, which run at the same time if they haven't yet."""
+        self.features
+        with ThreadPoolExecutor(len(MODELS)) as pool:
+            return list(pool.map(self._search_folder, MODELS))
+
     def search(self, name: str) -> DataFrame:
         """Mean and spread of the scores per learning rate, and which rate won."""
         return self.spark.read.parquet(f"{self._search_folder(name)}/summary")
@@ -92,11 +98,11 @@ class LtvRun:
     @property
     def fold_scores(self) -> DataFrame:
         """Every fold score of both searches."""
-        spend, purchase = (self.spark.read.parquet(f"{self._search_folder(m)}/fold_scores") for m in MODELS)
+        spend, purchase = (self.spark.read.parquet(f"{folder}/fold_scores") for folder in self._both_searches())
         return spend.unionByName(purchase)
 
-    def model(self, name: str) -> PipelineModel:
-        """The tuned model, refitted on all rows."""
+    def model(self, name: str) -> BoostedTrees:
+        """The tuned model, fitted on all rows."""
         return ModelStore(self._search_folder(name)).load("model")
 
     def importance(self, name: str) -> DataFrame:
@@ -113,4 +119,5 @@ class LtvRun:
 
     def scored(self, features: DataFrame) -> DataFrame:
         """Both scores of any feature table with this run's horizon."""
+        self._both_searches()
         return M.predictions_table(features, self.model("spend"), self.model("purchase"), self.horizon)

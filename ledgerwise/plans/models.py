@@ -1,33 +1,25 @@
-"""Boosted-tree spend and purchase models on MLlib, with cross-validated tuning.
-
-The spend model is a squared-error ``GBTRegressor`` on ``spend_90_total``; the
-purchase model a logistic ``GBTClassifier`` on ``spend_90_flag`` whose score is the
-class-1 probability. Another ``horizon`` trains on the targets of that many days. Both are depth-3, 100-tree ensembles with seed 123 by default,
-wrapped in a ``PipelineModel`` with their feature assembler, so a saved model scores
-any table holding the four features; no label is needed to score.
-
-Tuning fits every (learning rate, fold) pair on the other folds and scores the held
-fold: mean absolute error for spend (lower is better), exact ROC AUC for purchase
-(higher is better). Fits run concurrently from a thread pool, as
-``CrossValidator(parallelism=...)`` does; each fit is a distributed MLlib job. The
-winner, ties going to the smaller rate, is refitted on all rows. Scores are in
-sample: the refitted model scores the rows it was trained on.
+"""Boosted-tree spend and purchase models, with cross-validated tuning.
+
+The spend model fits squared error on ``spend_90_total``, the purchase model logistic loss on
+``spend_90_flag``; its score is the probability of a purchase. Another ``horizon`` trains on
+the targets of that many days. Both are second-order ensembles of 100 trees of depth 3 by
+default (see ``boosting``). A saved model scores any table with the four features.
+
+Tuning fits every learning rate on all but one fold and scores the fold left out: mean
+absolute error for spend (lower is better), exact ROC AUC for purchase (higher is better).
+All these fits, and one per rate on all rows, grow in the same passes over the data, so the
+winner needs no further training. Ties go to the smaller rate. Folds are contiguous and
+training is free of chance, so reruns give the same models. Scores are in sample: the tuned
+model scores the rows it was trained on.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -41,108 +33,53 @@ from pyspark.sql.types import (
 )
 
 from ledgerwise.operators.folds import kfold_assign, stratified_kfold_assign
+from ledgerwise.plans.boosting import BoostedTrees, TreeSettings, fit_together
+from ledgerwise.plans.workspace import stored
 from ledgerwise.schemas import FEATURES, feature_table_columns, target_columns
 
 RATES = (0.01, 0.1, 0.3, 0.5)
+ALL_ROWS = -1
+"""Stands for the held-out fold where a model is fitted on all rows."""
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    """Shape of both ensembles: trees, depth, seed and bins."""
-
-    trees: int = 100
-    depth: int = 3
-    seed: int = 123
-    bins: int = 32
-
-
-def _assembler(out: str) -> VectorAssembler:
-    return VectorAssembler(inputCols=FEATURES, outputCol=out, handleInvalid="error")
-
-
-def spend_model(rate: float = 0.1, settings: TreeSettings = TreeSettings(), horizon: int = 90) -> Pipeline:
-    """Squared-error boosted regression trees on the spend target, scoring ``pred_spend``."""
-    gbt = GBTRegressor(
-        featuresCol="_x_spend",
-        labelCol=target_columns(horizon)[0],
-        predictionCol="pred_spend",
-        lossType="squared",
-        maxDepth=settings.depth,
-        maxIter=settings.trees,
-        maxBins=settings.bins,
-        stepSize=rate,
-        seed=settings.seed,
-        cacheNodeIds=False,
-    )
-    return Pipeline(stages=[_assembler("_x_spend"), gbt])
-
-
-def purchase_model(rate: float = 0.1, settings: TreeSettings = TreeSettings(), horizon: int = 90) -> Pipeline:
-    """Logistic boosted classification trees on the purchase flag; scores ``pred_prob``."""
-    gbt = GBTClassifier(
-        featuresCol="_x_purchase",
-        labelCol=target_columns(horizon)[1],
-        predictionCol="_purchase_class",
-        lossType="logistic",
-        maxDepth=settings.depth,
-        maxIter=settings.trees,
-        maxBins=settings.bins,
-        stepSize=rate,
-        seed=settings.seed,
-        cacheNodeIds=False,
-    )
-    gbt.setProbabilityCol("_purchase_probability").setRawPredictionCol("_purchase_raw")
-    return Pipeline(stages=[_assembler("_x_purchase"), gbt])
-
-
-def score_spend(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def score_spend(model: BoostedTrees, rows: DataFrame) -> DataFrame:
     """``rows`` with ``pred_spend`` added; only the four features are read."""
-    return model.transform(rows).drop("_x_spend")
+    return model.transform(rows, "pred_spend")
 
 
-def score_purchase(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """``rows`` with ``pred_prob``, the class-1 probability, added."""
-    scored = model.transform(rows)
-    return scored.withColumn(
-        "pred_prob", vector_to_array(F.col("_purchase_probability"))[1]
-    ).drop("_x_purchase", "_purchase_class", "_purchase_probability", "_purchase_raw")
+def score_purchase(model: BoostedTrees, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``pred_prob``, the probability of a purchase, added."""
+    return model.transform(rows, "pred_prob")
 
 
 def predictions_table(
-    features: DataFrame, spend: PipelineModel, purchase: PipelineModel, horizon: int = 90
+    features: DataFrame, spend: BoostedTrees, purchase: BoostedTrees, horizon: int = 90
 ) -> DataFrame:
     """Both scores attached to the feature rows: pred_spend, pred_prob, then the features.
 
-    Two map-only transforms; no row is added or lost and no join is needed.
+    Two map-only steps; no row is added or lost and no join is needed.
     """
     scored = score_purchase(purchase, score_spend(spend, features))
     return scored.select("pred_spend", "pred_prob", *feature_table_columns(horizon))
 
 
-def fit_spend(features: DataFrame, rate: float = 0.1, settings: TreeSettings = TreeSettings()):
-    """Fit the spend model on ``features`` and return it."""
-    return spend_model(rate, settings).fit(features)
+def _label(name: str, horizon: int) -> str:
+    return target_columns(horizon)[0 if name == "spend" else 1]
 
 
-def fit_purchase(features: DataFrame, rate: float = 0.1, settings: TreeSettings = TreeSettings()):
-    """Fit the purchase model on ``features`` and return it."""
-    return purchase_model(rate, settings).fit(features)
+def _fit(name: str, features: DataFrame, rate: float, settings: TreeSettings) -> BoostedTrees:
+    rows = features.withColumn("fold", F.lit(0))
+    return fit_together(rows, _label(name, 90), [(rate, ALL_ROWS)], name == "purchase", settings, stored)[0]
 
 
-def _mae(scored: DataFrame, horizon: int) -> float:
-    row = scored.agg(F.avg(F.abs(F.col(target_columns(horizon)[0]) - F.col("pred_spend")))).first()
-    return float(row[0])
+def fit_spend(features: DataFrame, rate: float = 0.1, settings: TreeSettings = TreeSettings()) -> BoostedTrees:
+    """Fit the spend model on ``features`` and return it."""
+    return _fit("spend", features, rate, settings)
 
 
-def _auc(scored: DataFrame, horizon: int) -> float:
-    """Exact ROC AUC of the class-1 probability: ``numBins=0`` turns off binning."""
-    evaluator = BinaryClassificationEvaluator(
-        rawPredictionCol="_purchase_probability",
-        labelCol=target_columns(horizon)[1],
-        metricName="areaUnderROC",
-        numBins=0,
-    )
-    return float(evaluator.evaluate(scored))
+def fit_purchase(features: DataFrame, rate: float = 0.1, settings: TreeSettings = TreeSettings()) -> BoostedTrees:
+    """Fit the purchase model on ``features`` and return it."""
+    return _fit("purchase", features, rate, settings)
 
 
 FOLD_SCORES = StructType(
@@ -168,19 +105,15 @@ SEARCH_SUMMARY = StructType(
 
 @dataclass
 class TunedModel:
-    """Outcome of a grid search: the refitted winner, its rate and every fold score."""
+    """Outcome of a grid search: the winner, its rate and every fold score."""
 
     name: str
-    model: PipelineModel
+    model: BoostedTrees
     best_rate: float
     summary: DataFrame
     fold_scores: DataFrame
 
 
-Scores = dict[tuple[float, int], float]
-"""Score of each finished fit, by learning rate and held-out fold."""
-
-
 def with_folds(name: str, features: DataFrame, k: int, horizon: int = 90) -> DataFrame:
     """Feature rows with the fold that holds each out: contiguous, and stratified for purchases."""
     if name == "spend":
@@ -190,125 +123,99 @@ def with_folds(name: str, features: DataFrame, k: int, horizon: int = 90) -> Dat
     return features.join(folds.select("customer_id", "fold"), "customer_id")
 
 
-def _search(
-    name: str,
-    features: DataFrame,
-    rates,
-    k: int,
-    settings: TreeSettings,
-    parallelism: int,
-    finished: Scores | None = None,
-    on_score: Callable[[float, int, float], None] | None = None,
-    horizon: int = 90,
-) -> TunedModel:
-    """Score all rates on all folds, then refit the winner.
+def _held_out(data: DataFrame, label: str, by_fold: dict[int, list[BoostedTrees]]) -> DataFrame:
+    """fold, rate number, score and label of every row, scored by the models that never saw it."""
+
+    def predict(x: pd.DataFrame) -> pd.Series:
+        fold, values = x["fold"].to_numpy(), x[FEATURES].to_numpy(dtype=float)
+        scores = np.zeros((len(x), len(next(iter(by_fold.values())))))
+        for own in np.unique(fold):
+            rows = fold == own
+            scores[rows] = np.stack([m.predictions(values[rows]) for m in by_fold[own]], axis=1)
+        return pd.Series(list(scores))
+
+    scores = F.pandas_udf(predict, "array<double>")(F.struct(*FEATURES, "fold"))
+    return data.select("fold", F.col(label).cast("double").alias("label"), F.posexplode(scores).alias("rate", "score"))
+
+
+def mean_errors(scored: DataFrame) -> DataFrame:
+    """Mean absolute error per fold and rate."""
+    return scored.groupBy("fold", "rate").agg(F.avg(F.abs(F.col("label") - F.col("score"))).alias("value"))
+
+
+def exact_aucs(scored: DataFrame) -> DataFrame:
+    """Exact area under the ROC curve per fold and rate, ties counting half; 0.5 if a class is absent.
 
-    ``features`` may already have its folds. Each boosting step is a few jobs over all
-    partitions, so a table written with as many files as its size calls for trains much
-    faster than the many small partitions of a fresh join. Fits in ``finished`` are not
-    repeated, and ``on_score`` is told every new one, so that a caller can take up a
-    stopped search where it ended.
+    Rows are first counted per distinct score. Trees give few of those, so the running sums
+    are short however many customers there are.
     """
+    counts = scored.groupBy("fold", "rate", "score").agg(
+        F.count_if(F.col("label") > 0).alias("buyers"), F.count_if(F.col("label") <= 0).alias("others")
+    )
+    above = Window.partitionBy("fold", "rate").orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    ahead = F.coalesce(F.sum("buyers").over(above), F.lit(0)) + F.col("buyers") / 2
+    pairs = F.sum("buyers") * F.sum("others")
+    return (
+        counts.withColumn("won", F.col("others") * ahead)
+        .groupBy("fold", "rate")
+        .agg(F.when(pairs > 0, F.sum("won") / pairs).otherwise(0.5).alias("value"))
+    )
+
+
+def _search(
+    name: str, features: DataFrame, rates, k: int, settings: TreeSettings, horizon: int = 90
+) -> TunedModel:
+    """Score all rates on all folds and keep the winner. ``features`` may already have its folds."""
     spark: SparkSession = features.sparkSession
-    data = features if "fold" in features.columns else with_folds(name, features, k, horizon)
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    build = spend_model if name == "spend" else purchase_model
-    metric = "mae" if name == "spend" else "auc"
-    results: Scores = dict(finished or {})
-    try:
-        sizes = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if len(sizes) < k or min(sizes.values()) == 0:
-            raise ValueError(f"{name} tuning needs at least one row in each of {k} folds")
-
-        def run(task: tuple[float, int]) -> None:
-            rate, fold = task
-            scored = build(rate, settings, horizon).fit(data.where(F.col("fold") != fold)).transform(
-                data.where(F.col("fold") == fold)
-            )
-            results[task] = _mae(scored, horizon) if name == "spend" else _auc(scored, horizon)
-            if on_score:
-                on_score(rate, fold, results[task])
-
-        tasks = [(float(r), f) for r in rates for f in range(k)]
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            list(pool.map(run, [t for t in tasks if t not in results]))
-
-        means = {float(r): sum(results[float(r), f] for f in range(k)) / k for r in rates}
-        stds = {r: math.sqrt(sum((results[r, f] - means[r]) ** 2 for f in range(k)) / k) for r in means}
-        sign = 1 if name == "spend" else -1
-        best = min(means, key=lambda r: (sign * means[r], r))
-        model = build(best, settings, horizon).fit(data)
-    finally:
-        data.unpersist()
+    data = features if "fold" in features.columns else stored(with_folds(name, features, k, horizon), "folds")
+    label, rates = _label(name, horizon), [float(r) for r in rates]
+    sizes = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+    if len(sizes) < k:
+        raise ValueError(f"{name} tuning needs at least one row in each of {k} folds")
+    fits = [(rate, fold) for rate in rates for fold in (*range(k), ALL_ROWS)]
+    models = dict(zip(fits, fit_together(data, label, fits, name == "purchase", settings, stored), strict=True))
+
+    scored = _held_out(data, label, {fold: [models[rate, fold] for rate in rates] for fold in range(k)})
+    values = (mean_errors if name == "spend" else exact_aucs)(scored).collect()
+    results = {(rates[r["rate"]], r["fold"]): r["value"] for r in values}
+    means = {r: sum(results[r, f] for f in range(k)) / k for r in rates}
+    stds = {r: math.sqrt(sum((results[r, f] - means[r]) ** 2 for f in range(k)) / k) for r in rates}
+    sign = 1 if name == "spend" else -1
+    best = min(means, key=lambda r: (sign * means[r], r))
     summary = spark.createDataFrame([(r, means[r], stds[r], r == best) for r in sorted(means)], SEARCH_SUMMARY)
+    metric = "mae" if name == "spend" else "auc"
     fold_scores = spark.createDataFrame(
-        [(name, rate, fold, int(sizes[fold]), metric, results[rate, fold]) for rate, fold in tasks], FOLD_SCORES
+        [(name, r, f, int(sizes[f]), metric, results[r, f]) for r in rates for f in range(k)], FOLD_SCORES
     )
-    return TunedModel(name, model, best, summary, fold_scores)
+    return TunedModel(name, models[best, ALL_ROWS], best, summary, fold_scores)
 
 
 def tune_spend_model(
-    features: DataFrame,
-    rates=RATES,
-    k: int = 5,
-    settings: TreeSettings = TreeSettings(),
-    parallelism: int = 4,
-    **options,
+    features: DataFrame, rates=RATES, k: int = 5, settings: TreeSettings = TreeSettings(), horizon: int = 90
 ) -> TunedModel:
-    """Grid search of the spend model's learning rate by k-fold MAE, then refit.
-
-    ``options`` takes ``horizon``, ``finished`` and ``on_score``, see ``_search``.
-    """
-    return _search("spend", features, rates, k, settings, parallelism, **options)
+    """Grid search of the spend model's learning rate by k-fold mean absolute error."""
+    return _search("spend", features, rates, k, settings, horizon)
 
 
 def tune_purchase_model(
-    features: DataFrame,
-    rates=RATES,
-    k: int = 5,
-    settings: TreeSettings = TreeSettings(),
-    parallelism: int = 4,
-    **options,
+    features: DataFrame, rates=RATES, k: int = 5, settings: TreeSettings = TreeSettings(), horizon: int = 90
 ) -> TunedModel:
-    """Grid search of the purchase model's learning rate by stratified k-fold AUC, then refit.
-
-    ``options`` takes ``horizon``, ``finished`` and ``on_score``, see ``_search``.
-    """
-    return _search("purchase", features, rates, k, settings, parallelism, **options)
-
-
-def tree_nodes(spark: SparkSession, model_path: str, stage: int = 1) -> DataFrame:
-    """Split nodes of a saved boosted-tree stage: feature index, gain and row count.
-
-    Reads the node table the MLlib tree writer stores under ``data/``; internal
-    nodes are those with a left child.
-    """
-    meta = spark.read.json(f"{model_path}/metadata")
-    stage_uid = meta.select(F.col("paramMap.stageUids")[stage]).first()[0]
-    nodes = spark.read.parquet(f"{model_path}/stages/{stage}_{stage_uid}/data")
-    return nodes.where(F.col("nodeData.leftChild") >= 0).select(
-        "treeID",
-        F.col("nodeData.split.featureIndex").alias("feature_index"),
-        F.col("nodeData.gain").alias("gain"),
-        F.col("nodeData.rawCount").alias("raw_count"),
-    )
+    """Grid search of the purchase model's learning rate by stratified k-fold AUC."""
+    return _search("purchase", features, rates, k, settings, horizon)
 
 
 def feature_importance(spark: SparkSession, model_path: str, model_name: str) -> DataFrame:
     """Gain importance of a saved model: mean loss reduction per split and share of total.
 
-    A node's loss reduction is its impurity gain times its row count. ``value`` is the
-    mean over the splits on a feature, not normalised; ``share`` is the feature's total
-    over the model's total. Features never split on are absent.
+    ``value`` is the mean gain of the splits on a feature, not normalised; ``share`` is the
+    feature's total over the model's total. Features never split on are absent.
     """
-    names = F.element_at(F.array(*[F.lit(c) for c in FEATURES]), F.col("feature_index") + 1)
+    names = F.element_at(F.array(*[F.lit(c) for c in FEATURES]), F.col("feature") + 1)
     per_feature = (
-        tree_nodes(spark, model_path)
+        spark.read.parquet(model_path)
+        .where("tree >= 0 and feature >= 0")
         .groupBy(names.alias("feature"))
-        .agg(
-            F.avg(F.col("gain") * F.col("raw_count")).alias("value"),
-            F.sum(F.col("gain") * F.col("raw_count")).alias("_total"),
-        )
+        .agg(F.avg("gain").alias("value"), F.sum("gain").alias("_total"))
     )
     whole = Window.partitionBy()
     ranked = Window.orderBy(F.col("value").desc(), F.col("feature"))
@@ -320,3 +227,19 @@ def feature_importance(spark: SparkSession, model_path: str, model_name: str) ->
         (F.col("_total") / F.sum("_total").over(whole)).alias("share"),
         F.row_number().over(ranked).cast("bigint").alias("rank"),
     )
+
+
+def score_explanations(rows: DataFrame, model: BoostedTrees, name: str) -> DataFrame:
+    """How far each feature raises or lowers every customer's score: model, customer_id, score, base and effects.
+
+    The score is the predicted spend, or the log-odds of a purchase. ``base`` is the score
+    with no feature known; the effects are Shapley values and make up the rest.
+    """
+    columns = ["score", "base", *[f"{f}_effect" for f in FEATURES]]
+
+    def explain(x: pd.DataFrame) -> pd.DataFrame:
+        values = x.to_numpy(dtype=float)
+        return pd.DataFrame(np.column_stack([model.scores(values), model.effects(values)]), columns=columns)
+
+    parts = F.pandas_udf(explain, ", ".join(f"{c} double" for c in columns))(F.struct(*FEATURES))
+    return rows.select(F.lit(name).alias("model"), "customer_id", parts.alias("of")).select("model", "customer_id", "of.*")

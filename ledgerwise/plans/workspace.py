@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 WORK_DIR_KEY = "spark.ledgerwise.work_dir"
 
-RULES_VERSION = 2
+RULES_VERSION = 3
 """Raised with every change that makes stored tables outdated, such as a new cleaning rule."""
 
 
@@ -62,6 +62,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def stored(rows: DataFrame, kind: str = "step") -> DataFrame:
+    """``rows`` written to a fresh folder of the shared storage and read back."""
+    path = f"{work_root(rows.sparkSession)}/ledgerwise/{kind}-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _finished(spark: SparkSession, path: str) -> str | None:
     try:
         marks = spark.read.parquet(f"{path}/finished")

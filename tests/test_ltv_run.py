@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from ledgerwise import schemas
 from ledgerwise.operators import segments
-from ledgerwise.operators.features import cutoff_date, feature_table
+from ledgerwise.operators.features import feature_table
 from ledgerwise.plans import jobs
 from ledgerwise.plans import models as M
 from ledgerwise.plans.ltv_run import LtvRun
-from ledgerwise.plans.storage import export_segment_csv
+from ledgerwise.plans.storage import ModelStore, TableStore, export_segment_csv
 from ledgerwise.plans.workspace import published
 
-SMALL = {"rates": (0.1, 0.5), "k": 2, "settings": M.TreeSettings(trees=2), "parallelism": 2}
+SMALL = {"rates": (0.1, 0.5), "k": 2, "settings": M.TreeSettings(trees=2)}
 
 
 @pytest.fixture()
@@ -31,23 +31,13 @@ def ledger(spark):
     return spark.createDataFrame(rows, schemas.LEDGER)
 
 
-def test_a_stopped_search_goes_on_where_it_was(ledger, scratch, monkeypatch):
-    fits, score = [], M._mae
-
-    def stops_at_the_third(scored, horizon):
-        fits.append(1)
-        if len(fits) == 3:
-            raise RuntimeError("stopped")
-        return score(scored, horizon)
-
-    monkeypatch.setattr(M, "_mae", stops_at_the_third)
-    run = LtvRun(ledger, scratch, **{**SMALL, "parallelism": 1})
-    with pytest.raises(RuntimeError):
+def test_a_stopped_search_leaves_nothing_behind_that_is_trusted(ledger, scratch, monkeypatch):
+    run, save = LtvRun(ledger, scratch, **SMALL), ModelStore.save
+    monkeypatch.setattr(ModelStore, "save", lambda *args: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
         run.search("spend")
+    monkeypatch.setattr(ModelStore, "save", save)
     assert run.search("spend").count() == 2
-    assert len(fits) == 3 + 2  # four fits in all, of which two had finished
-    run.search("spend")
-    assert len(fits) == 5
 
 
 def test_outputs_reload_and_other_settings_are_another_run(ledger, scratch):
@@ -70,13 +60,12 @@ def test_another_horizon_trains_scores_and_segments(ledger, scratch):
 
 
 def test_scores_of_a_later_period_ignore_what_happened_in_it(ledger, scratch):
-    """Models trained up to the cutoff give the same scores whatever is spent after it."""
+    """Models trained on the period before give the same scores whatever is spent after the cutoff."""
     cutoff = dt.date(2022, 1, 5) + dt.timedelta(days=240 - 90)
     raised = ledger.withColumn("price", F.expr(f"cast(if(purchase_date > '{cutoff}', price * 9, price) as decimal(18,2))"))
     scores = []
     for name, rows in (("plain", ledger), ("raised", raised)):
-        earlier = rows.where(F.col("purchase_date") <= cutoff_date(rows))
-        run = LtvRun(earlier, f"{scratch}/{name}", **SMALL)
+        run = LtvRun(rows, f"{scratch}/{name}", **SMALL, origin=1)
         later = run.scored(feature_table(rows))
         scores.append(sorted((r.customer_id, r.pred_spend, r.pred_prob) for r in later.collect()))
         report = {r["rows"]: r for r in segments.score_report({"training": run.predictions, "test": later}).collect()}
@@ -84,6 +73,17 @@ def test_scores_of_a_later_period_ignore_what_happened_in_it(ledger, scratch):
     assert scores[0] == scores[1]
 
 
+def test_a_save_that_stops_halfway_keeps_the_earlier_table(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.save("t", spark.range(5))
+    fails = spark.range(8).select(F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error(F.lit("stopped"))).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.save("t", fails)
+    assert store.load("t").count() == 5
+    store.save("t", store.load("t").union(spark.range(5, 7)))
+    assert store.load("t").count() == 7 and len(store.versions("t")) == 2
+
+
 def test_a_half_written_output_is_built_again(spark, scratch):
     def stops(folder):
         spark.range(3).write.parquet(folder)
@@ -96,35 +96,14 @@ def test_a_half_written_output_is_built_again(spark, scratch):
     assert published(spark, scratch, stops) == folder
 
 
-def test_the_download_of_a_run_is_written_in_parts(spark, scratch, monkeypatch):
-    columns = [*schemas.feature_table_columns(60)[1:], "pred_spend", "pred_prob"]
-    customers = spark.range(400).repartition(4).select(F.col("id").alias("customer_id"), *(F.lit(1.0).alias(c) for c in columns))
-
-    class TrainedRun:
-        root, predictions = scratch, customers
-
-        def __init__(self, *args, **kwargs):
-            pass
-
-        def importance(self, name):
-            pass
-
-    exports = []
-    monkeypatch.setattr(jobs, "LtvRun", TrainedRun)
-    monkeypatch.setattr(jobs, "_ledger", lambda *args: None)
-    monkeypatch.setattr(jobs, "_run_dir", lambda *args: scratch)
-    monkeypatch.setattr(jobs, "export_segment_csv", lambda *args, **more: exports.append(export_segment_csv(*args, **more)))
-    jobs.sixty_day_ltv_run(spark, "unused")
-    assert exports[0].count() == 400
-    assert len(exports[0].inputFiles()) == 4
-
-
 @pytest.mark.parametrize("single_file", [True, False])
 def test_exported_csv_reads_back(spark, scratch, single_file):
     rows = spark.createDataFrame([(1, -5.5, "a,b"), (2, None, 'say "so"')], "id bigint, delta double, note string")
     back = export_segment_csv(rows.repartition(2), f"{scratch}/csv", single_file)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
     assert len(back.inputFiles()) == (1 if single_file else 2)
+    lines = [r.value for r in spark.read.text(f"{scratch}/csv").collect()]
+    assert lines.count("id,delta,note") == len(back.inputFiles())
 
 
 def test_jobs_for_another_horizon_and_a_later_period(spark, data_root, monkeypatch):

@@ -1,11 +1,16 @@
 """Boosted-tree models on a planted-signal feature table."""
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import segments
 from ledgerwise.plans import models as M
+from ledgerwise.plans.boosting import fit_together
 from ledgerwise.plans.storage import ModelStore
+from ledgerwise.plans.workspace import stored
 
 TEN_TREES = M.TreeSettings(trees=10)
 
@@ -28,8 +33,9 @@ def planted(spark):
 def test_planted_signal_is_learned(spark, planted, scratch):
     train = planted.where("customer_id <= 1600")
     test = planted.where("customer_id > 1600")
-    spend = M.fit_spend(train, 0.1, TEN_TREES)
-    purchase = M.fit_purchase(train, 0.1, TEN_TREES)
+    # Every tree is shrunk by the rate, the first one too, so ten trees need a high one.
+    spend = M.fit_spend(train, 0.3, TEN_TREES)
+    purchase = M.fit_purchase(train, 0.3, TEN_TREES)
     scored = M.predictions_table(test, spend, purchase)
     assert scored.count() == 400
     auc = segments.purchase_auc(scored).first().auc
@@ -54,18 +60,83 @@ def test_planted_signal_is_learned(spark, planted, scratch):
     assert before == after
 
 
-def test_gain_shares_equal_spark_importances(spark, planted, scratch):
-    spend = M.fit_spend(planted, 0.1, TEN_TREES)
-    store = ModelStore(f"{scratch}/m")
-    store.save("spend", spend)
-    shares = {r.feature: r.share for r in M.feature_importance(spark, store.path("spend"), "spend").collect()}
-    spark_view = spend.stages[-1].featureImportances.toArray()
-    for i, name in enumerate(["recency", "frequency", "price_sum", "price_mean"]):
-        assert shares.get(name, 0.0) == pytest.approx(spark_view[i], abs=1e-9)
+def table(spark, rows):
+    columns = "customer_id long, recency long, frequency long, price_sum double, price_mean double, spend_90_total double, spend_90_flag int"
+    return spark.createDataFrame(rows, columns)
+
+
+def test_one_split_by_hand(spark):
+    """Two recent customers spend 10 and 20, two others nothing; all scores start at 0.5."""
+    rows = table(spark, [(1, -1, 1, 5.0, 5.0, 10.0, 1), (2, -2, 1, 5.0, 5.0, 20.0, 1), (3, -90, 1, 5.0, 5.0, 0.0, 0), (4, -91, 1, 5.0, 5.0, 0.0, 0)])
+    stump = M.TreeSettings(trees=1, depth=1)
+    spend = M.fit_spend(rows, 0.5, stump)
+    got = {r.customer_id: r.pred_spend for r in M.score_spend(spend, rows).collect()}
+    # Gradients are 0.5 - label, curvatures 1, the penalty 1: leaves of 29 / 3 and -1 / 3, halved by the rate.
+    assert got == pytest.approx({1: 0.5 + 29 / 6, 2: 0.5 + 29 / 6, 3: 0.5 - 1 / 6, 4: 0.5 - 1 / 6})
+    assert spend.gain[0, 0] == pytest.approx(29**2 / 3 + 1 / 3 - 28**2 / 5)
+
+    mild = M.TreeSettings(trees=1, depth=1, least_weight=0.1)
+    odds = M.score_purchase(M.fit_purchase(rows, 0.5, mild), rows).where("customer_id = 1").first().pred_prob
+    # Gradients are -0.5, curvatures 0.25: a leaf of 1 / 1.5, halved.
+    assert odds == pytest.approx(1 / (1 + math.exp(-1 / 3)))
+
+
+def boosted(x, y, trees, rate, logistic):
+    """Scores of depth-2 trees grown row by row, with every value as a possible threshold."""
+    score = np.full(len(y), 0.0 if logistic else 0.5)
+
+    def grow(rows, depth):
+        p = 1 / (1 + np.exp(-score)) if logistic else score
+        g, h = (p - y), (p * (1 - p) if logistic else np.ones(len(y)))
+        worth = lambda part: g[part].sum() ** 2 / (h[part].sum() + 1)
+        best = (1e-7, None)
+        for f in range(x.shape[1]) if depth else ():
+            for edge in np.unique(x[rows, f]):
+                left, right = rows[x[rows, f] <= edge], rows[x[rows, f] > edge]
+                if min(h[left].sum(), h[right].sum()) >= 1:
+                    gain = worth(left) + worth(right) - worth(rows)
+                    best = max(best, (gain, (left, right)), key=lambda b: round(b[0], 9))
+        if best[1]:
+            return [leaf for side in best[1] for leaf in grow(side, depth - 1)]
+        return [(rows, -g[rows].sum() / (h[rows].sum() + 1) * rate)]
+
+    for _ in range(trees):
+        for rows, value in grow(np.arange(len(y)), 2):
+            score[rows] += value
+    return 1 / (1 + np.exp(-score)) if logistic else score
+
+
+@pytest.mark.parametrize("logistic", [False, True])
+def test_fits_grown_together_equal_single_ones(spark, logistic):
+    rng = np.random.default_rng(1)
+    x = np.stack([-rng.integers(0, 40, 60), rng.integers(1, 9, 60), rng.integers(1, 50, 60), rng.integers(1, 20, 60)], axis=1)
+    y = (x[:, 0] > -15) * 1.0 if logistic else rng.integers(0, 90, 60).astype(float)
+    rows = table(spark, [(i, *map(int, a[:2]), *map(float, a[2:]), float(b), int(b > 0)) for i, (a, b) in enumerate(zip(x, y))])
+    rows = rows.withColumn("fold", (F.col("customer_id") % 3).cast("int"))
+    label = "spend_90_flag" if logistic else "spend_90_total"
+    fits = [(0.3, -1), (0.5, 0), (0.1, 2)]
+    models = fit_together(rows, label, fits, logistic, M.TreeSettings(trees=12, depth=2), stored)
+    for (rate, held), model in zip(fits, models, strict=True):
+        used = np.arange(60) % 3 != held
+        assert model.predictions(x[used].astype(float)) == pytest.approx(boosted(x[used], y[used], 12, rate, logistic), abs=1e-6)
+
+
+def test_effects_add_up_to_the_score(spark, planted):
+    spend = M.fit_spend(planted, 0.3, TEN_TREES)
+    rows = M.score_explanations(planted.where("customer_id <= 200"), spend, "spend").collect()
+    effects = ["recency_effect", "frequency_effect", "price_sum_effect", "price_mean_effect"]
+    assert len({r.base for r in rows}) == 1
+    for r in rows:
+        assert r.base + sum(r[e] for e in effects) == pytest.approx(r.score)
+    # With one split, its feature explains everything.
+    stump = M.fit_spend(planted, 0.3, M.TreeSettings(trees=1, depth=1))
+    first = M.score_explanations(planted, stump, "spend").first()
+    assert first.recency_effect == pytest.approx(first.score - first.base)
+    assert [first[e] for e in effects[1:]] == [0, 0, 0]
 
 
 def test_tuning_mechanics_on_a_small_grid(spark, planted):
-    tuned = M.tune_purchase_model(planted, rates=(0.1, 0.5), k=3, settings=M.TreeSettings(trees=3), parallelism=4)
+    tuned = M.tune_purchase_model(planted, rates=(0.1, 0.5), k=3, settings=M.TreeSettings(trees=3))
     summary = tuned.summary.collect()
     assert sum(r.is_best for r in summary) == 1
     best = [r for r in summary if r.is_best][0]
