@@ -141,6 +141,13 @@ def _split_features(
             for i, (past, ahead) in enumerate(sides)
         ]
     )
+    return _per_split(grouped, anchors, splits, key_name, total_name, flag_name)
+
+
+def _per_split(
+    grouped: DataFrame, anchors: Column, splits: Sequence[Split], key_name: str, total_name: str, flag_name: str
+) -> DataFrame:
+    """Feature tables from one row per customer that has a struct ``s0``, ``s1``, ... for each split."""
     expanded = grouped.select(
         "customer_id",
         F.explode(

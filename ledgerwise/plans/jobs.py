@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.operators import explore, features, folds, segments
+from ledgerwise.operators import explore, features, folds, history, segments
 from ledgerwise.plans import models as M
 from ledgerwise.plans.ltv_run import LtvRun
 from ledgerwise.plans.storage import TableStore, export_segment_csv
@@ -211,6 +211,20 @@ def backtest_feature_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.backtest_feature_tables(_ledger(spark, data_dir))
 
 
+def customer_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each customer's running totals by day, and the feature tables looked up from them."""
+    root = _run_dir(spark, "history", f"{data_dir}/purchases.parquet")
+
+    def build(folder: str) -> None:
+        history.customer_history(_ledger(spark, data_dir)).write.parquet(f"{folder}/history")
+        rows = spark.read.parquet(f"{folder}/history")
+        history.feature_table(rows).write.parquet(f"{folder}/feature_table")
+        history.horizon_feature_tables(rows).write.parquet(f"{folder}/horizon_feature_tables")
+        history.backtest_feature_tables(rows).write.parquet(f"{folder}/backtest_feature_tables")
+
+    return spark.read.parquet(f"{published(spark, root, build)}/history")
+
+
 def monthly_training_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features known on the first of each month, with the 90 days of spend that followed."""
     return features.monthly_snapshots(_ledger(spark, data_dir))

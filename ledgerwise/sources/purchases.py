@@ -59,15 +59,15 @@ def drop_incomplete_purchases(purchases: DataFrame) -> DataFrame:
     return rows.where(complete_rows(rows))
 
 
-def first_deliveries(purchases: DataFrame) -> DataFrame:
-    """One row per txn_id: the delivery with the earliest ``loaded_at``.
+def first_deliveries(purchases: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per txn_id: the delivery with the earliest ``loaded_at``, with the columns of ``also``.
 
     ``(txn_id, loaded_at)`` identifies a delivery, so taking each field from the row
     with the smallest ``loaded_at`` picks one whole delivery. Every aggregation
     buffer is fixed-width, which lets Spark use a hash aggregate (and skip the
     map-side pass when keys barely repeat) instead of sorting the feed.
     """
-    first = [F.min_by(c, "loaded_at").alias(c) for c in CONTENT]
+    first = [F.min_by(c, "loaded_at").alias(c) for c in (*CONTENT, *also)]
     return purchases.groupBy("txn_id").agg(*first, F.min("loaded_at").alias("loaded_at"))
 
 
