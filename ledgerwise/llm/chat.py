@@ -93,8 +93,8 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     ``conversations`` has conv_id, turn, role and text. Turns are ordered by number;
     those without one come last. Rows that share a turn number are ordered by role and
     text, exact repeats count once. A null role is ``unknown``, a null text empty; rows
-    with a null conv_id are left out. A conversation fills one row (part 0), or one per
-    ``PART_TURNS`` turn numbers when it is longer; joining its parts in order gives the
+    with a null conv_id are left out. A conversation of up to ``PART_TURNS`` rows fills one
+    row (part 0), a longer one has a row per ``PART_TURNS`` turn numbers; joining its parts in order gives the
     whole. Other columns are not read, and an empty table gives an empty result.
     """
     turns = _turns(conversations)
@@ -104,7 +104,7 @@ def format_chats(conversations: DataFrame) -> DataFrame:
     line = F.struct("turn", "role", "text")
     return (
         attach_by_key(turns, kept, "conv_id", "size", total)
-        .groupBy("conv_id", _part().alias("number"))
+        .groupBy("conv_id", F.when(F.col("size") <= PART_TURNS, 0).otherwise(_part()).alias("number"))
         .agg(F.array_sort(F.collect_set(line)).alias("lines"))
         .select(
             "conv_id",

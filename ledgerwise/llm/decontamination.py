@@ -7,7 +7,8 @@ item, and the words along that alignment decide: an overlap is confirmed when so
 ``WINDOW`` consecutive words agree in all but ``SUBSTITUTIONS`` places.
 
 Items shorter than a window are found as a whole: a document overlaps with one when it
-holds the item's exact word sequence. In scripts written without spaces between words,
+holds the item's exact word sequence. Very short ones, which ordinary prose is full of, must
+also fill a line or a sentence there. In scripts written without spaces between words,
 every character counts as a word.
 """
 
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.tables import stored
-from ledgerwise.llm.wordhash import ALPHANUMERIC, hash_words, mix64, small_batches, string_buffers
+from ledgerwise.llm.wordhash import ALPHANUMERIC, locate_words, mix64, small_batches, string_buffers
 
 WINDOW = 12
 SUBSTITUTIONS = 2
@@ -36,6 +37,11 @@ BLOCK_BYTES = 32 << 20
 
 FILTER_BITS = 22
 
+LONE_WORDS = 6
+"""Items of fewer words only match a whole line or sentence."""
+
+_ENDS = np.isin(np.arange(256), list(b"\n\r.!?;"))
+
 
 _UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _WIDE_PUNCTUATION = (
@@ -47,13 +53,25 @@ _MAY_BE_UNSPACED = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEA), 0xEF
 """First bytes, in UTF-8, of the characters of these scripts and of some others."""
 
 
-def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """``hash_words`` of letters and digits, with text of scripts without spaces cut into characters."""
+def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word hashes, each row's bounds, and whether a line or sentence begins with the word.
+
+    Words are made of letters and digits; text of scripts without spaces is cut into
+    characters. One more mark closes the last row.
+    """
     raw, starts = string_buffers(texts)
     if _MAY_BE_UNSPACED[raw[starts[0] : starts[-1]]].any():
+        texts = pc.replace_substring_regex(texts, r"[\x{3002}\x{FF01}\x{FF0E}\x{FF1B}\x{FF1F}\x{FF61}]", ".")
         texts = pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " ")
         texts = pc.replace_substring_regex(texts, _UNSPACED, r" \1 ")
-    return hash_words(texts, ALPHANUMERIC)
+    words, bounds, places = locate_words(texts, ALPHANUMERIC)
+    raw, _ = string_buffers(texts)
+    begins = np.ones(len(words) + 1, dtype=bool)
+    if len(words):
+        ends = np.cumsum(_ENDS[raw[places[0] : places[-1] + 1]], dtype=np.int32)[places - places[0]]
+        begins[1:-1] = ends[1:] > ends[:-1]
+        begins[bounds] = True
+    return words, bounds, begins
 
 
 def seed_hashes(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
@@ -83,7 +101,7 @@ class _Seeds:
 
     def __init__(self, item_ids: list[int], texts: list[str]):
         self.items = np.array(item_ids, dtype=np.int64)
-        self.words, self.bounds = words_of(pa.array(texts, pa.string()))
+        self.words, self.bounds, _ = words_of(pa.array(texts, pa.string()))
         item_of = np.repeat(np.arange(len(texts)), np.diff(self.bounds))
         self.tables = []
         for mask in MASKS:
@@ -105,7 +123,7 @@ class _Seeds:
                 order = np.argsort(own, kind="stable")
                 self.short.append((length, own[order], item[order]))
 
-    def whole_matches(self, words: np.ndarray, bounds: np.ndarray) -> set[tuple[int, int, int]]:
+    def whole_matches(self, words: np.ndarray, bounds: np.ndarray, begins: np.ndarray) -> set[tuple[int, int, int]]:
         """(row, item, words) for every item shorter than a window that a row's text holds word for word."""
         found = set()
         for length, own, item in self.short:
@@ -114,6 +132,8 @@ class _Seeds:
             place = np.flatnonzero(own[first] == hashes)
             row = np.searchsorted(bounds, place, side="right") - 1
             inside = place + length <= bounds[row + 1]
+            if length < LONE_WORDS:
+                inside &= begins[place] & begins[np.minimum(place + length, len(words))]
             place, row = place[inside], row[inside]
             # One place for each row and sequence is enough.
             _, once = np.unique(row * len(own) + first[place], return_index=True)
@@ -163,8 +183,8 @@ def benchmark_overlaps(
     ``benchmark`` has item_id and text. Words are runs of letters, digits and non-ASCII
     characters; A-Z count as a-z; characters of scripts without spaces are words of their
     own. Items with equal texts are reported under the smallest id. Items of fewer than
-    ``WINDOW`` words, down to a single one, must occur word for word; ``words`` tells how
-    long they are. Null texts and those without words overlap with nothing. Rows with a
+    ``WINDOW`` words must occur word for word, and those of fewer than ``LONE_WORDS`` as a
+    whole line or sentence; ``words`` tells how long they are. Null texts and those without words overlap with nothing. Rows with a
     null id are left out, repeated rows are reported once, other columns are not read.
 
     The items go to the tasks in blocks of about ``BLOCK_BYTES``; each block is one pass
@@ -195,9 +215,9 @@ def _one_pass(rows: DataFrame, block: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seeds = _Seeds(*shared.value)
         for batch in small_batches(batches):
-            words, bounds = words_of(batch.column("text"))
+            words, bounds, begins = words_of(batch.column("text"))
             ids = batch.column("doc_id").to_pylist()
-            found = [(ids[row], item, length) for row, item, length in seeds.whole_matches(words, bounds)]
+            found = [(ids[row], item, length) for row, item, length in seeds.whole_matches(words, bounds, begins)]
             found += [
                 (own, *match)
                 for own, start, stop in zip(ids, bounds[:-1], bounds[1:], strict=True)

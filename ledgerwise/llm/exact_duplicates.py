@@ -8,6 +8,8 @@ built from DataFrame operations; texts never leave the scan stage, only digests
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +39,7 @@ class DigestIndex:
     def __init__(self, spark: SparkSession, location: str, buckets: int = 32):
         self.spark = spark
         self.buckets = buckets
-        self.table = "text_digests_" + location.rstrip("/").rpartition("/")[2].replace("-", "_")
+        self.table = "text_digests_" + hashlib.sha256(location.rstrip("/").encode()).hexdigest()[:24]
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {int(buckets)} BUCKETS "

@@ -56,6 +56,10 @@ def trigram_features(raw: np.ndarray) -> Iterator[np.ndarray]:
         yield (mixed * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURE_BITS)
 
 
+LEAST_TEXTS = 3
+"""Documents a language needs to be told apart; rarer labels count as mistakes."""
+
+
 @dataclass(frozen=True)
 class TextModel:
     """Log-probabilities of the trigram features, one row per language and one for none."""
@@ -87,13 +91,29 @@ class TextModel:
         return kept.mapInArrow(score, schema)
 
 
+def primary_tag(tag: Column) -> Column:
+    """The language of a tag such as en or fr-CA, in lower case; '' if it has none."""
+    return F.lower(F.coalesce(F.regexp_extract(tag, r"\A\s*([A-Za-z]+)", 1), F.lit("")))
+
+
+def labelled_languages(documents: DataFrame) -> list[str]:
+    """The languages that at least ``LEAST_TEXTS`` documents are labelled with, in order."""
+    labels = documents.where("text is not null").groupBy(primary_tag(F.col("lang")).alias("tag")).count()
+    return [r["tag"] for r in labels.where(f"tag <> '' and count >= {LEAST_TEXTS}").orderBy("tag").collect()]
+
+
 def fit_text_model(
-    documents: DataFrame, languages: Sequence[str], per_language: int = SAMPLE_PER_LANGUAGE
+    documents: DataFrame, languages: Sequence[str] | None = None, per_language: int = SAMPLE_PER_LANGUAGE
 ) -> TextModel:
     """Fit on ``documents`` (doc_id, lang, text) labelled with one of the ``languages``.
 
-    A language without any labelled text gets a flat model, like the class for no language.
+    Without ``languages``, all that the labels name are told apart. A language without any
+    labelled text gets a flat model, like the class for no language.
     """
+    languages = labelled_languages(documents) if languages is None else languages
+    if not languages:
+        return TextModel((), np.zeros((1, 1 << FEATURE_BITS), dtype=np.float32))
+    documents = documents.select("doc_id", primary_tag(F.col("lang")).alias("lang"), "text")
     order = F.xxhash64("doc_id")
     ids = documents.where("doc_id is not null and text is not null").select("doc_id", "lang")
     chosen = [ids.where(F.col("lang") == x).orderBy(order, "doc_id").limit(per_language) for x in languages]

@@ -46,14 +46,46 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "General Public License as published by the Free Software Foundation, either version 3 of the License, or "
         "(at your option) any later version.",
     ),
-    "BSD-3-Clause": (
-        "Licensed under the BSD 3-Clause License.",
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "General Public License as published by the Free Software Foundation; either version 2 of the License, or "
+        "(at your option) any later version.",
+    ),
+    "LGPL-2.1": (
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+        "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the "
+        "License, or (at your option) any later version.",
+    ),
+    "LGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Lesser General Public License as published by the Free Software Foundation, either version 3 of the "
+        "License, or (at your option) any later version.",
+    ),
+    "AGPL-3.0": (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+        "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+        "License, or (at your option) any later version.",
+    ),
+    "BSD-2-Clause": (
+        "Licensed under the BSD 2-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
         "that the following conditions are met",
     ),
+    "BSD-3-Clause": (
+        "Licensed under the BSD 3-Clause License.",
+        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+    ),
+    "ISC": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
+    "CC-BY-3.0": ("Licensed under CC BY 3.0.", "This work is licensed under a Creative Commons Attribution 3.0 licence."),
+    "CC-BY-SA-3.0": ("Licensed under CC BY-SA 3.0.",),
     "CC-BY-4.0": ("Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 licence."),
     "CC-BY-SA-4.0": ("Licensed under CC BY-SA 4.0.",),
     "CC-BY-NC-4.0": ("Licensed under CC BY-NC 4.0.",),
@@ -116,8 +148,11 @@ class TemplateMatcher:
         counts = dict(zip(*(x.tolist() for x in np.unique(words, return_counts=True)), strict=True))
         vector = self.vector(counts)
         norm = math.sqrt(sum(x * x for x in vector.values())) or 1.0
+        # Rounded, so that equal matches go to the licence whose name comes last: of two that share a
+        # passage, the one with more conditions.
         return max(
-            (sum(x * vector.get(word, 0.0) for word, x in own.items()) / norm, name) for name, own in self.templates
+            (round(sum(x * vector.get(word, 0.0) for word, x in own.items()) / norm, 9), name)
+            for name, own in self.templates
         )
 
     def anchored(self, words: np.ndarray) -> np.ndarray:
@@ -127,9 +162,14 @@ class TemplateMatcher:
 
 
 def _breaks(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of line ends in a text's bytes, and of those that end a paragraph."""
+    """Places of line ends in a text's bytes, and of those that end a paragraph.
+
+    A line without a letter or digit ends one, as blank lines do and those in comments that
+    hold nothing but the comment's mark.
+    """
     lines = np.flatnonzero(raw == 10)
-    return lines, lines[1:][np.diff(lines) <= 2] if len(lines) else lines
+    letters = np.cumsum(ALPHANUMERIC[raw])[lines]
+    return lines, lines[1:][np.diff(letters) == 0]
 
 
 def find_notices(

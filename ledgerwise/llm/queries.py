@@ -29,8 +29,6 @@ from ledgerwise.llm.warc import read_archive, write_archive
 TOXIC_FROM = 0.7
 """Score from which a text counts as toxic."""
 
-LANGUAGES = ("de", "en", "es", "fr")
-
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -55,7 +53,10 @@ def token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = No
     Without one, the file ``word_bpe_49k.json`` in the folder that the environment
     variable TOKENIZER_DIR names is used.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not (vocabulary or folder):
+        raise ValueError("pass a vocabulary file, or set TOKENIZER_DIR to the folder that holds word_bpe_49k.json")
+    path = vocabulary or os.path.join(folder, "word_bpe_49k.json")
     return count_tokens(_table(spark, data_dir, "documents"), read_vocabulary(path))
 
 
@@ -101,7 +102,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document; its source stands for the address it came from."""
     documents = _table(spark, data_dir, "documents")
     rows = documents.withColumns({"declared": F.col("lang"), "address": F.col("source")})
-    return identify_languages(rows, fit_text_model(documents, LANGUAGES))
+    return identify_languages(rows, fit_text_model(documents))
 
 
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +114,7 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.regexp_extract("html", r"(?i)<html\b[^>]*\blang\s*=\s*[\"']?([A-Za-z-]+)", 1).alias("declared"),
         F.col("url").alias("address"),
     )
-    found = identify_languages(pages, fit_text_model(_table(spark, data_dir, "documents"), LANGUAGES))
+    found = identify_languages(pages, fit_text_model(_table(spark, data_dir, "documents")))
     return found.withColumnRenamed("doc_id", "page_id")
 
 

@@ -72,6 +72,13 @@ def test_only_maximal_conversations_stay(spark, monkeypatch, part_turns):
     assert chat.format_chats(frame.limit(0)).count() == 0
 
 
+def test_gaps_between_turn_numbers_split_no_conversation(spark):
+    rows = [(1, 0, "a"), (1, 1, "b"), (1, None, "c"), (2, 0, "d"), (2, 5000, "e")]
+    frame = spark.createDataFrame([(c, t, "user", x) for c, t, x in rows], "conv_id bigint, turn bigint, role string, text string")
+    got = {r.conv_id: (r.part, r.n_turns) for r in chat.format_chats(frame).collect()}
+    assert got == {1: (0, 3), 2: (0, 2)} and chat.format_chats(frame).count() == 2
+
+
 def test_every_source_stays_within_one_block_of_its_share():
     rng = random.Random(7)
     for _ in range(50):

@@ -109,6 +109,13 @@ def exact(rows):
     }
 
 
+def test_indexes_in_folders_of_one_name_are_apart(spark, scratch):
+    rows = with_clashing_columns(spark, [(1, "a text"), (1, "a text"), (2, "another")])
+    for place in ("one", "two"):
+        got = DigestIndex(spark, f"{scratch}/{place}/index", buckets=2).add(rows).collect()
+        assert sorted((r.doc_id, r.group_size, r.kept) for r in got) == [(1, 2, True), (1, 2, True), (2, 1, True)]
+
+
 def test_exact_groups_and_later_loads(spark, scratch):
     rows = odd_texts() + [(500, "same"), (501, "SAME"), (502, "same")]
     index = DigestIndex(spark, f"{scratch}/index-a", buckets=3)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import textwrap
 
 import pytest
 
@@ -107,7 +108,8 @@ def test_short_benchmark_items_are_found_as_a_whole(spark):
         (11, "What is the old capital of Peru?"),
         (12, "問題、日本の首都はどこですか？東京です。"),
         (13, "问：中国最长的河流是哪一条河？它流经哪些省份？答"),
-        (14, "they asked why"),
+        (14, "They asked.\nWhy? Nobody knew"),
+        (18, "they asked why nobody knew"),
         (15, "what is the"),
         (16, "capital of Peru?"),
         (17, "中国的河流"),
@@ -145,6 +147,17 @@ def test_hosts(spark):
     assert [r[0] for r in rows.select(host_of(rows.u)).collect()] == ["a.example.com", "src3", "", "b.org"]
 
 
+COMMENTED = ["GPL-3.0", "GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT"]
+
+
+def commented(name):
+    """A source file's header comment with the notice wrapped between others, as such files have it."""
+    notice = TEMPLATES["BSD-2-Clause"][1] + "\n\n" + TEMPLATES[name][-1] if name.startswith("BSD") else TEMPLATES[name][-1]
+    parts = ["Copyright (C) someone, who wrote the first version of it", *notice.split("\n\n"), "It comes as it is, without any promise"]
+    lines = [line for part in parts for line in [*textwrap.wrap(part, 70), ""]]
+    return "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in lines) + " */\nint main() {\n"
+
+
 def test_licences_are_declared_or_inherited(spark):
     mit = "\n".join(TEMPLATES["MIT"][1].split(", "))
     header = "# Licensed under the Apache License, Version 2.0.\nimport os\n"
@@ -159,6 +172,7 @@ def test_licences_are_declared_or_inherited(spark):
         (7, "other/x", ""),
         (8, None, prose_lines),
         (9, "ab/x", "no licence here"),
+        *[(10 + i, f"src/{i}.c", commented(name) + prose_lines) for i, name in enumerate(COMMENTED)],
     ]
     frame = spark.createDataFrame([(*f, "x") for f in files], "file_id bigint, path string, text string, licence string")
     got = {r.file_id: (r.licence, r.origin, r.from_folder) for r in scan_licences(frame).collect()}
@@ -172,5 +186,6 @@ def test_licences_are_declared_or_inherited(spark):
         7: (None, "none", None),
         8: (None, "none", None),
         9: (None, "none", None),
+        **{10 + i: (name, "notice", None) for i, name in enumerate(COMMENTED)},
     }
     assert scan_licences(frame.limit(0)).count() == 0
