@@ -16,7 +16,6 @@ from ledgerwise.llm.exact_duplicates import DigestIndex
 from ledgerwise.llm.languages import fit_text_model, identify_languages
 from ledgerwise.llm.mixing import balanced_weights, mix_sources
 from ledgerwise.llm.near_duplicates import near_duplicate_groups
-from ledgerwise.llm.queries import LANGUAGES
 from ledgerwise.llm.tables import new_folder, stored
 
 
@@ -29,7 +28,7 @@ def _without(docs: DataFrame, rejected: DataFrame, kind: str) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in one of the corpus's languages; texts without letters or of no language go."""
     rows = docs.withColumns({"declared": F.col("lang"), "address": F.col("source")})
-    found = identify_languages(rows, fit_text_model(docs, LANGUAGES))
+    found = identify_languages(rows, fit_text_model(docs))
     return _without(docs, found.where("language is null"), "no-language")
 
 
