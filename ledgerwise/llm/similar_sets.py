@@ -37,6 +37,8 @@ LEADERS = 4
 
 ID_BITS = 25
 PARITY_BITS = 2048
+WIDE_BITS = 1 << 14
+"""Bits of a second mark, which tells long sets apart better; only what the first mark leaves is sent with it."""
 
 
 def text_rows(documents: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -119,12 +121,13 @@ def _wanted_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
                     "class_id": chosen.column("class_id"),
                     "size": pa.array([len(x) for x in own], pa.int64()),
                     "mark": pa.array([parity(x).tobytes() for x in own], pa.binary()),
+                    "wide": pa.array([parity(x, WIDE_BITS).tobytes() for x in own], pa.binary()),
                     "shingles": pa.array([x.tobytes() for x in own], pa.binary()),
                 }
             )
 
     ids = rows.select(F.col("doc_id").alias("class_id"), "text")
-    columns = "class_id bigint, size bigint, mark binary, shingles binary"
+    columns = "class_id bigint, size bigint, mark binary, wide binary, shingles binary"
     return ids.select("class_id", place.alias("place"), "text").mapInArrow(build, columns)
 
 
@@ -145,12 +148,12 @@ def jaccard_at_least(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (len(a) + len(b) - both)
 
 
-def parity(own: np.ndarray) -> np.ndarray:
+def parity(own: np.ndarray, bits: int = PARITY_BITS) -> np.ndarray:
     """A bit per residue of the hashes, set where an odd number of them falls.
 
     Two sets differ in at least as many elements as their parities differ in bits.
     """
-    odd = np.bincount((own % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    odd = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.uint64)
 
 
@@ -355,7 +358,9 @@ def _further_links(placed: DataFrame, sets: DataFrame, joined: DataFrame, percen
     who = [F.bit_xor(F.xxhash64("class_id", "part")).alias("who"), F.sum(F.hash("class_id", "part").cast("bigint")).alias("total")]
     same = possible.groupBy(*block).agg(F.count(F.lit(1)).alias("size"), *who)
     once = same.groupBy("left", "right", "size", "who", "total").agg(F.min("bucket").alias("bucket")).select(*block)
-    whole = possible.join(once, block).join(sets.select("class_id", "shingles"), "class_id").groupBy(*block)
+    marked = possible.join(once, block).join(sets.select("class_id", "size", F.col("wide").alias("mark")), "class_id")
+    likely = stored(_by_group(marked, block, _possible_partners(percent), columns).distinct(), "likely-partners")
+    whole = likely.join(sets.select("class_id", "shingles"), "class_id").groupBy(*block)
     return whole.applyInArrow(_block_links(percent), "a bigint, b bigint")
 
 
