@@ -1,4 +1,4 @@
-"""ledgerwise: customer-value analytics on Spark DataFrames and MLlib.
+"""ledgerwise: customer-value analytics on Spark DataFrames.
 
 From a purchase ledger the library cleans and profiles the data, summarises first
 purchases and monthly revenue, builds recency / frequency / monetary features with a
