@@ -20,6 +20,6 @@ def line_matches(line: Column) -> Column:
     return F.coalesce(line.rlike(LEDGER_LINE_PATTERN), F.lit(False))
 
 
-def line_field(line: Column, index: int) -> Column:
-    """The index-th field (1 to 4) of a line that matches the ledger shape."""
-    return F.regexp_extract(line, LEDGER_LINE_PATTERN, index)
+def line_fields(line: Column) -> Column:
+    """The four fields of a line that has the ledger shape, as an array; null for other lines."""
+    return F.when(line_matches(line), F.split(F.btrim(line, F.lit(" \t\r\n")), f"{_WS}+"))

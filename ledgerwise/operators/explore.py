@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.dates import month_start
-from ledgerwise.functions.ranking import global_rank
+from ledgerwise.functions.sorted_tables import SortedTable, ranked
 
 
 def ledger_order_key(date_col: str = "purchase_date", txn_col: str = "txn_id") -> F.Column:
@@ -104,12 +104,26 @@ def next_purchase_timing(ledger: DataFrame) -> DataFrame:
     )
 
 
+def first_appearances(ledger: DataFrame) -> DataFrame:
+    """Every customer with the smallest txn_id they have."""
+    return ledger.groupBy("customer_id").agg(F.min("txn_id").alias("first_txn_id"))
+
+
+def by_appearance() -> list[Column]:
+    """Earliest in the ledger first."""
+    return [F.col("first_txn_id"), F.col("customer_id")]
+
+
 def distinct_customers(ledger: DataFrame, buckets: int | None = None) -> DataFrame:
     """Every customer numbered by first appearance (smallest txn_id), from 1 without gaps."""
-    firsts = ledger.groupBy("customer_id").agg(F.min("txn_id").alias("first_txn_id"))
-    return global_rank(
-        firsts, [F.col("first_txn_id"), F.col("customer_id")], "appearance_rank", buckets=buckets
-    ).select("customer_id", "first_txn_id", "appearance_rank")
+    return numbered_customers(first_appearances(ledger), buckets)
+
+
+def numbered_customers(appearances: DataFrame | SortedTable, buckets: int | None = None) -> DataFrame:
+    """What ``distinct_customers`` gives for the ledger behind these ``first_appearances``."""
+    return ranked(appearances, by_appearance(), "appearance_rank", buckets=buckets).select(
+        "customer_id", "first_txn_id", "appearance_rank"
+    )
 
 
 def first_n_customers(ledger: DataFrame, n: int = 10) -> DataFrame:
@@ -118,8 +132,7 @@ def first_n_customers(ledger: DataFrame, n: int = 10) -> DataFrame:
     A top-k: Spark keeps the n smallest first txn_ids per task and merges them, so
     only n rows per task reach the final merge.
     """
-    firsts = ledger.groupBy("customer_id").agg(F.min("txn_id").alias("first_txn_id"))
-    top = firsts.orderBy("first_txn_id", "customer_id").limit(n)
+    top = first_appearances(ledger).orderBy("first_txn_id", "customer_id").limit(n)
     order = Window.orderBy("first_txn_id", "customer_id")
     return top.select(
         "customer_id", F.row_number().over(order).cast("bigint").alias("appearance_rank")

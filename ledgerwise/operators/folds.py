@@ -2,8 +2,9 @@
 
 Folds are contiguous and unshuffled in customer_id order, so a rerun on the same
 table gives the same folds: plain k-fold for the spend regressor and stratified
-k-fold for the purchase classifier. Positions come from the
-distributed ranker, so no single task sees all customers.
+k-fold for the purchase classifier. Positions come from the distributed ranker, or from
+where the rows lie if the features are stored in customer_id order, so no single task sees
+all customers.
 """
 
 from __future__ import annotations
@@ -11,32 +12,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.ranking import contiguous_fold, global_rank
+from ledgerwise.functions.ranking import contiguous_fold
+from ledgerwise.functions.sorted_tables import SortedTable, ranked
 
 
-def kfold_assign(features: DataFrame, k: int = 5, buckets: int | None = None) -> DataFrame:
+def _in_order(features: DataFrame | SortedTable, columns: list[str], buckets: int | None, **names) -> DataFrame:
+    """``columns`` of the feature rows with their position in customer_id order."""
+    rows = features if isinstance(features, SortedTable) else features.select(*columns)
+    return ranked(rows, [F.col("customer_id")], "_r", buckets=buckets, **names)
+
+
+def kfold_assign(features: DataFrame | SortedTable, k: int = 5, buckets: int | None = None) -> DataFrame:
     """Customers cut into k contiguous folds in id order; the first n mod k hold one more."""
-    ranked = global_rank(
-        features.select("customer_id"), [F.col("customer_id")], "_r", size_col="_n", buckets=buckets
-    )
-    return ranked.select(
+    return _in_order(features, ["customer_id"], buckets, size_col="_n").select(
         "customer_id", contiguous_fold(F.col("_r") - 1, F.col("_n"), k).alias("fold")
     )
 
 
 def stratified_kfold_assign(
-    features: DataFrame, label: str = "spend_90_flag", k: int = 5, buckets: int | None = None
+    features: DataFrame | SortedTable, label: str = "spend_90_flag", k: int = 5, buckets: int | None = None
 ) -> DataFrame:
     """k contiguous folds cut separately within each class, keeping the class balance."""
-    ranked = global_rank(
-        features.select("customer_id", label),
-        [F.col("customer_id")],
-        "_r",
-        within=[label],
-        size_col="_m",
-        buckets=buckets,
-    )
-    return ranked.select(
+    return _in_order(features, ["customer_id", label], buckets, within=[label], size_col="_m").select(
         "customer_id", label, contiguous_fold(F.col("_r") - 1, F.col("_m"), k).alias("fold")
     )
 
@@ -61,7 +58,7 @@ def _round_robin_allocation(sizes: list[int], k: int) -> list[list[int]]:
 
 
 def unshuffled_stratified_folds(
-    features: DataFrame, label: str = "spend_90_flag", k: int = 5, buckets: int | None = None
+    features: DataFrame | SortedTable, label: str = "spend_90_flag", k: int = 5, buckets: int | None = None
 ) -> DataFrame:
     """Folds exactly as an unshuffled stratified k-fold splitter deals them.
 
@@ -72,15 +69,10 @@ def unshuffled_stratified_folds(
     class's size is not a multiple of k. The per-class sizes are a table with one
     row per class, so bringing them to the driver is bounded.
     """
-    ranked = global_rank(
-        features.select("customer_id", label),
-        [F.col("customer_id")],
-        "_r",
-        within=[label],
-        buckets=buckets,
-    )
+    in_order = _in_order(features, ["customer_id", label], buckets, within=[label])
+    rows = features.rows if isinstance(features, SortedTable) else features
     classes = (
-        features.groupBy(label)
+        rows.groupBy(label)
         .agg(F.count(F.lit(1)).alias("n"), F.min("customer_id").alias("first_id"))
         .orderBy("first_id")
         .collect()
@@ -98,7 +90,7 @@ def unshuffled_stratified_folds(
             cumulative += shares[f]
             expr = expr + F.when(r0 >= cumulative, 1).otherwise(0)
         fold = F.when(F.col(label) == row[label], expr).otherwise(fold)
-    return ranked.select("customer_id", label, fold.cast("int").alias("fold"))
+    return in_order.select("customer_id", label, fold.cast("int").alias("fold"))
 
 
 def order_categories(

@@ -3,8 +3,8 @@
 A predictions table is the feature table with ``pred_spend`` and ``pred_prob``
 attached. The residual ``spend_actual_vs_pred`` is actual minus predicted spend, so
 negative means the customer spent less than predicted. Rankings break ties by
-customer id and keep every row unless a ``limit`` asks for the top n; they use the
-distributed ranker or a bounded top-k sort, never a single-task window over all rows.
+customer id and keep every row unless a ``limit`` asks for the top n. They take a plain
+DataFrame, which the distributed ranker orders, or a table stored in the order asked for.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwise.functions.ranking import global_rank, ordered_scan, top_rows
+from ledgerwise.functions.ranking import ordered_scan
+from ledgerwise.functions.sorted_tables import SortedTable, ranked
 from ledgerwise.schemas import FEATURE_TABLE_COLUMNS, target_columns
 
 RESIDUAL = "spend_actual_vs_pred"
@@ -48,15 +49,10 @@ def segment_flags(predictions: DataFrame, horizon: int = 90) -> DataFrame:
     return spend_residual(predictions, horizon).withColumns({"at_risk": is_at_risk(), "missed": is_missed(horizon)})
 
 
-def _threshold(residuals: DataFrame, max_delta: float | None) -> Column:
-    if max_delta is None:
-        return residuals.agg(F.max(RESIDUAL)).scalar()
-    return F.lit(float(max_delta))
-
-
 def residual_segment(residuals: DataFrame, max_delta: float | None = None) -> DataFrame:
-    """Predictions whose residual is at most ``max_delta`` (inclusive; default the largest)."""
-    return residuals.where(F.col(RESIDUAL) <= _threshold(residuals, max_delta))
+    """Predictions whose residual is at most ``max_delta``, inclusive; by default all that have one."""
+    residual = F.col(RESIDUAL)
+    return residuals.where(residual.isNotNull() if max_delta is None else residual <= float(max_delta))
 
 
 def scatter_points(residuals: DataFrame, max_delta: float | None = None) -> DataFrame:
@@ -75,26 +71,41 @@ def residual_bounds(residuals: DataFrame) -> DataFrame:
     )
 
 
-def _ranked(df: DataFrame, order: Sequence[Column], limit: int | None, buckets: int | None) -> DataFrame:
-    if limit is None:
-        return global_rank(df, order, buckets=buckets)
-    return top_rows(df, order, limit, buckets=buckets)
+def by_probability() -> list[Column]:
+    """Highest purchase probability first."""
+    return [F.col("pred_prob").desc(), F.col("customer_id")]
+
+
+def by_predicted_spend() -> list[Column]:
+    """Highest predicted spend first."""
+    return [F.col("pred_spend").desc(), F.col("customer_id")]
+
+
+def by_residual() -> list[Column]:
+    """Lowest residual first, so that a threshold skips the files above it."""
+    return [F.col(RESIDUAL), F.col("customer_id")]
+
+
+def _ranked(
+    rows: DataFrame | SortedTable, order: Sequence[Column], limit: int | None, buckets: int | None
+) -> DataFrame:
+    if limit is not None and limit < 0:
+        raise ValueError("limit must not be negative")
+    in_order = ranked(rows, order, buckets=buckets)
+    return in_order if limit is None else in_order.where(F.col("rank") <= limit)
 
 
 def likely_buyers(
-    predictions: DataFrame, limit: int | None = None, buckets: int | None = None
+    predictions: DataFrame | SortedTable, limit: int | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Predictions ranked by purchase probability, highest first; all, or the top ``limit``."""
-    ranked = _ranked(
-        predictions, [F.col("pred_prob").desc(), F.col("customer_id")], limit, buckets
-    )
-    return ranked.select(
+    return _ranked(predictions, by_probability(), limit, buckets).select(
         "rank", "customer_id", "pred_prob", "pred_spend", "recency", "frequency", "spend_90_total"
     )
 
 
 def at_risk_customers(
-    predictions: DataFrame,
+    predictions: DataFrame | SortedTable,
     days: int = 90,
     max_prob: float = 0.2,
     limit: int | None = None,
@@ -105,19 +116,17 @@ def at_risk_customers(
     Ranked by pred_prob, highest first; all of them, or the top ``limit``.
     """
     kept = predictions.where(is_at_risk(days, max_prob))
-    ranked = _ranked(kept, [F.col("pred_prob").desc(), F.col("customer_id")], limit, buckets)
-    return ranked.select(
+    return _ranked(kept, by_probability(), limit, buckets).select(
         "rank", "customer_id", "recency", "pred_prob", "pred_spend", "frequency", "spend_90_total"
     )
 
 
 def missed_opportunities(
-    predictions: DataFrame, limit: int | None = None, buckets: int | None = None
+    predictions: DataFrame | SortedTable, limit: int | None = None, buckets: int | None = None
 ) -> DataFrame:
     """Customers with zero holdout spend by predicted spend, highest first; all, or the top ``limit``."""
     kept = predictions.where(is_missed())
-    ranked = _ranked(kept, [F.col("pred_spend").desc(), F.col("customer_id")], limit, buckets)
-    return ranked.select(
+    return _ranked(kept, by_predicted_spend(), limit, buckets).select(
         "rank", "customer_id", "pred_spend", "pred_prob", "spend_90_flag", "frequency", "price_sum"
     )
 

@@ -11,10 +11,13 @@ lineage and lets a restarted job pick up finished work.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerwise.functions.sorted_tables import SortedTable, write_sorted
 from ledgerwise.operators import explore, features, folds, history, segments
 from ledgerwise.plans import models as M
 from ledgerwise.plans.ltv_run import LtvRun
@@ -53,29 +56,45 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def _text_ingest(spark: SparkSession, data_dir: str) -> ledger_text.IngestResult:
     """The accepted lines, the quarantine and the line counts of the text export, written once."""
 
-    def tables(folder: str) -> tuple[str, str, str]:
-        return f"{folder}/ledger", f"{folder}/quarantine", f"{folder}/report"
-
     root = _run_dir(spark, "text", f"{data_dir}/ledger_lines.parquet")
-    folder = published(
-        spark, root, lambda to: ledger_text.ingest_ledger_text(_lines(spark, data_dir), *tables(to))
-    )
-    return ledger_text.read_ingest(spark, *tables(folder))
+    folder = published(spark, root, lambda to: ledger_text.ingest_ledger_text(_lines(spark, data_dir), to))
+    return ledger_text.read_ingest(spark, folder)
+
+
+def _sorted(
+    spark: SparkSession, kind: str, source_paths: list[str], rows: Callable[[], DataFrame], order: Sequence[Column]
+) -> SortedTable:
+    """``rows`` stored once in ``order`` for these files."""
+    folder = published(spark, _run_dir(spark, kind, *source_paths), lambda to: write_sorted(rows(), order, to))
+    return SortedTable(spark, folder)
+
+
+def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature table joined to the stored scores, with residuals, written once for all segment jobs.
+
+    The rows are stored by residual, so a segment threshold skips what lies above it.
+    """
+
+    def build() -> DataFrame:
+        return segments.spend_residual(
+            segments.attach_scores(_model_features(spark, data_dir), _scores(spark, data_dir))
+        )
+
+    return _sorted(spark, "scored", _scored_files(data_dir), build, segments.by_residual()).rows
 
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature table joined to the stored scores, written once for all segment jobs."""
-    root = _run_dir(spark, "scored", f"{data_dir}/purchases.parquet", f"{data_dir}/customer_scores.parquet")
+    return _residuals(spark, data_dir).drop(segments.RESIDUAL)
 
-    def build(folder: str) -> None:
-        scored = segments.attach_scores(_model_features(spark, data_dir), _scores(spark, data_dir))
-        scored.hint("rebalance").write.parquet(folder)
 
-    return spark.read.parquet(published(spark, root, build))
+def _scored_files(data_dir: str) -> list[str]:
+    return [f"{data_dir}/purchases.parquet", f"{data_dir}/customer_scores.parquet"]
 
 
-def _residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return segments.spend_residual(_predictions(spark, data_dir))
+def _by_probability(spark: SparkSession, data_dir: str) -> SortedTable:
+    """The scored customers stored by purchase probability, which two segments rank by."""
+    rows = partial(_predictions, spark, data_dir)
+    return _sorted(spark, "by_probability", _scored_files(data_dir), rows, segments.by_probability())
 
 
 def ltv_run(spark: SparkSession, data_dir: str) -> LtvRun:
@@ -127,7 +146,12 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return explore.distinct_customers(_ledger(spark, data_dir))
+    files = [f"{data_dir}/purchases.parquet"]
+
+    def firsts() -> DataFrame:
+        return explore.first_appearances(_ledger(spark, data_dir))
+
+    return explore.numbered_customers(_sorted(spark, "appearances", files, firsts, explore.by_appearance()))
 
 
 def first_n_customers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -259,11 +283,8 @@ def ledger_text_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_files_load(spark: SparkSession, text_dir: str) -> DataFrame:
     """Load a folder of raw export files, quarantine bad lines and return the ledger rows."""
     root = _run_dir(spark, "files", text_dir)
-
-    def load(folder: str) -> None:
-        ledger_text.load_ledger_files(spark, text_dir, f"{folder}/ledger", f"{folder}/quarantine", f"{folder}/report")
-
-    return spark.read.parquet(f"{published(spark, root, load)}/ledger")
+    folder = published(spark, root, lambda to: ledger_text.load_ledger_files(spark, text_dir, to))
+    return ledger_text.read_ingest(spark, folder, line_ids=False).accepted
 
 
 def ledger_text_reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,16 +314,16 @@ def text_and_feed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kfold_assign(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return folds.kfold_assign(features.feature_table(_ledger(spark, data_dir)), k)
+    return folds.kfold_assign(ltv_run(spark, data_dir).customers, k)
 
 
 def stratified_kfold_assign(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    return folds.stratified_kfold_assign(features.feature_table(_ledger(spark, data_dir)), "spend_90_flag", k)
+    return folds.stratified_kfold_assign(ltv_run(spark, data_dir).customers, "spend_90_flag", k)
 
 
 def unshuffled_stratified_folds(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Folds as an unshuffled stratified k-fold splitter deals them, edge rows included."""
-    return folds.unshuffled_stratified_folds(features.feature_table(_ledger(spark, data_dir)), "spend_90_flag", k)
+    return folds.unshuffled_stratified_folds(ltv_run(spark, data_dir).customers, "spend_90_flag", k)
 
 
 # Models --------------------------------------------------------------------------
@@ -472,11 +493,11 @@ def segment_csv_export(
 
 
 def likely_buyers(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
-    return segments.likely_buyers(_predictions(spark, data_dir), limit=limit)
+    return segments.likely_buyers(_by_probability(spark, data_dir), limit=limit)
 
 
 def at_risk_customers(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
-    return segments.at_risk_customers(_predictions(spark, data_dir), limit=limit)
+    return segments.at_risk_customers(_by_probability(spark, data_dir), limit=limit)
 
 
 def missed_opportunities(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.functions.sorted_tables import SortedTable, write_sorted
 from ledgerwise.operators.features import backtest_feature_tables, feature_table
 from ledgerwise.plans import models as M
 from ledgerwise.plans.boosting import BoostedTrees
@@ -55,28 +56,36 @@ class LtvRun:
         self.rates, self.k, self.settings = tuple(map(float, rates)), k, settings
         self.root = f"{root}/run-{settings_key(self.rates, k, settings, horizon, origin)}"
 
-    def _table(self, name: str, build) -> DataFrame:
-        folder = published(self.spark, f"{self.root}/{name}", lambda to: build().write.parquet(to))
-        return self.spark.read.parquet(folder)
+    @property
+    def customers(self) -> SortedTable:
+        """The feature table of the ledger, stored in customer_id order."""
+
+        def build(folder: str) -> None:
+            write_sorted(self._features(), [F.col("customer_id")], folder)
+
+        return SortedTable(self.spark, published(self.spark, f"{self.root}/features", build))
 
     @property
     def features(self) -> DataFrame:
-        """The feature table of the ledger, in as many files as its size calls for."""
+        """The feature table of the ledger."""
+        return self.customers.rows
 
-        def build() -> DataFrame:
-            ledger = validate_ledger(self.ledger)
-            if not self.origin:
-                return feature_table(ledger, self.horizon)
-            tables = backtest_feature_tables(ledger, self.origin + 1, self.horizon)
-            return tables.where(F.col("origin") == self.origin).select(feature_table_columns(self.horizon))
+    def _features(self) -> DataFrame:
+        ledger = validate_ledger(self.ledger)
+        if not self.origin:
+            return feature_table(ledger, self.horizon)
+        tables = backtest_feature_tables(ledger, self.origin + 1, self.horizon)
+        return tables.where(F.col("origin") == self.origin).select(feature_table_columns(self.horizon))
 
-        return self._table("features", lambda: build().hint("rebalance"))
+    def _table(self, name: str, build) -> DataFrame:
+        folder = published(self.spark, f"{self.root}/{name}", lambda to: build().write.parquet(to))
+        return self.spark.read.parquet(folder)
 
     def _search_folder(self, name: str) -> str:
         def search(folder: str) -> None:
             tune = M.tune_spend_model if name == "spend" else M.tune_purchase_model
             rows = self._table(
-                f"training_{name}", lambda: M.with_folds(name, self.features, self.k, self.horizon).hint("rebalance")
+                f"training_{name}", lambda: M.with_folds(name, self.customers, self.k, self.horizon).hint("rebalance")
             )
             tuned = tune(rows, self.rates, self.k, self.settings, self.horizon)
             ModelStore(folder).save("model", tuned.model)

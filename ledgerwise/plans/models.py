@@ -32,6 +32,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from ledgerwise.functions.sorted_tables import SortedTable
 from ledgerwise.operators.folds import kfold_assign, stratified_kfold_assign
 from ledgerwise.plans.boosting import BoostedTrees, TreeSettings, fit_together
 from ledgerwise.plans.workspace import stored
@@ -114,13 +115,14 @@ class TunedModel:
     fold_scores: DataFrame
 
 
-def with_folds(name: str, features: DataFrame, k: int, horizon: int = 90) -> DataFrame:
+def with_folds(name: str, features: DataFrame | SortedTable, k: int, horizon: int = 90) -> DataFrame:
     """Feature rows with the fold that holds each out: contiguous, and stratified for purchases."""
     if name == "spend":
         folds = kfold_assign(features, k)
     else:
         folds = stratified_kfold_assign(features, target_columns(horizon)[1], k)
-    return features.join(folds.select("customer_id", "fold"), "customer_id")
+    rows = features.rows if isinstance(features, SortedTable) else features
+    return rows.join(folds.select("customer_id", "fold"), "customer_id")
 
 
 def _held_out(data: DataFrame, label: str, by_fold: dict[int, list[BoostedTrees]]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 WORK_DIR_KEY = "spark.ledgerwise.work_dir"
 
-RULES_VERSION = 3
+RULES_VERSION = 4
 """Raised with every change that makes stored tables outdated, such as a new cleaning rule."""
 
 

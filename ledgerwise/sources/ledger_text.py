@@ -10,13 +10,15 @@ are rejected and kept verbatim. Every line lands on exactly one side.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerwise import schemas
 from ledgerwise.functions.dates import parse_yyyymmdd
-from ledgerwise.functions.text import line_field, line_matches
+from ledgerwise.functions.text import line_fields
 
 ACCEPTED_COLUMNS = [
     "line_id",
@@ -71,26 +73,18 @@ def _present(lines: DataFrame, columns: list[str]) -> list[str]:
 
 def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     """Every line with its typed fields and an ``accepted`` flag."""
-    line = F.col("line")
-    ok = line_matches(line)
-    customer = F.when(ok, line_field(line, 1)).try_cast("bigint")
-    date = F.when(ok, parse_yyyymmdd(line_field(line, 2)))
-    quantity = F.when(ok, line_field(line, 3)).try_cast("bigint")
-    price = F.when(ok, line_field(line, 4)).try_cast(schemas.MONEY)
-    parsed = lines.select(
+    # Split in a step of its own, so that a line is matched and split once for all fields.
+    split = lines.select(*_present(lines, REJECTED_COLUMNS), line_fields(F.col("line")).alias("_fields"))
+    field = F.col("_fields")
+    parsed = split.select(
         *_present(lines, REJECTED_COLUMNS),
-        customer.alias("customer_id"),
-        date.alias("purchase_date"),
-        quantity.alias("quantity"),
-        price.alias("price"),
+        field[0].try_cast("bigint").alias("customer_id"),
+        parse_yyyymmdd(field[1]).alias("purchase_date"),
+        field[2].try_cast("bigint").alias("quantity"),
+        field[3].try_cast(schemas.MONEY).alias("price"),
     )
-    accepted = (
-        F.col("customer_id").isNotNull()
-        & F.col("purchase_date").isNotNull()
-        & F.col("quantity").isNotNull()
-        & F.col("price").isNotNull()
-    )
-    return parsed.withColumn("accepted", accepted)
+    typed = ["customer_id", "purchase_date", "quantity", "price"]
+    return parsed.withColumn("accepted", reduce(and_, [F.col(c).isNotNull() for c in typed]))
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
@@ -153,53 +147,56 @@ class IngestResult:
     report: DataFrame
 
 
-def ingest_ledger_text(
-    lines: DataFrame, ledger_path: str, quarantine_path: str, report_path: str | None = None
-) -> IngestResult:
+def _write_sides(lines: DataFrame, folder: str) -> None:
+    """Parse the lines once: typed purchases go to one partition, rejected lines to the other."""
+    side = F.when(F.col("accepted"), "accepted").otherwise("rejected")
+    text = F.when(~F.col("accepted"), F.col("line"))
+    sides = parse_ledger_lines(lines).withColumns({"side": side, "line": text}).drop("accepted")
+    sides.write.partitionBy("side").parquet(f"{folder}/lines")
+
+
+def _read_sides(spark: SparkSession, folder: str, line_ids: bool) -> DataFrame:
+    # The columns are named here, since an export without lines leaves no file to take them from.
+    columns = "file_name string, line_no int, customer_id bigint, purchase_date date, quantity bigint, price {}, line string, side string"
+    declared = ("line_id bigint, " if line_ids else "") + columns.format(schemas.MONEY.simpleString())
+    return spark.read.schema(declared).parquet(f"{folder}/lines")
+
+
+def ingest_ledger_text(lines: DataFrame, folder: str) -> IngestResult:
     """Parse lines, write accepted rows as a ledger table and the rest to quarantine.
 
-    The report counts the lines of either side, 0 included, and is written too when it
-    has a path. All tables are replaced on rerun. Each side is one pass over the lines:
-    parsing is cheap next to keeping a parsed copy of all text.
+    Both are partitions of one table below ``folder``, so the text is read and parsed once.
+    The report counts the lines of either side, 0 included. It counts what was written, which
+    takes no more than the files' footers and is right whatever tasks had to be repeated.
     """
-    accepted_lines(lines).write.mode("overwrite").parquet(ledger_path)
-    rejected_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    result = read_ingest(lines.sparkSession, ledger_path, quarantine_path, report_path=None)
-    if report_path is None:
-        return result
-    result.report.coalesce(1).write.mode("overwrite").parquet(report_path)
-    return read_ingest(lines.sparkSession, ledger_path, quarantine_path, report_path)
-
-
-def file_report(accepted: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Accepted and rejected lines of every file."""
-    sides = accepted.select("file_name", F.lit(1).alias("ok")).unionByName(rejected.select("file_name", F.lit(0).alias("ok")))
-    return sides.groupBy("file_name").agg(
-        F.count_if(F.col("ok") == 1).alias("accepted"), F.count_if(F.col("ok") == 0).alias("rejected")
+    spark = lines.sparkSession
+    _write_sides(lines, folder)
+    side = F.col("side")
+    counts = _read_sides(spark, folder, line_ids=True).agg(
+        *[F.count_if(side == name).alias(name) for name in ("accepted", "rejected")]
     )
+    report = counts.unpivot([], ["accepted", "rejected"], "side", "lines")
+    report.write.parquet(f"{folder}/report")
+    return read_ingest(spark, folder)
 
 
-def load_ledger_files(
-    spark: SparkSession, path: str, ledger_path: str, quarantine_path: str, report_path: str
-) -> IngestResult:
+def load_ledger_files(spark: SparkSession, path: str, folder: str) -> IngestResult:
     """Load a folder of raw export files: a ledger, a quarantine and the line counts of each file.
 
     Both sides keep the file and line number of every line, and rejected lines stay as they are.
     """
-    lines = read_ledger_text_files(spark, path)
-    loaded = ingest_ledger_text(lines, ledger_path, quarantine_path)
-    file_report(loaded.accepted, loaded.rejected).write.mode("overwrite").parquet(report_path)
-    return read_ingest(spark, ledger_path, quarantine_path, report_path)
-
-
-def read_ingest(
-    spark: SparkSession, ledger_path: str, quarantine_path: str, report_path: str | None
-) -> IngestResult:
-    """The tables of an earlier ingest; without a stored report the lines are counted again."""
-    accepted, rejected = spark.read.parquet(ledger_path), spark.read.parquet(quarantine_path)
-    if report_path is not None:
-        return IngestResult(accepted, rejected, spark.read.parquet(report_path))
-    report = accepted.agg(F.lit("accepted").alias("side"), F.count(F.lit(1)).alias("lines")).unionByName(
-        rejected.agg(F.lit("rejected").alias("side"), F.count(F.lit(1)).alias("lines"))
+    _write_sides(read_ledger_text_files(spark, path), folder)
+    side = F.col("side")
+    report = _read_sides(spark, folder, line_ids=False).groupBy("file_name").agg(
+        *[F.count_if(side == name).alias(name) for name in ("accepted", "rejected")]
     )
-    return IngestResult(accepted, rejected, report)
+    report.write.parquet(f"{folder}/report")
+    return read_ingest(spark, folder, line_ids=False)
+
+
+def read_ingest(spark: SparkSession, folder: str, line_ids: bool = True) -> IngestResult:
+    """The tables of an earlier ingest; those loaded from files have no line ids."""
+    sides = _read_sides(spark, folder, line_ids)
+    accepted = sides.where("side = 'accepted'").select(*_present(sides, ACCEPTED_COLUMNS))
+    rejected = sides.where("side = 'rejected'").select(*_present(sides, REJECTED_COLUMNS))
+    return IngestResult(accepted, rejected, spark.read.parquet(f"{folder}/report"))

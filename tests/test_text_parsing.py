@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ledgerwise.sources import ledger_text
-from tests.support import lines_df
+from tests.support import bag, lines_df
 
 # Made-up export lines covering each rule.
 ACCEPT = [
@@ -53,11 +53,20 @@ def test_typed_values(spark):
 
 
 def test_ingest_writes_both_sides(spark, scratch):
-    result = ledger_text.ingest_ledger_text(
-        lines_df(spark, ACCEPT + REJECT), f"{scratch}/ledger", f"{scratch}/quarantine"
-    )
+    lines = lines_df(spark, ACCEPT + REJECT)
+    result = ledger_text.ingest_ledger_text(lines, f"{scratch}/both")
     report = {r.side: r.lines for r in result.report.collect()}
     assert report == {"accepted": len(ACCEPT), "rejected": len(REJECT)}
+    assert bag(result.accepted.collect()) == bag(ledger_text.accepted_lines(lines).collect())
+    assert bag(result.rejected.collect()) == bag(ledger_text.rejected_lines(lines).collect())
+
+
+def test_ingest_of_an_empty_or_one_sided_export(spark, scratch):
+    for name, lines, want in (("none", [], (0, 0)), ("good", ACCEPT, (len(ACCEPT), 0)), ("bad", REJECT, (0, len(REJECT)))):
+        result = ledger_text.ingest_ledger_text(lines_df(spark, lines), f"{scratch}/{name}")
+        report = {r.side: r.lines for r in result.report.collect()}
+        assert (report["accepted"], report["rejected"]) == want
+        assert (result.accepted.count(), result.rejected.count()) == want
 
 
 def test_read_raw_text_files_in_line_order(spark, scratch):
@@ -100,7 +109,7 @@ def test_line_numbers_hold_however_files_are_split(spark, scratch):
     finally:
         spark.conf.set(size, before)
 
-    loaded = ledger_text.load_ledger_files(spark, str(folder), *(f"{scratch}/{t}" for t in ("ledger", "bad", "report")))
+    loaded = ledger_text.load_ledger_files(spark, str(folder), f"{scratch}/loaded")
     kept = {(r.file_name, r.line_no) for r in loaded.accepted.collect()}
     assert kept == {(name, i) for name, i, line in want if line.endswith(" 9.00")}
     assert sorted(map(tuple, loaded.rejected.collect())) == [w for w in want if w[:2] not in kept]
