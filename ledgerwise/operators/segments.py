@@ -39,6 +39,21 @@ def is_at_risk(days: int = 90, max_prob: float = 0.2) -> Column:
     return (F.col("recency") > -days) & (F.col("pred_prob") < F.lit(max_prob))
 
 
+def at_risk_changes(before: DataFrame, now: DataFrame) -> DataFrame:
+    """Who became a recent but unlikely buyer between two scoring runs, and who no longer is.
+
+    Both runs hold customer_id, recency and pred_prob. Every customer of the later run gets a
+    ``change``: entered, left, stayed or none. Those the earlier run lacks weren't at risk then.
+    """
+    then = before.select("customer_id", F.col("recency").alias("recency_before"), F.col("pred_prob").alias("prob_before"), is_at_risk().alias("was"))
+    later = now.select("customer_id", F.col("recency").alias("recency_now"), F.col("pred_prob").alias("prob_now"), is_at_risk().alias("is"))
+    was, now_is = F.coalesce("was", F.lit(False)), F.col("is")
+    change = F.when(was & now_is, "stayed").when(now_is, "entered").when(was, "left").otherwise("none")
+    return later.join(then, "customer_id", "left").select(
+        "customer_id", "recency_before", "prob_before", "recency_now", "prob_now", change.alias("change")
+    )
+
+
 def is_missed(horizon: int = 90) -> Column:
     """Spent nothing in the holdout."""
     return F.col(target_columns(horizon)[0]) == 0.0

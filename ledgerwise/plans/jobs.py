@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.sorted_tables import SortedTable, write_sorted
 from ledgerwise.operators import explore, features, folds, history, segments
+from ledgerwise.plans import algorithms
 from ledgerwise.plans import models as M
+from ledgerwise.plans.lifetime import fit_activity, lifetime_values, purchase_rhythm
 from ledgerwise.plans.ltv_run import LtvRun
 from ledgerwise.plans.storage import TableStore, export_segment_csv
-from ledgerwise.plans.workspace import files_fingerprint, published, settings_key, work_root
+from ledgerwise.plans.workspace import files_fingerprint, published, settings_key, stored, work_root
 from ledgerwise.schemas import FEATURE_TABLE_COLUMNS, FEATURES, LEDGER, feature_table_columns
 from ledgerwise.sources import ledger_text, purchases
 from ledgerwise.sources.scores import read_customer_scores
@@ -399,6 +401,11 @@ def sixty_day_ltv_run(spark: SparkSession, data_dir: str, horizon: int = 60) ->
     return flagged
 
 
+def _earlier_run(spark: SparkSession, data_dir: str) -> LtvRun:
+    """The training run whose targets end at the current cutoff."""
+    return LtvRun(_ledger(spark, data_dir), _run_dir(spark, "backtest", f"{data_dir}/purchases.parquet"), origin=1)
+
+
 def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train as of 90 days earlier, then score and judge the latest 90 days.
 
@@ -406,8 +413,7 @@ def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff, so they never see the spend they are judged on. Next to the scored customers, a report holds the mean absolute error and
     the AUC on the training rows and on the later ones.
     """
-    ledger = _ledger(spark, data_dir)
-    run = LtvRun(ledger, _run_dir(spark, "backtest", f"{data_dir}/purchases.parquet"), origin=1)
+    run = _earlier_run(spark, data_dir)
     store = TableStore(spark, f"{run.root}/evaluation-{uuid.uuid4().hex}")
     scored = run.scored(_model_features(spark, data_dir))
     store.save("scored", scored.select(*FEATURE_TABLE_COLUMNS, "pred_spend", "pred_prob"))
@@ -415,6 +421,45 @@ def out_of_time_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.load("scored")
 
 
+def algorithm_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated scores of four kinds of model for spend and purchases; the winners are saved."""
+    run = ltv_run(spark, data_dir)
+
+    def build(folder: str) -> None:
+        rows = []
+        for name in ("spend", "purchase"):
+            table, winner = algorithms.compare(name, run.training_rows(name), run.k)
+            winner.save(f"{folder}/{name}")
+            rows += table
+        columns = "model string, algorithm string, mean_score double, std_score double, is_best boolean"
+        spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{folder}/scores")
+
+    return spark.read.parquet(f"{published(spark, f'{run.root}/algorithms', build)}/scores")
+
+
+def at_risk_changes(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Who joined and who left the at-risk customers in the last ``days`` days.
+
+    Each scoring run uses what the ledger held up to its day and is saved beside the earlier
+    ones; the comparison reads both as saved.
+    """
+    ledger, run = _ledger(spark, data_dir), _earlier_run(spark, data_dir)
+    model = run.model("purchase")
+    store = TableStore(spark, f"{run.root}/at-risk-{uuid.uuid4().hex}")
+    for ago in (days, 0):
+        known = ledger.where(F.col("purchase_date") <= features.cutoff_date(ledger, ago))
+        scored = M.score_purchase(model, features.forecast_features(known))
+        store.save("scores", scored.select("customer_id", "recency", "pred_prob"))
+    now, before = store.versions("scores")[:2]
+    return segments.at_risk_changes(spark.read.parquet(before), spark.read.parquet(now))
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each customer is still active, and what they will spend over the next year."""
+    rhythm = stored(purchase_rhythm(_ledger(spark, data_dir)), "rhythm")
+    return lifetime_values(rhythm, fit_activity(rhythm, stored))
+
+
 def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """What raises and lowers each customer's predicted spend and odds of a purchase."""
     run = ltv_run(spark, data_dir)

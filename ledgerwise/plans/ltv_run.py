@@ -81,13 +81,16 @@ class LtvRun:
         folder = published(self.spark, f"{self.root}/{name}", lambda to: build().write.parquet(to))
         return self.spark.read.parquet(folder)
 
+    def training_rows(self, name: str) -> DataFrame:
+        """The feature rows with the fold in which each is held out from the ``name`` model."""
+        return self._table(
+            f"training_{name}", lambda: M.with_folds(name, self.customers, self.k, self.horizon).hint("rebalance")
+        )
+
     def _search_folder(self, name: str) -> str:
         def search(folder: str) -> None:
             tune = M.tune_spend_model if name == "spend" else M.tune_purchase_model
-            rows = self._table(
-                f"training_{name}", lambda: M.with_folds(name, self.customers, self.k, self.horizon).hint("rebalance")
-            )
-            tuned = tune(rows, self.rates, self.k, self.settings, self.horizon)
+            tuned = tune(self.training_rows(name), self.rates, self.k, self.settings, self.horizon)
             ModelStore(folder).save("model", tuned.model)
             tuned.summary.write.parquet(f"{folder}/summary")
             tuned.fold_scores.write.parquet(f"{folder}/fold_scores")
