@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -426,11 +427,14 @@ def algorithm_search(spark: SparkSession, data_dir: str) -> DataFrame:
     run = ltv_run(spark, data_dir)
 
     def build(folder: str) -> None:
-        rows = []
-        for name in ("spend", "purchase"):
+        def compare(name: str) -> list[tuple]:
             table, winner = algorithms.compare(name, run.training_rows(name), run.k)
             winner.save(f"{folder}/{name}")
-            rows += table
+            return table
+
+        run.features  # Stored once, before both comparisons read it.
+        with ThreadPoolExecutor(2) as pool:
+            rows = [row for table in pool.map(compare, ("spend", "purchase")) for row in table]
         columns = "model string, algorithm string, mean_score double, std_score double, is_best boolean"
         spark.createDataFrame(rows, columns).coalesce(1).write.parquet(f"{folder}/scores")
 
