@@ -6,11 +6,6 @@ much more often toxic texts hold it than other texts. The ratio scales the featu
 a logistic regression on the scaled features gives the final weights. Only the
 ``FEATURES`` features that tell the classes apart best enter the regression.
 
-A regression with so many features is too timid about texts it has not seen. The model is
-therefore also fitted without a quarter of the labelled texts, and a second regression, from
-the scores of that quarter to its labels, stretches and shifts all scores: of texts with a
-score near 0.7, about seven in ten are toxic.
-
 Counting, fitting and scoring run in Spark. The driver sees the chosen features and
 their weights, whose number is fixed.
 """
@@ -23,7 +18,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,12 +31,6 @@ FEATURES = 1 << 14
 SAMPLE_PER_CLASS = 4000
 """Labelled texts of each class used for fitting, those with the smallest id hashes."""
 
-LEFT_OUT = 4
-"""One in this many labelled texts is left out of a fit, to calibrate scores on it."""
-
-CALIBRATE_FROM = 30
-"""Texts of each class needed among those left out; with fewer, scores stay as fitted."""
-
 PIECE_CHARS = 1 << 16
 _MAX_SIZE = max(GRAM_SIZES)
 
@@ -151,33 +139,6 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = SAMPL
     features and scores every text 0 (only clean or no texts seen) or 1 (only toxic).
     """
     sample = stored(labelled_sample(documents, labels, per_class), "toxicity-texts")
-    return _calibrated(_fit(sample), sample)
-
-
-def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
-    """``model`` with scores that match how often texts left out of a fit are toxic."""
-    # By text, so that no copy of a text left out is in the fit.
-    left_out = F.pmod(F.xxhash64("text"), F.lit(LEFT_OUT)) == 0
-    sizes = {r["toxic"]: r["count"] for r in sample.where(left_out).groupBy("toxic").count().collect()}
-    if min(sizes.get(0, 0), sizes.get(1, 0)) < CALIBRATE_FROM:
-        return model
-    # The label takes the place of the id, which the sample doesn't have.
-    scored = _fit(sample.where(~left_out)).score(sample.where(left_out), doc_id="toxic")
-    score = F.least(F.greatest("score", F.lit(1e-9)), F.lit(1 - 1e-9))
-    seen = stored(
-        scored.select(F.col("doc_id").cast("double").alias("label"), F.log(score / (1 - score)).alias("odds")),
-        "toxicity-left-out",
-    )
-    points = VectorAssembler(inputCols=["odds"], outputCol="features").transform(seen)
-    line = LogisticRegression(regParam=1e-4).fit(points)
-    slope = float(line.coefficients[0])
-    if slope <= 0:
-        return model
-    return ToxicityModel(model.features, model.weights * slope, model.bias * slope + float(line.intercept))
-
-
-def _fit(sample: DataFrame) -> ToxicityModel:
-    """The uncalibrated model of a stored sample (toxic, text)."""
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     clean, toxic = sizes.get(0, 0), sizes.get(1, 0)
     if not clean or not toxic:
