@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import segments
+from ledgerwise.plans import boosting
 from ledgerwise.plans import models as M
 from ledgerwise.plans.boosting import fit_together
 from ledgerwise.plans.storage import ModelStore
@@ -146,3 +147,23 @@ def test_tuning_mechanics_on_a_small_grid(spark, planted):
     for r in summary:
         scores = [f.score for f in folds if f.learning_rate == r.learning_rate]
         assert r.mean_score == pytest.approx(sum(scores) / len(scores))
+
+
+def test_held_out_folds_and_tasks_add_no_cells(spark, monkeypatch):
+    """Customers with equal features are one cell, whatever folds they are in."""
+    monkeypatch.setattr(boosting, "CELLS_PER_TASK", 2)
+    rows = table(spark, [(i, -(i % 10), 1 + i % 5, 5.0, 5.0, float(i % 10), int(i % 10 > 4)) for i in range(90)])
+    rows = rows.withColumn("fold", F.floor(F.col("customer_id") / 30).cast("int"))
+    kept = []
+
+    def counted(cells):
+        kept.append(stored(cells))
+        return kept[-1]
+
+    few = M.TreeSettings(trees=3, depth=2)
+    models = fit_together(rows, "spend_90_total", [(0.5, 0), (0.5, 1), (0.5, -1)], False, few, counted)
+    assert [cells.count() for cells in kept] == [10, 10]
+    x = np.array([[-(i % 10), 1 + i % 5, 5.0, 5.0] for i in range(10)])
+    # The folds hold the same customers, and the penalty counts for less where there are more.
+    assert models[0].predictions(x) == pytest.approx(models[1].predictions(x))
+    assert models[2].predictions(x) == pytest.approx(boosted(np.tile(x, (9, 1)), np.tile(np.arange(10.0), 9), 3, 0.5, False)[:10])
