@@ -1,6 +1,7 @@
 """Purchase rhythm and monthly snapshots, on ledgers small enough to work out by hand."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from ledgerwise import schemas
@@ -59,3 +60,9 @@ def test_months_without_purchases_show_as_zero(spark):
     assert monthly_revenue(_ledger(spark, [])).collect() == []
     assert monthly_snapshots(_ledger(spark, [])).collect() == []
     assert next_purchase_timing(_ledger(spark, [])).collect() == []
+
+
+def test_rows_repeated_for_each_snapshot_are_not_shuffled(spark):
+    plan = monthly_snapshots(_ledger(spark, []))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(customer_id" in plan
+    assert not re.search(r"hashpartitioning\([^)]*snapshot_date#\d+, customer_id|hashpartitioning\(customer_id#\d+L?, snapshot_date", plan)
