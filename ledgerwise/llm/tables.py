@@ -56,11 +56,10 @@ def attach_by_key(rows: DataFrame, groups: DataFrame, key: str, size: str, total
     each hold more than 1/``HEAVY_PARTS`` of the rows, so those groups are broadcast and
     their rows stay where they are. All other keys go through a sort-merge join.
     """
-    is_heavy = F.col(size) * HEAVY_PARTS > total
-    heavy = F.broadcast(groups.where(is_heavy))
-    light = groups.where(~is_heavy)
-    in_place = rows.join(heavy, key)
-    shuffled = rows.join(F.broadcast(groups.where(is_heavy).select(key)), key, "left_anti").join(
-        light.hint("merge"), key
-    )
-    return in_place.unionByName(shuffled)
+    heavy = groups.where(F.col(size) * HEAVY_PARTS > total)
+    keys = [r[0] for r in heavy.where(F.col(key).isNotNull()).select(key).collect()]
+    if not keys:
+        return rows.join(groups.hint("merge"), key)
+    is_heavy = F.col(key).isin(keys)
+    in_place = rows.where(is_heavy).join(F.broadcast(heavy), key)
+    return in_place.unionByName(rows.where(~is_heavy).join(groups.where(~is_heavy).hint("merge"), key))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from ledgerwise.llm import near_duplicates as N
 from ledgerwise.llm import similar_sets
 from ledgerwise.llm.exact_duplicates import DigestIndex
+from ledgerwise.llm.tables import attach_by_key
 from ledgerwise.llm.wordhash import hash_words
 
 SCHEMA = "doc_id bigint, text string, digest string, component string"
@@ -128,3 +129,14 @@ def test_exact_groups_and_later_loads(spark, scratch):
     again = {r.doc_id: r.kept for r in index.add(with_clashing_columns(spark, [(901, "new")])).collect()}
     assert again == {901: True}
     assert index.add(with_clashing_columns(spark, rows).limit(0)).count() == 0
+
+
+def test_hot_keys_are_looked_up_without_a_join_that_repeats_all_rows(spark):
+    for key in (lambda i: i, lambda i: bytes([i % 256, i // 256]), str):
+        kind = {int: "bigint", bytes: "binary", str: "string"}[type(key(1))]
+        held = [(key(1),)] * 900 + [(key(i),) for i in range(2, 1200)] + [(None,)] * 40
+        rows = spark.createDataFrame(held, f"k {kind}")
+        groups = rows.groupBy("k").count()
+        found = attach_by_key(rows, groups, "k", "count", 2138)
+        assert sorted(r["count"] for r in found.collect()) == [1] * 1198 + [900] * 900
+        assert "LeftAnti" not in found._jdf.queryExecution().optimizedPlan().toString()
