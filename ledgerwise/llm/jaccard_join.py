@@ -26,8 +26,8 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerwise.llm.similar_sets import class_buckets, describe_sets, linked_groups, set_classes, text_rows
-from ledgerwise.llm.tables import passing, stored
+from ledgerwise.llm.similar_sets import describe_sets, linked_groups, recomputed_buckets, set_classes, text_rows
+from ledgerwise.llm.tables import stored
 from ledgerwise.llm.wordhash import mix64
 
 BAND_GROWTH = 1.5
@@ -117,12 +117,12 @@ def similar_texts(documents: DataFrame, doc_id: str = "doc_id", text: str = "tex
     if not 50 <= percent <= 100:
         raise ValueError("percent must be from 50 to 100; lower similarities need more keys than a text has words")
     rows = text_rows(documents, doc_id, text)
+    described = stored(describe_sets(rows).drop("keys"), "described-sets")
+    classes = set_classes(described)
+    # Most buckets hold one class. Only classes with a neighbour in their bucket go on.
     beside = Window.partitionBy("bucket").orderBy("class_id")
     has_neighbour = F.lag("class_id").over(beside).isNotNull() | F.lead("class_id").over(beside).isNotNull()
-    with passing(describe_sets(rows, lambda own: segment_keys(own, percent)), "set-keys") as keyed:
-        described = stored(keyed.drop("keys"), "described-sets")
-        classes = set_classes(described)
-        # Most buckets hold one class. Only classes with a neighbour in their bucket go on.
-        placed = class_buckets(keyed, classes).withColumn("shared", has_neighbour)
-        members = stored(placed.where("shared").select("class_id", "bucket"), "shared-buckets")
+    keyed = recomputed_buckets(rows, described, classes, lambda own: segment_keys(own, percent))
+    placed = stored(keyed.withColumn("shared", has_neighbour).where("shared").drop("shared"), "shared-buckets")
+    members = stored(placed.join(classes.select("class_id"), "class_id", "left_semi"), "class-buckets")
     return linked_groups(rows, described, classes, members, percent)

@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerwise.llm.components import connected_components
@@ -37,6 +37,9 @@ LEADERS = 4
 
 ID_BITS = 25
 PARITY_BITS = 2048
+SHORT_BYTES = 64
+"""How much of a mark is sent for every class and leader that share a bucket."""
+
 WIDE_BITS = 1 << 14
 """Bits of a second mark, which tells long sets apart better; only what the first mark leaves is sent with it."""
 
@@ -55,16 +58,20 @@ def text_sets(texts: pa.Array) -> Iterator[np.ndarray]:
         yield np.unique(found[at:end])
 
 
-def describe_sets(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """Per document: set size, a 128-bit name of the set and the buckets ``keys_of`` puts it in."""
+def _set_name(own: np.ndarray) -> bytes:
+    return np.array([own.sum(), mix64(own).sum()], dtype=np.uint64).tobytes()
+
+
+def describe_sets(rows: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray] | None = None) -> DataFrame:
+    """Per document: set size, a 128-bit name of the set and, if asked for, the buckets ``keys_of`` puts it in."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sizes, names, keys = [], [], []
             for own in text_sets(batch.column("text")):
                 sizes.append(len(own))
-                names.append(np.array([own.sum(), mix64(own).sum()], dtype=np.uint64).tobytes())
-                keys.append(keys_of(own).view(np.int64) if len(own) else None)
+                names.append(_set_name(own))
+                keys.append(keys_of(own).view(np.int64) if keys_of and len(own) else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -94,15 +101,18 @@ def class_buckets(described: DataFrame, classes: DataFrame) -> DataFrame:
     return keys.agg(F.first("keys").alias("keys")).select(F.col("doc_id").alias("class_id"), F.explode("keys").alias("bucket"))
 
 
-def _wanted_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingle sets of the wanted documents, and of few others, with their sizes and parity marks.
+def _place(class_id: str = "class_id") -> Column:
+    return F.shiftrightunsigned(F.xxhash64(class_id), 64 - ID_BITS)
+
 
-    A bitmap of fixed size tells which ids are wanted, so that no text is shuffled.
+def _chosen_texts(rows: DataFrame, wanted: DataFrame) -> tuple[DataFrame, Callable]:
+    """``rows`` with the place of their id, and a function that keeps the wanted rows of a batch.
+
+    ``wanted`` has the places of all wanted ids. They are broadcast as a bitmap of fixed size, so
+    no text is shuffled. Ids that share a place with a wanted one are kept too.
     """
-    place = F.shiftrightunsigned(F.xxhash64("class_id"), 64 - ID_BITS)
     words = (
-        wanted.select(place.alias("place"))
-        .selectExpr("place div 32 as word", "shiftleft(1L, int(place % 32)) as bit")
+        wanted.selectExpr("place div 32 as word", "shiftleft(1L, int(place % 32)) as bit")
         .groupBy("word")
         .agg(F.bit_or("bit").alias("bits"))
         .toPandas()
@@ -111,10 +121,59 @@ def _wanted_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     bitmap[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64).astype(np.uint32)
     shared = rows.sparkSession.sparkContext.broadcast(bitmap)
 
+    def choose(batch: pa.RecordBatch) -> pa.RecordBatch:
+        at = batch.column("place").to_numpy()
+        return batch.filter(pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1))
+
+    ids = rows.select(F.col("doc_id").alias("class_id"), "text")
+    return ids.select("class_id", _place().alias("place"), "text"), choose
+
+
+def recomputed_buckets(
+    rows: DataFrame, described: DataFrame, classes: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """Every class with each of its buckets, computed from its text again, and a few documents that are no class.
+
+    Where a set has very many keys, reading the texts twice is cheaper than to store the keys of
+    all documents and to shuffle them. Ids that several rows share need the name of the set
+    to tell which of their texts is the class; only their keys are shuffled by document.
+    """
+
+    def keyed(wanted: DataFrame) -> DataFrame:
+        texts, choose = _chosen_texts(rows, wanted)
+
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in small_batches(batches):
+                chosen = choose(batch)
+                own = list(text_sets(chosen.column("text")))
+                yield pa.RecordBatch.from_pydict(
+                    {
+                        "doc_id": chosen.column("class_id"),
+                        "name": pa.array([_set_name(x) for x in own], pa.binary()),
+                        "keys": pa.array([keys_of(x).view(np.int64) if len(x) else None for x in own], pa.list_(pa.int64())),
+                    }
+                )
+
+        return texts.mapInArrow(build, "doc_id bigint, name binary, keys array<bigint>")
+
+    places = classes.select(_place().alias("place"))
+    repeated = described.groupBy("doc_id").count().where("count > 1").select(_place("doc_id").alias("place"))
+    repeated = stored(repeated.distinct(), "repeated-places")
+    single = keyed(places.join(repeated, "place", "left_anti"))
+    buckets = single.select(F.col("doc_id").alias("class_id"), F.explode("keys").alias("bucket"))
+    if repeated.isEmpty():
+        return buckets
+    several = classes.withColumn("place", _place()).join(repeated, "place", "left_semi").select("class_id", "name")
+    return buckets.unionByName(class_buckets(keyed(repeated), several))
+
+
+def _wanted_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The shingle sets of the wanted documents, and of few others, with their sizes and parity marks."""
+    texts, choose = _chosen_texts(rows, wanted.select(_place().alias("place")))
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            at = batch.column("place").to_numpy()
-            chosen = batch.filter(pa.array((shared.value[at >> 5] >> (at & 31).astype(np.uint32)) & 1 == 1))
+            chosen = choose(batch)
             own = list(text_sets(chosen.column("text")))
             yield pa.RecordBatch.from_pydict(
                 {
@@ -126,9 +185,7 @@ def _wanted_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
                 }
             )
 
-    ids = rows.select(F.col("doc_id").alias("class_id"), "text")
-    columns = "class_id bigint, size bigint, mark binary, wide binary, shingles binary"
-    return ids.select("class_id", place.alias("place"), "text").mapInArrow(build, columns)
+    return texts.mapInArrow(build, "class_id bigint, size bigint, mark binary, wide binary, shingles binary")
 
 
 def _without_repeats(sets: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -299,10 +356,14 @@ def _first_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of every class to the few leaders that it is most likely similar to, where they hold."""
     shared = placed.where("class_id <> leader").groupBy("class_id", "leader").agg(F.sum("buckets").alias("buckets"))
     shared = stored(shared, "shared-leaders")
-    marked = _beside_leaders(shared).join(sets.select("class_id", "size", "mark"), "class_id")
-    possible = _by_group(marked, ["leader", "part"], _possible_followers(percent), "class_id bigint, leader bigint")
+    # Part of the mark rules out most chance partners, so that few whole marks are sent.
+    possible = shared
+    for mark in (F.substring("mark", 1, SHORT_BYTES).alias("mark"), F.col("mark")):
+        marked = _beside_leaders(possible).join(sets.select("class_id", "size", mark), "class_id")
+        possible = _by_group(marked, ["leader", "part"], _possible_followers(percent), "class_id bigint, leader bigint")
+        possible = stored(possible.distinct(), "possible-leaders")
     closest = Window.partitionBy("class_id").orderBy(F.col("buckets").desc(), "leader")
-    ranked = possible.distinct().join(shared, ["class_id", "leader"]).withColumn("place", F.row_number().over(closest))
+    ranked = possible.join(shared, ["class_id", "leader"]).withColumn("place", F.row_number().over(closest))
     followers = ranked.where(F.col("place") <= LEADERS).select("class_id", "leader")
     rows = _beside_leaders(stored(followers, "followers")).join(sets.select("class_id", "shingles"), "class_id")
     return rows.groupBy("leader", "part").applyInArrow(_leader_links(percent), "a bigint, b bigint")
@@ -391,7 +452,9 @@ def linked_groups(rows: DataFrame, described: DataFrame, classes: DataFrame, mem
     placed = stored(placed.select("bucket", "class_id", "leader", "buckets"), "placements")
     sets = stored(_wanted_sets(rows, placed.select("class_id").distinct()), "shingle-sets")
     repeated = described.groupBy(F.col("doc_id").alias("class_id")).count().where("count > 1").select("class_id")
-    sets = _without_repeats(sets, stored(repeated, "repeated-rows"))
+    repeated = stored(repeated, "repeated-rows")
+    if not repeated.isEmpty():
+        sets = _without_repeats(sets, repeated)
     near = connected_components(stored(_first_links(placed, sets, percent), "leader-links"))
     far = connected_components(stored(_further_links(placed, sets, near, percent), "further-links"))
     merged = far.select(F.col("node").alias("component"), F.col("component").alias("merged"))

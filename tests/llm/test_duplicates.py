@@ -131,6 +131,19 @@ def test_exact_groups_and_later_loads(spark, scratch):
     assert index.add(with_clashing_columns(spark, rows).limit(0)).count() == 0
 
 
+def test_buckets_of_classes_can_be_computed_again(spark):
+    """Also where rows share an id, with the same text or another one."""
+    texts = ["a b c d e f", "a b c d e f", "g h i j k l m", "a b c d e f", "n o", "n o", None]
+    ids = [3, 1, 1, 4, 5, 5, 6]
+    rows = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id bigint, text string")
+    for some, count in ((rows, 6), (rows.where("doc_id in (3, 4, 6)"), 2)):
+        keyed = similar_sets.describe_sets(some, lambda own: own)
+        classes = similar_sets.set_classes(keyed)
+        expected = similar_sets.class_buckets(keyed, classes).collect()
+        got = similar_sets.recomputed_buckets(some, keyed, classes, lambda own: own).collect()
+        assert sorted(got) == sorted(expected) and len(got) == count
+
+
 def test_hot_keys_are_looked_up_without_a_join_that_repeats_all_rows(spark):
     for key in (lambda i: i, lambda i: bytes([i % 256, i // 256]), str):
         kind = {int: "bigint", bytes: "binary", str: "string"}[type(key(1))]
