@@ -12,6 +12,7 @@ from ledgerwise.plans import models as M
 from ledgerwise.plans.boosting import fit_together
 from ledgerwise.plans.storage import ModelStore
 from ledgerwise.plans.workspace import stored
+from ledgerwise.schemas import FEATURES
 
 TEN_TREES = M.TreeSettings(trees=10)
 
@@ -167,3 +168,24 @@ def test_held_out_folds_and_tasks_add_no_cells(spark, monkeypatch):
     # The folds hold the same customers, and the penalty counts for less where there are more.
     assert models[0].predictions(x) == pytest.approx(models[1].predictions(x))
     assert models[2].predictions(x) == pytest.approx(boosted(np.tile(x, (9, 1)), np.tile(np.arange(10.0), 9), 3, 0.5, False)[:10])
+
+
+def test_explaining_follows_no_branches_row_by_row(spark, planted, monkeypatch):
+    """The work per tree depends on its thresholds: after the first rows, more of them are only looked up."""
+    model = M.fit_spend(planted, 0.3, TEN_TREES)
+    x = planted.select(*FEATURES).toPandas().to_numpy(dtype=float)
+    x = np.vstack([x, np.stack([model.threshold[0, :4]] * 4, axis=1), np.full((1, 4), np.nan)])
+    followed = np.full(len(x), model.start)
+    for feature, threshold, value in zip(model.feature, model.threshold, model.value, strict=True):
+        for i, row in enumerate(x):
+            node = 0
+            while node < len(feature) // 2:
+                node = 2 * node + 1 + int(feature[node] >= 0 and row[feature[node]] > threshold[node])
+            followed[i] += value[node]
+    assert model.scores(x) == pytest.approx(followed)
+    assert model.effects(x).sum(axis=1) == pytest.approx(followed)
+    selected = []
+    where = np.where
+    monkeypatch.setattr(np, "where", lambda *args: selected.append(1) or where(*args))
+    model.effects(x)
+    assert len(selected) <= len(FEATURES)
