@@ -8,6 +8,7 @@ import pytest
 
 from ledgerwise import schemas
 from ledgerwise.operators import features, history
+from ledgerwise.plans import ledger_store
 from ledgerwise.plans.jobs import _ledger
 from ledgerwise.plans.ledger_store import LedgerStore
 from ledgerwise.plans.storage import TableStore
@@ -68,3 +69,19 @@ def test_a_load_rewrites_only_the_ranges_it_touches(spark, scratch):
     before = store._folders()
     store.load([f"{scratch}/in/b"])
     assert {r for r, folder in store._folders().items() if folder != before[r]} == {"2"}
+
+
+def test_a_load_leaves_earlier_rows_where_they_are_until_a_range_has_many_parts(spark, scratch, monkeypatch):
+    monkeypatch.setattr(ledger_store, "MOST_PARTS", 2)
+    rng = random.Random(5)
+    store, seen, parts = LedgerStore(spark, f"{scratch}/ledger", range_ids=100), [], []
+    for month in (3, 1, 2, 4):
+        rows = [delivery(rng, txn, month) for txn in rng.sample(range(30), 15)]
+        spark.createDataFrame(rows, schemas.PURCHASES).coalesce(1).write.parquet(f"{scratch}/in/{month}")
+        before = store._folders().get("0", [])
+        store.load([f"{scratch}/in/{month}"])
+        now, seen = store._folders()["0"], seen + rows
+        parts.append((len(now), set(before) <= set(now)))
+        whole = clean_ledger(spark.createDataFrame(seen, schemas.PURCHASES))
+        assert sorted(map(tuple, store.ledger().drop("delivery_file").collect())) == sorted(map(tuple, whole.collect()))
+    assert parts == [(1, True), (2, True), (1, False), (2, True)]
