@@ -165,27 +165,23 @@ class _LedgerBatchWriter:
             if merged is not None:
                 merged.write.mode("overwrite").parquet(f"{snapshots}/batch_id={batch_id}")
 
-    def _seen(self, spark: SparkSession, batch_id: int, firsts: DataFrame) -> DataFrame | None:
+    def _seen(self, spark: SparkSession, batch_id: int, batch: DataFrame) -> DataFrame | None:
         """txn_ids of earlier batches in the id ranges of this one."""
         if not table_exists(spark, self.paths.seen_ids):
             return None
-        ranges = [r[0] for r in firsts.select(_id_range().alias("r")).where("r is not null").distinct().collect()]
+        ranges = [r[0] for r in batch.select(_id_range().alias("r")).where("r is not null").distinct().collect()]
         seen = spark.read.parquet(self.paths.seen_ids)
         return seen.where((F.col("batch_id") < batch_id) & F.col("id_range").isin(ranges)).select("txn_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            self._write(spark, batch, batch_id)
-        finally:
-            batch.unpersist()
+        self._write(spark, batch, batch_id)
         if (batch_id + 1) % self.compact_every == 0:
             self._compact(spark, batch_id)
 
     def _write(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         firsts = first_deliveries(batch)
-        seen = self._seen(spark, batch_id, firsts)
+        seen = self._seen(spark, batch_id, batch)
         if seen is not None:
             firsts = firsts.join(seen, "txn_id", "left_anti")
         rows = with_purchase_date(firsts).persist(StorageLevel.MEMORY_AND_DISK)
