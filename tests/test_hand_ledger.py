@@ -147,3 +147,14 @@ def test_overview_and_calibration(predictions):
     assert over["at_risk"].customers == 1 and over["missed"].customers == 4
     bands = {r.band: r.customers for r in segments.probability_calibration(predictions).collect()}
     assert bands == {0: 1, 1: 3, 2: 1}
+
+
+def test_more_splits_add_nothing_to_the_pass_over_the_ledger(ledger):
+    """What that pass holds per customer decides how much memory its tasks take."""
+
+    def sums(origins: int) -> int:
+        table = features.backtest_feature_tables(ledger, origins)
+        plan = table._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        return [line.count("sum(") for line in plan if "Aggregate [customer_id" in line][-1]
+
+    assert sums(2) == sums(6)
