@@ -167,30 +167,50 @@ def recomputed_buckets(
     return buckets.unionByName(class_buckets(keyed(repeated), several))
 
 
-def _wanted_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingle sets of the wanted documents, and of few others, with their sizes and parity marks."""
+def _from_sets(rows: DataFrame, wanted: DataFrame, describe: Callable[[list[np.ndarray]], dict[str, pa.Array]], columns: str) -> DataFrame:
+    """What ``describe`` makes of the shingle sets of the ``wanted`` classes (class_id), and of few others."""
     texts, choose = _chosen_texts(rows, wanted.select(_place().alias("place")))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             chosen = choose(batch)
             own = list(text_sets(chosen.column("text")))
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "class_id": chosen.column("class_id"),
-                    "size": pa.array([len(x) for x in own], pa.int64()),
-                    "mark": pa.array([parity(x).tobytes() for x in own], pa.binary()),
-                    "wide": pa.array([parity(x, WIDE_BITS).tobytes() for x in own], pa.binary()),
-                    "shingles": pa.array([x.tobytes() for x in own], pa.binary()),
-                }
-            )
+            yield pa.RecordBatch.from_pydict({"class_id": chosen.column("class_id"), **describe(own)})
+
+    return texts.mapInArrow(build, f"class_id bigint, {columns}")
+
+
+def _set_marks(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Sizes and parity marks of the wanted classes' sets."""
 
-    return texts.mapInArrow(build, "class_id bigint, size bigint, mark binary, wide binary, shingles binary")
+    def describe(own: list[np.ndarray]) -> dict[str, pa.Array]:
+        return {
+            "size": pa.array([len(x) for x in own], pa.int64()),
+            "mark": pa.array([parity(x).tobytes() for x in own], pa.binary()),
+            "wide": pa.array([parity(x, WIDE_BITS).tobytes() for x in own], pa.binary()),
+        }
+
+    return _from_sets(rows, wanted, describe, "size bigint, mark binary, wide binary")
+
+
+def _full_sets(rows: DataFrame, wanted: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The shingle sets of the wanted classes.
+
+    They take more room than the texts, so they are built again for the few classes that are
+    compared, instead of being stored for all that share a bucket.
+    """
+
+    def describe(own: list[np.ndarray]) -> dict[str, pa.Array]:
+        return {"shingles": pa.array([x.tobytes() for x in own], pa.binary())}
+
+    return _without_repeats(_from_sets(rows, wanted, describe, "shingles binary"), repeated)
 
 
 def _without_repeats(sets: DataFrame, repeated: DataFrame) -> DataFrame:
-    """Each set of an id once. Only the sets of ``repeated`` ids are compared for that."""
-    several = sets.join(repeated, "class_id", "left_semi").dropDuplicates(["class_id", "shingles"])
+    """Each row of an id once. Only the rows of ``repeated`` ids are compared for that."""
+    if repeated.isEmpty():
+        return sets
+    several = sets.join(repeated, "class_id", "left_semi").dropDuplicates()
     return sets.join(repeated, "class_id", "left_anti").unionByName(several)
 
 
@@ -352,24 +372,27 @@ def _beside_leaders(followers: DataFrame) -> DataFrame:
     )
 
 
-def _first_links(placed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _first_links(placed: DataFrame, marks: DataFrame, full_sets: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links of every class to the few leaders that it is most likely similar to, where they hold."""
     shared = placed.where("class_id <> leader").groupBy("class_id", "leader").agg(F.sum("buckets").alias("buckets"))
     shared = stored(shared, "shared-leaders")
     # Part of the mark rules out most chance partners, so that few whole marks are sent.
     possible = shared
     for mark in (F.substring("mark", 1, SHORT_BYTES).alias("mark"), F.col("mark")):
-        marked = _beside_leaders(possible).join(sets.select("class_id", "size", mark), "class_id")
+        marked = _beside_leaders(possible).join(marks.select("class_id", "size", mark), "class_id")
         possible = _by_group(marked, ["leader", "part"], _possible_followers(percent), "class_id bigint, leader bigint")
         possible = stored(possible.distinct(), "possible-leaders")
     closest = Window.partitionBy("class_id").orderBy(F.col("buckets").desc(), "leader")
     ranked = possible.join(shared, ["class_id", "leader"]).withColumn("place", F.row_number().over(closest))
     followers = ranked.where(F.col("place") <= LEADERS).select("class_id", "leader")
-    rows = _beside_leaders(stored(followers, "followers")).join(sets.select("class_id", "shingles"), "class_id")
+    compared = stored(_beside_leaders(stored(followers, "followers")), "compared")
+    rows = compared.join(full_sets(compared), "class_id")
     return rows.groupBy("leader", "part").applyInArrow(_leader_links(percent), "a bigint, b bigint")
 
 
-def _further_links(placed: DataFrame, sets: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+def _further_links(
+    placed: DataFrame, marks: DataFrame, full_sets: Callable[[DataFrame], DataFrame], joined: DataFrame, percent: int
+) -> DataFrame:
     """Links between components of ``joined`` (node, component) that share a bucket."""
     members = placed.join(joined.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         "bucket", "class_id", "leader", F.coalesce("component", "class_id").alias("component")
@@ -410,7 +433,7 @@ def _further_links(placed: DataFrame, sets: DataFrame, joined: DataFrame, percen
             F.least("part", "other").alias("left"), F.greatest("part", "other").alias("right"),
         )
     )
-    marked = blocks.join(sets.select("class_id", "size", "mark"), "class_id")
+    marked = blocks.join(marks.select("class_id", "size", "mark"), "class_id")
     columns = "class_id bigint, component bigint, bucket bigint, part int, left int, right int"
     possible = _by_group(marked, ["bucket", "left", "right"], _possible_partners(percent), columns)
     possible = stored(possible.distinct(), "possible-partners")
@@ -419,9 +442,9 @@ def _further_links(placed: DataFrame, sets: DataFrame, joined: DataFrame, percen
     who = [F.bit_xor(F.xxhash64("class_id", "part")).alias("who"), F.sum(F.hash("class_id", "part").cast("bigint")).alias("total")]
     same = possible.groupBy(*block).agg(F.count(F.lit(1)).alias("size"), *who)
     once = same.groupBy("left", "right", "size", "who", "total").agg(F.min("bucket").alias("bucket")).select(*block)
-    marked = possible.join(once, block).join(sets.select("class_id", "size", F.col("wide").alias("mark")), "class_id")
+    marked = possible.join(once, block).join(marks.select("class_id", "size", F.col("wide").alias("mark")), "class_id")
     likely = stored(_by_group(marked, block, _possible_partners(percent), columns).distinct(), "likely-partners")
-    whole = likely.join(sets.select("class_id", "shingles"), "class_id").groupBy(*block)
+    whole = likely.join(full_sets(likely), "class_id").groupBy(*block)
     return whole.applyInArrow(_block_links(percent), "a bigint, b bigint")
 
 
@@ -450,13 +473,15 @@ def linked_groups(rows: DataFrame, described: DataFrame, classes: DataFrame, mem
     once = stored(once.select("bucket", "leader", "size", "buckets"), "distinct-buckets")
     placed = attach_by_key(members, once, "bucket", "size", members.count())
     placed = stored(placed.select("bucket", "class_id", "leader", "buckets"), "placements")
-    sets = stored(_wanted_sets(rows, placed.select("class_id").distinct()), "shingle-sets")
     repeated = described.groupBy(F.col("doc_id").alias("class_id")).count().where("count > 1").select("class_id")
     repeated = stored(repeated, "repeated-rows")
-    if not repeated.isEmpty():
-        sets = _without_repeats(sets, repeated)
-    near = connected_components(stored(_first_links(placed, sets, percent), "leader-links"))
-    far = connected_components(stored(_further_links(placed, sets, near, percent), "further-links"))
+    marks = _without_repeats(stored(_set_marks(rows, placed), "set-marks"), repeated)
+
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        return _full_sets(rows, wanted, repeated)
+
+    near = connected_components(stored(_first_links(placed, marks, full_sets, percent), "leader-links"))
+    far = connected_components(stored(_further_links(placed, marks, full_sets, near, percent), "further-links"))
     merged = far.select(F.col("node").alias("component"), F.col("component").alias("merged"))
     alone = merged.select(F.col("component").alias("node"), "merged")
     found = (

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from ledgerwise.llm import near_duplicates as N
-from ledgerwise.llm import similar_sets
+from ledgerwise.llm import similar_sets, tables
 from ledgerwise.llm.exact_duplicates import DigestIndex
 from ledgerwise.llm.tables import attach_by_key
 from ledgerwise.llm.wordhash import hash_words
@@ -78,6 +78,22 @@ def test_repeated_rows_leave_the_groups_as_they_are(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == near_groups(rows)
 
 
+def test_full_sets_are_built_only_for_texts_that_are_compared(spark, monkeypatch):
+    """They are larger than the texts, so none are stored for all that share a bucket."""
+    kinds = {}
+
+    def stored(rows, kind):
+        kinds[kind] = rows.columns
+        return tables.stored(rows, kind)
+
+    monkeypatch.setattr(similar_sets, "stored", stored)
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join([*words[:i], "other", *words[i + 1 :]])) for i in range(0, 100, 20)]
+    got = N.near_duplicate_groups(with_clashing_columns(spark, rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == near_groups(rows)
+    assert "leader-links" in kinds and not [kind for kind, columns in kinds.items() if "shingles" in columns]
+
+
 def test_chained_copies_are_one_group(spark):
     words = [f"t{i}" for i in range(200)]
     chain = [" ".join(words[i * 8 : i * 8 + 100]) for i in range(12)]
