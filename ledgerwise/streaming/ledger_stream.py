@@ -192,9 +192,9 @@ class _LedgerBatchWriter:
             rows.where(~ok).write.mode("overwrite").parquet(
                 f"{self.paths.quarantine}/batch_id={batch_id}"
             )
-            rows.select("txn_id", _id_range().alias("id_range")).write.mode("overwrite").partitionBy(
-                "id_range"
-            ).parquet(f"{self.paths.seen_ids}/batch_id={batch_id}")
+            # Each range goes to one task. Else every task writes a file for every range.
+            ids = rows.select("txn_id", _id_range().alias("id_range")).repartition("id_range")
+            ids.write.mode("overwrite").partitionBy("id_range").parquet(f"{self.paths.seen_ids}/batch_id={batch_id}")
             clean.groupBy(month_start("purchase_date").alias("month_start")).agg(
                 F.sum("price").alias("revenue"), F.count(F.lit(1)).alias("records")
             ).write.mode("overwrite").parquet(f"{self.paths.monthly}/batch_id={batch_id}")

@@ -90,3 +90,17 @@ def test_a_copy_300_days_late_counts_once(spark, scratch):
     assert S.read_clean_ledger(spark, paths).count() == 1
     assert [r.revenue for r in S.read_monthly_revenue(spark, paths).collect()] == [5]
     assert [(r.purchases, r.spend) for r in S.read_customer_totals(spark, paths).collect()] == [(1, 5.0)]
+
+
+def test_seen_ids_take_one_file_per_id_range(spark, scratch):
+    """However many tasks write a batch, so that the number of files doesn't grow with its square."""
+    paths = S.LedgerStreamPaths(f"{scratch}/out")
+    rows = [(i * S.ID_RANGE // 10, *DROPS[0][0][1:]) for i in range(50)]
+    batch = spark.createDataFrame(rows, schemas.PURCHASES).repartition(8)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        S._LedgerBatchWriter(paths)(batch, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    seen = spark.read.parquet(paths.seen_ids)
+    assert seen.count() == 50 and len(seen.inputFiles()) == 5
